@@ -13,12 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.lookups import decode_code, enrich_zone
+from strata.operators.lookups import decode_code, enrich_zone, zone_as_of
 from strata.functions import dates
-from strata.operators import profiling, quality
+from strata.operators import graph, profiling, quality, scd
 from strata.plans import bronze, gold, maintenance, profile, reports, silver
 from strata.sinks.parquet import write_table
-from strata.schemas import MEASURES, TRIP_SCHEMA
+from strata.schemas import MEASURES, TRIP_COLUMNS, TRIP_SCHEMA
 from strata.session import new_workspace
 from strata.sources.files import code_dictionary, read_layer, read_table
 
@@ -352,3 +352,40 @@ def bronze_compaction(spark: SparkSession, root: str) -> DataFrame:
     write_dynamic_bronze(spark, root, f"{ws}/bronze")
     maintenance.compact_partitions(spark, f"{ws}/bronze/trips", f"{ws}/staging")
     return read_layer(spark, f"{ws}/bronze/trips")
+
+
+# ---------------------------------------------------------------- zone dimension over time
+
+
+def zone_dimension_history(spark: SparkSession, root: str) -> DataFrame:
+    return scd.zone_history(zone_lookup(spark, root), zone_revisions(spark, root)).select(*scd.HISTORY_COLUMNS)
+
+
+def zone_dimension_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Zone lookup landed in Bronze, then all revisions merged into it in place."""
+    ws = new_workspace(spark, "zone-upsert")
+    bronze.land_zones(zone_lookup(spark, root), ws)
+    merged = scd.apply_revisions_in_place(spark, f"{ws}/zones", zone_revisions(spark, root))
+    return merged.select(*scd.DIMENSION_COLUMNS)
+
+
+def silver_zone_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Silver trips with the pick-up zone version in effect at pick-up time."""
+    s = silver_trips(spark, root).select(*TRIP_COLUMNS, "payment_method")
+    versions = scd.zone_history(zone_lookup(spark, root), zone_revisions(spark, root))
+    return zone_as_of(s, versions, "PULocationID", "tpep_pickup_datetime")
+
+
+# ---------------------------------------------------------------- zone-flow graph
+
+
+def zone_flow_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    ranks = graph.pagerank(silver_trips(spark, root), "PULocationID", "DOLocationID")
+    return ranks.select(F.col("id").cast("int").alias("LocationID"), "rank")
+
+
+def zone_connected_components(spark: SparkSession, root: str) -> DataFrame:
+    cc = graph.connected_components(silver_trips(spark, root), "PULocationID", "DOLocationID")
+    return cc.select(
+        F.col("id").cast("int").alias("LocationID"), F.col("component").cast("int"), F.col("size").cast("bigint")
+    )

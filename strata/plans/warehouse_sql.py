@@ -382,3 +382,37 @@ SELECT name, list_sort(list(DISTINCT LocationID)) AS ids, CAST(count(DISTINCT Lo
 FROM n WHERE name IS NOT NULL AND name <> '' GROUP BY name HAVING count(DISTINCT LocationID) >= 2
 """
 
+
+_ZONE_VERSIONS = """
+SELECT CAST(LocationID AS BIGINT) AS LocationID, CAST(NULL AS BIGINT) AS revision_id, Borough, Zone, service_zone,
+       CAST(NULL AS TIMESTAMP) AS valid_from
+FROM zone_lookup
+UNION ALL
+SELECT CAST(LocationID AS BIGINT), CAST(revision_id AS BIGINT), Borough, Zone, service_zone, revised_at
+FROM zone_revisions
+"""
+
+ZONE_HISTORY_SQL = f"""
+SELECT LocationID, revision_id, Borough, Zone, service_zone, valid_from,
+       lead(valid_from) OVER w AS valid_to, (lead(1) OVER w) IS NULL AS is_current
+FROM ({_ZONE_VERSIONS})
+WINDOW w AS (PARTITION BY LocationID ORDER BY valid_from NULLS FIRST, revision_id NULLS FIRST)
+"""
+
+ZONE_UPSERT_SQL = f"""
+SELECT LocationID, Borough, Zone, service_zone, revision_id
+FROM ({_ZONE_VERSIONS})
+QUALIFY row_number() OVER (PARTITION BY LocationID ORDER BY valid_from DESC NULLS LAST, revision_id DESC NULLS LAST) = 1
+"""
+
+SILVER_ZONE_AS_OF_SQL = _with_silver(
+    f"""
+, h AS ({ZONE_HISTORY_SQL})
+SELECT {", ".join(f's."{c}"' for c in TRIP_COLUMNS)}, s.payment_method,
+       h.Borough, h.Zone, h.service_zone, h.revision_id
+FROM silver s
+LEFT JOIN h ON h.LocationID = s.PULocationID
+  AND (h.valid_from IS NULL OR h.valid_from <= s.tpep_pickup_datetime)
+  AND (h.valid_to IS NULL OR s.tpep_pickup_datetime < h.valid_to)
+"""
+)

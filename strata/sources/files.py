@@ -6,6 +6,7 @@ All options are per read, so two jobs on one session never disturb each other.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.schemas import CODE_DICTIONARY, DICTIONARY_SCHEMA
@@ -75,3 +76,41 @@ def read_zone_csv(spark: SparkSession, path: str, schema: T.StructType | None =
 def code_dictionary(spark: SparkSession) -> DataFrame:
     """The fixed code dictionary as a 14-row DataFrame (category, code, description)."""
     return spark.createDataFrame(CODE_DICTIONARY, DICTIONARY_SCHEMA)
+
+
+def legacy_calendar_dates(spark: SparkSession, path: str, key: str, date_col: str) -> DataFrame:
+    """Each row's date as written and as a legacy hybrid-calendar reader sees it.
+
+    ``written_date`` reads the file in CORRECTED mode (the proleptic Gregorian
+    value stored); ``read_date`` reads it with the LEGACY rebase, which labels an
+    ancient day by its Julian-calendar date. Both reads set the mode per read.
+    """
+    corrected = spark.read.option("datetimeRebaseMode", "CORRECTED").parquet(path)
+    legacy = read_parquet(spark, path, legacy_calendar=True)
+    return corrected.select(key, F.col(date_col).alias("written_date")).join(
+        legacy.select(key, F.col(date_col).alias("read_date")), key, "left"
+    )
+
+
+def read_aligned(spark: SparkSession, path: str, expected: T.StructType) -> DataFrame:
+    """Read Parquet files whose column sets differ, aligned by name to ``expected``.
+
+    File schemas are merged by column name; a column missing from a file reads as
+    null. A column whose merged type differs from the expected type, or a column
+    the layout does not know, fails the read instead of being cast.
+    """
+    from strata.operators.profiling import SchemaMismatch
+
+    merged = read_parquet(spark, path, merge_schema=True)
+    found = {f.name: f.dataType for f in merged.schema.fields}
+    wrong = [(n, t.simpleString()) for n, t in found.items() if n not in expected.fieldNames()]
+    wrong += [
+        (f.name, found[f.name].simpleString())
+        for f in expected.fields
+        if f.name in found and found[f.name] != f.dataType
+    ]
+    if wrong:
+        raise SchemaMismatch(f"columns of unexpected type or name: {wrong}")
+    return merged.select(
+        *[(F.col(f.name) if f.name in found else F.lit(None).cast(f.dataType)).alias(f.name) for f in expected.fields]
+    )
