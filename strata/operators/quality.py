@@ -64,7 +64,7 @@ def _not_listed(col: str, codes: list[int]) -> Column:
     return c.isNull() | ~c.isin(*codes)
 
 
-def _rule_flags(zone_ids_pu: str, zone_ids_do: str) -> dict[str, Column]:
+def rule_flags(zone_ids_pu: str, zone_ids_do: str) -> dict[str, Column]:
     d, t = F.col("trip_distance"), F.col("total_amount")
     pickup, dropoff = F.col(dates.PICKUP), F.col(dates.DROPOFF)
     return {
@@ -122,7 +122,7 @@ def quality_counts(
         F.col("DOLocationID").cast("bigint") == F.col("_do_id"),
         "left",
     )
-    flags = _rule_flags("_pu_id", "_do_id")
+    flags = rule_flags("_pu_id", "_do_id")
     w = F.col("copies")
     aggs = [F.sum(w).alias("_rows")]
     aggs += [F.sum(F.when(cond, w).otherwise(F.lit(0))).alias(rule) for rule, cond in flags.items()]
