@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from strata.operators.lookups import decode_code, enrich_zone, zone_as_of
 from strata.functions import dates
 from strata.operators import graph, profiling, quality, scd
-from strata.plans import bronze, gold, maintenance, profile, reports, silver
+from strata.plans import bronze, gold, maintenance, models, profile, reports, silver
 from strata.sinks.parquet import write_table
 from strata.schemas import MEASURES, TRIP_COLUMNS, TRIP_SCHEMA
 from strata.session import new_workspace
@@ -389,3 +389,37 @@ def zone_connected_components(spark: SparkSession, root: str) -> DataFrame:
     return cc.select(
         F.col("id").cast("int").alias("LocationID"), F.col("component").cast("int"), F.col("size").cast("bigint")
     )
+
+
+# ---------------------------------------------------------------- models and forecasts
+
+
+def total_amount_model(spark: SparkSession, root: str) -> DataFrame:
+    ws = new_workspace(spark, "total-amount-model")
+    return models.total_amount_report(silver_trips(spark, root), f"{ws}/model")
+
+
+def trip_duration_model(spark: SparkSession, root: str) -> DataFrame:
+    ws = new_workspace(spark, "trip-duration-model")
+    return models.trip_duration_report(silver_trips(spark, root), f"{ws}/model")
+
+
+def card_tip_model(spark: SparkSession, root: str) -> DataFrame:
+    ws = new_workspace(spark, "card-tip-model")
+    return models.card_tip_report(silver_trips(spark, root), f"{ws}/model")
+
+
+def zone_demand_clustering(spark: SparkSession, root: str) -> DataFrame:
+    return models.demand_clusters(silver_trips(spark, root))
+
+
+# The last day of the 2025 service year, after which demand is forecast.
+FORECAST_AS_OF = dt.date(2025, 12, 31)
+
+
+def zone_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.demand_forecast(silver_trips(spark, root), FORECAST_AS_OF)
+
+
+def fare_anomaly_scoring(spark: SparkSession, root: str) -> DataFrame:
+    return models.fare_anomaly_scores(silver_trips(spark, root))
