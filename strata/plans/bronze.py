@@ -8,8 +8,6 @@ rewrites the same partitions and leaves exactly one copy.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,11 +99,6 @@ def publish_dictionary(
     return write_table(stamped, f"{bronze_root}/data_dictionary", partition_by=RUN_DATE_COLUMNS, overwrite=overwrite)
 
 
-@dataclass
-class BronzeReport:
-    tables: dict[str, int]
-
-
 def bronze_run(
     spark: SparkSession,
     trips_source: str,

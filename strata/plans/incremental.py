@@ -94,7 +94,8 @@ def refresh_daily_zone_revenue(spark: SparkSession, silver_all: DataFrame, batch
     affected = silver_all.join(
         F.broadcast(touched), dates.pickup_date() == touched["pickup_date"], "left_semi"
     )
-    mart = gold.daily_zone_revenue(affected)
+    # The mart holds one row per zone and day, so one task per day writes one file per day.
+    mart = gold.daily_zone_revenue(affected).repartition("pickup_date")
     return write_table(mart, mart_table, partition_by=["pickup_date"], overwrite="dynamic")
 
 

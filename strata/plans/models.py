@@ -12,11 +12,10 @@ import datetime as dt
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import dates
@@ -128,13 +127,28 @@ def card_tip_report(silver: DataFrame, model_path: str | None = None) -> DataFra
     scored = model.transform(test.select(*features, "tipped")).withColumn(
         "score", vector_to_array("probability")[1]
     )
-    auc = BinaryClassificationEvaluator(
-        rawPredictionCol="score", labelCol="tipped", metricName="areaUnderROC"
-    ).evaluate(scored)
     counts = test.agg(F.count(F.lit(1)).alias("test_rows"), F.avg("tipped").alias("positive_share"))
     rows = train.agg(F.count(F.lit(1)).alias("train_rows"))
-    return rows.join(counts, how="left").select(
-        "train_rows", "test_rows", "positive_share", F.lit(float(auc)).alias("auc")
+    return rows.join(counts, how="left").join(area_under_roc(scored, "score", "tipped"), how="left").select(
+        "train_rows", "test_rows", "positive_share", "auc"
+    )
+
+
+def area_under_roc(scored: DataFrame, score: str, label: str) -> DataFrame:
+    """One row with ``auc``: the chance a positive outscores a negative, ties counting half.
+
+    Rows are reduced map-side to (score, positives, negatives); a running sum of
+    negatives over the distinct scores then gives, for each score, the negatives
+    strictly below it.
+    """
+    per = scored.groupBy(score).agg(
+        F.sum(F.col(label)).alias("_pos"), F.sum(F.lit(1.0) - F.col(label)).alias("_neg")
+    )
+    below = Window.orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = per.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(below), F.lit(0.0)))
+    won = F.sum(F.col("_pos") * (F.col("_neg_below") + F.lit(0.5) * F.col("_neg")))
+    return ranked.agg(
+        F.when(F.sum("_pos") * F.sum("_neg") > 0, won / (F.sum("_pos") * F.sum("_neg"))).alias("auc")
     )
 
 

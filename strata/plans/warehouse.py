@@ -58,9 +58,18 @@ def silver_trips(spark: SparkSession, root: str) -> DataFrame:
     return silver.build_silver(stamped_trips(spark, root), zone_lookup(spark, root), code_dictionary(spark))
 
 
-def land_bronze(spark: SparkSession, root: str, bronze_root: str, run_date: dt.date = QUERY_RUN_DATE) -> None:
-    """Land trips, zones and the dictionary of ``root`` in ``bronze_root``."""
-    bronze.ingest_trips(spark, f"{root}/trip_records.parquet", bronze_root, run_date)
+def land_bronze(
+    spark: SparkSession,
+    root: str,
+    bronze_root: str,
+    run_date: dt.date = QUERY_RUN_DATE,
+    partitions: int | None = None,
+) -> None:
+    """Land trips, zones and the dictionary of ``root`` in ``bronze_root``.
+
+    ``partitions`` spreads the trips over that many write tasks (and files).
+    """
+    bronze.ingest_trips(spark, f"{root}/trip_records.parquet", bronze_root, run_date, partitions=partitions)
     bronze.land_zones(zone_lookup(spark, root), bronze_root)
     bronze.publish_dictionary(spark, bronze_root, run_date)
 
@@ -130,7 +139,7 @@ def gold_daily_zone_revenue(spark: SparkSession, root: str) -> DataFrame:
     """The base daily zone mart, written partitioned by pick-up date and read back."""
     ws = new_workspace(spark, "gold-daily")
     mart = gold.daily_zone_revenue(silver_trips(spark, root))
-    write_table(mart, f"{ws}/daily_zone_revenue", partition_by=["pickup_date"])
+    write_table(mart.repartition("pickup_date"), f"{ws}/daily_zone_revenue", partition_by=["pickup_date"])
     back = spark.read.parquet(f"{ws}/daily_zone_revenue")
     return back.select(*DAILY_ZONE_COLUMNS)
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _norm(path: str) -> str:
@@ -38,15 +39,20 @@ def write_table(
     """Write ``df`` as Parquet and return the number of rows written.
 
     ``overwrite`` is ``"static"`` (replace the whole table, Spark's default) or
-    ``"dynamic"`` (replace only the partitions present in ``df``). The row count is
-    observed while writing, so the data is scanned once.
+    ``"dynamic"`` (replace only the partitions present in ``df``). The count is
+    read back from the committed files (Parquet answers it from its footers); a
+    dynamic overwrite counts only the partitions it replaced.
     """
     if overwrite not in ("static", "dynamic"):
         raise ValueError("overwrite must be 'static' or 'dynamic'")
-    obs = Observation()
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    spark = df.sparkSession
+    touched = None
+    if partition_by and (overwrite == "dynamic" or mode != "overwrite"):
+        # The partitions this write will replace or add, taken before the write.
+        touched = df.select(*partition_by).distinct().collect()
+    appended = df.count() if mode == "append" and not partition_by else None
     writer = (
-        observed.write.mode(mode)
+        df.write.mode(mode)
         .option("compression", compression)
         .option("parquet.enable.dictionary", str(dictionary).lower())
         .option("parquet.column.statistics.enabled", str(statistics).lower())
@@ -57,4 +63,22 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return int(obs.get.get("rows", 0))
+    if appended is not None:
+        return appended
+    if touched is None:
+        return spark.read.parquet(path).count()
+    if not touched:
+        return 0
+    # Read partition values as the text of their directory names, as written.
+    text_keys = T.StructType(
+        [f for f in df.schema.fields if f.name not in partition_by]
+        + [T.StructField(k, T.StringType()) for k in partition_by]
+    )
+    written = spark.read.schema(text_keys).option("basePath", path).parquet(path)
+    cond = F.lit(False)
+    for row in touched:
+        match = F.lit(True)
+        for k, v in zip(partition_by, row):
+            match = match & F.col(k).eqNullSafe(F.lit(None if v is None else str(v)))
+        cond = cond | match
+    return written.where(cond).count()

@@ -12,6 +12,8 @@ def spark():
         .appName("strata-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", "8g")
     )
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
