@@ -301,3 +301,32 @@ def approx_total_quantiles(silver: DataFrame, accuracy: int = 2_000) -> DataFram
     return silver.groupBy("Borough").agg(
         _trips(), p50.cast("double").alias("p50"), p90.cast("double").alias("p90"), p99.cast("double").alias("p99")
     )
+
+
+def zone_profitability(silver: DataFrame) -> DataFrame:
+    """Per pick-up zone: revenue per trip, per mile and per hour of driving.
+
+    Only trips with a finite distance and a positive duration count towards the
+    per-mile and per-hour figures, so absurd meter readings do not divide by zero.
+    """
+    minutes = dates.duration_minutes()
+    usable = (F.col("trip_distance") < F.lit(float("inf"))) & ~F.isnan("trip_distance") & (minutes > 0)
+    per = silver.groupBy("PULocationID").agg(
+        F.any_value("Borough").alias("Borough"),
+        F.any_value("Zone").alias("Zone"),
+        _trips(),
+        F.sum("total_amount").alias("revenue"),
+        F.sum(F.when(usable, F.col("total_amount"))).alias("_rev_usable"),
+        F.sum(F.when(usable, F.col("trip_distance"))).alias("_miles"),
+        F.sum(F.when(usable, minutes)).alias("_minutes"),
+    )
+    return per.select(
+        "PULocationID",
+        "Borough",
+        "Zone",
+        "trips",
+        "revenue",
+        (F.col("revenue") / F.col("trips")).alias("revenue_per_trip"),
+        _ratio(F.col("_rev_usable"), F.col("_miles")).alias("revenue_per_mile"),
+        _ratio(F.col("_rev_usable") * F.lit(60.0), F.col("_minutes")).alias("revenue_per_hour"),
+    )

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from strata.functions import dates
 from strata.functions.quantiles import exact_quantiles
+from strata.functions.reuse import persisted
+from strata.session import ensure_checkpoint_dir
 
 TRAIN = ("2025-01-01", "2025-10-01")
 TEST = ("2025-10-01", "2026-01-01")
@@ -74,6 +76,7 @@ def regression_report(
     the baseline still count every train row); ``log_target`` fits log(1 + label),
     which keeps a long right tail from dragging every prediction up.
     """
+    ensure_checkpoint_dir(silver.sparkSession)
     frame = model_frame(silver).where(F.col(label).isNotNull())
     train, test = split_by_time(frame)
     train = train.select(*features, label)
@@ -87,16 +90,20 @@ def regression_report(
     model = fit_regressor(fit_rows, features, target)
     if model_path:
         model.write().overwrite().save(model_path)
-    scored = model.transform(test.select(*features, label))
-    if log_target:
-        scored = scored.withColumn("prediction", F.expm1("prediction"))
     median = _median(train, label)
-    mae = scored.agg(F.count(F.lit(1)).alias("test_rows"), F.avg(F.abs(F.col("prediction") - F.col(label))).alias("mae"))
-    base = test.join(F.broadcast(median), how="left").agg(
-        F.avg(F.abs(F.col(label) - F.col("median"))).alias("baseline_mae")
-    )
-    rows = train.agg(F.count(F.lit(1)).alias("train_rows"))
-    return rows.join(mae, how="left").join(base, how="left").select("train_rows", "test_rows", "mae", "baseline_mae")
+    with persisted(test.select(*features, label)) as held_out:
+        scored = model.transform(held_out)
+        if log_target:
+            scored = scored.withColumn("prediction", F.expm1("prediction"))
+        mae = scored.agg(
+            F.count(F.lit(1)).alias("test_rows"), F.avg(F.abs(F.col("prediction") - F.col(label))).alias("mae")
+        )
+        base = held_out.join(F.broadcast(median), how="left").agg(
+            F.avg(F.abs(F.col(label) - F.col("median"))).alias("baseline_mae")
+        )
+        rows = train.agg(F.count(F.lit(1)).alias("train_rows"))
+        report = rows.join(mae, how="left").join(base, how="left").select("train_rows", "test_rows", "mae", "baseline_mae")
+        return report.checkpoint(eager=True)
 
 
 def total_amount_report(silver: DataFrame, model_path: str | None = None) -> DataFrame:

@@ -97,6 +97,17 @@ def write_dynamic_bronze(spark: SparkSession, root: str, bronze_root: str) -> No
         bronze.ingest_trips(spark, f"{root}/trip_records.parquet", bronze_root, day, overwrite="dynamic")
 
 
+def bronze_publish_dictionary(spark: SparkSession, root: str) -> DataFrame:
+    """The code dictionary published to Bronze under the query run date, read back.
+
+    The dictionary is fixed; ``root`` is only where the session reads the other
+    raw tables from.
+    """
+    ws = new_workspace(spark, "bronze-dictionary")
+    bronze.publish_dictionary(spark, ws, QUERY_RUN_DATE)
+    return read_layer(spark, f"{ws}/data_dictionary")
+
+
 def silver_trips_cleaned(spark: SparkSession, root: str) -> DataFrame:
     """Bronze landed from the raw tables, then the Silver job; Silver read back."""
     ws = new_workspace(spark, "silver")
@@ -147,6 +158,10 @@ def gold_daily_zone_revenue(spark: SparkSession, root: str) -> DataFrame:
 DAILY_ZONE_COLUMNS = ["pickup_date", "PULocationID", "Borough", "Zone", "trips", "revenue", "tips", "passengers"]
 
 
+def gold_zone_profitability(spark: SparkSession, root: str) -> DataFrame:
+    return gold.zone_profitability(silver_trips(spark, root))
+
+
 def gold_borough_monthly(spark: SparkSession, root: str) -> DataFrame:
     return gold.borough_monthly(silver_trips(spark, root))
 

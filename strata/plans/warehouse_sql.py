@@ -136,7 +136,7 @@ FROM trip_records WHERE tpep_dropoff_datetime < tpep_pickup_datetime
 _RULES_SQL = """
   ('distance_null', trip_distance IS NULL),
   ('distance_not_positive', trip_distance <= 0),
-  ('distance_nan', isnan(trip_distance)),
+  ('distance_nan', lower(CAST(trip_distance AS VARCHAR)) = 'nan'),
   ('total_null', total_amount IS NULL),
   ('total_not_positive', total_amount <= 0),
   ('pickup_outside_2025', tpep_pickup_datetime < TIMESTAMP '2025-01-01' OR tpep_pickup_datetime >= TIMESTAMP '2026-01-01'),
@@ -416,3 +416,27 @@ LEFT JOIN h ON h.LocationID = s.PULocationID
   AND (h.valid_to IS NULL OR s.tpep_pickup_datetime < h.valid_to)
 """
 )
+
+DICTIONARY_PUBLISHED_SQL = f"""
+SELECT category, code, description, CAST(2026 AS INTEGER) AS year, CAST(5 AS INTEGER) AS month,
+       CAST(9 AS INTEGER) AS day
+FROM ({DICTIONARY_SQL})
+"""
+
+ZONE_PROFITABILITY_SQL = _with_silver(
+    f"""
+, u AS (SELECT *, {_MINUTES} AS minutes,
+               (lower(CAST(trip_distance AS VARCHAR)) NOT IN ('nan', 'inf', '-inf', 'infinity', '-infinity')
+                AND {_MINUTES} > 0) AS usable
+        FROM silver)
+SELECT PULocationID, any_value(Borough) AS Borough, any_value(Zone) AS Zone, CAST(count(*) AS BIGINT) AS trips,
+       sum(total_amount) AS revenue, sum(total_amount) / count(*) AS revenue_per_trip,
+       CASE WHEN sum(CASE WHEN usable THEN trip_distance END) <> 0
+            THEN sum(CASE WHEN usable THEN total_amount END) / sum(CASE WHEN usable THEN trip_distance END) END
+         AS revenue_per_mile,
+       CASE WHEN sum(CASE WHEN usable THEN minutes END) <> 0
+            THEN sum(CASE WHEN usable THEN total_amount END) * 60.0 / sum(CASE WHEN usable THEN minutes END) END
+         AS revenue_per_hour
+FROM u GROUP BY PULocationID
+"""
+)

@@ -47,6 +47,8 @@ PAIRS = [
     (W.gold_congestion_fees_daily, S.CONGESTION_FEES_DAILY_SQL),
     (W.gold_weekday_weekend, S.WEEKDAY_WEEKEND_SQL),
     (W.gold_peak_hour_per_zone, S.PEAK_HOUR_PER_ZONE_SQL),
+    (W.gold_zone_profitability, S.ZONE_PROFITABILITY_SQL),
+    (W.bronze_publish_dictionary, S.DICTIONARY_PUBLISHED_SQL),
     (W.zone_dimension_history, S.ZONE_HISTORY_SQL),
     (W.zone_dimension_upsert, S.ZONE_UPSERT_SQL),
     (W.silver_zone_as_of, S.SILVER_ZONE_AS_OF_SQL),
