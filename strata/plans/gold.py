@@ -283,7 +283,7 @@ def approx_distinct_destinations(silver: DataFrame, rsd: float = 0.01) -> DataFr
     )
 
 
-def heavy_routes(silver: DataFrame, support: float = 0.01) -> DataFrame:
+def heavy_routes(silver: DataFrame, support: float = 0.0075) -> DataFrame:
     """Pick-up/drop-off pairs holding at least ``support`` of all trips, with their counts.
 
     Counts are combined map-side, so one pass over Silver and a shuffle bounded by

@@ -121,7 +121,7 @@ def card_tip_report(silver: DataFrame, model_path: str | None = None) -> DataFra
     """(train_rows, test_rows, positive_share, auc) of a classifier of tipped card trips."""
     features = ROUTE_TIME_FEATURES + ["minutes", "passenger_count"]
     frame = model_frame(silver.where(F.col("payment_type") == 1)).withColumn(
-        "tipped", (F.col("tip_amount") > 0).cast("double")
+        "tipped", F.coalesce(F.col("tip_amount") > 0, F.lit(False)).cast("double")
     )
     train, test = split_by_time(frame)
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")

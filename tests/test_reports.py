@@ -29,3 +29,26 @@ def test_unmatched_zone_trips_groups_null_key(spark):
     )
     got = {r["PULocationID"]: r["trips"] for r in reports.unmatched_zone_trips(s, zones(spark)).collect()}
     assert got == {None: 2, 99: 1}
+
+
+def test_heavy_routes_against_exact_counts(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from strata.plans import gold
+    from strata.plans.warehouse import silver_trips
+
+    s = silver_trips(spark, sf001)
+    n = s.count()
+    exact = {
+        (r["PULocationID"], r["DOLocationID"]): r["c"]
+        for r in s.groupBy("PULocationID", "DOLocationID").agg(F.count(F.lit(1)).alias("c")).collect()
+    }
+    got = {(r["PULocationID"], r["DOLocationID"]): r["trips_est"] for r in gold.heavy_routes(s).collect()}
+    assert got, "the busiest route holds close to 1% of trips"
+    for pair, c in exact.items():
+        if c >= 0.01 * n:
+            assert pair in got
+        if c < 0.005 * n:
+            assert pair not in got
+    for pair, est in got.items():
+        assert abs(est - exact[pair]) <= 0.001 * n
