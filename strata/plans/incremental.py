@@ -95,7 +95,7 @@ def refresh_daily_zone_revenue(spark: SparkSession, silver_all: DataFrame, batch
         F.broadcast(touched), dates.pickup_date() == touched["pickup_date"], "left_semi"
     )
     # The mart holds one row per zone and day, so one task per day writes one file per day.
-    mart = gold.daily_zone_revenue(affected).repartition("pickup_date")
+    mart = gold.daily_zone_revenue(affected).repartition(spark.sparkContext.defaultParallelism, "pickup_date")
     return write_table(mart, mart_table, partition_by=["pickup_date"], overwrite="dynamic")
 
 

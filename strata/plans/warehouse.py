@@ -150,7 +150,10 @@ def gold_daily_zone_revenue(spark: SparkSession, root: str) -> DataFrame:
     """The base daily zone mart, written partitioned by pick-up date and read back."""
     ws = new_workspace(spark, "gold-daily")
     mart = gold.daily_zone_revenue(silver_trips(spark, root))
-    write_table(mart.repartition("pickup_date"), f"{ws}/daily_zone_revenue", partition_by=["pickup_date"])
+    # One file per date, with the dates spread over all cores (an explicit count keeps
+    # adaptive execution from folding the small mart into a single writing task).
+    spread = mart.repartition(spark.sparkContext.defaultParallelism, "pickup_date")
+    write_table(spread, f"{ws}/daily_zone_revenue", partition_by=["pickup_date"])
     back = spark.read.parquet(f"{ws}/daily_zone_revenue")
     return back.select(*DAILY_ZONE_COLUMNS)
 
