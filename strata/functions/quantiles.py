@@ -22,6 +22,8 @@ def exact_quantiles(
     group_cols: list[str],
     value_col: str,
     quantiles: dict[str, float],
+    *,
+    with_stats: bool = False,
 ) -> DataFrame:
     """Exact quantiles of ``value_col`` per group, one row per group.
 
@@ -31,6 +33,9 @@ def exact_quantiles(
     group then finds the first value whose cumulative count reaches q*n; the
     comparison is done in integers (cum * den >= n * num) so no rounding can move a
     rank. Null values are ignored; groups with only nulls give null quantiles.
+
+    ``with_stats`` adds ``n``, ``mean``, ``min`` and ``max`` of the non-null values
+    from the same table, so a summary needs a single pass over the input.
     """
     v = F.col(value_col)
     counts = (
@@ -48,6 +53,14 @@ def exact_quantiles(
         num, den = _ratio(q)
         reached = F.col("_cum") * F.lit(den) >= F.col("_total") * F.lit(num)
         aggs.append(F.min(F.when(reached, F.col(value_col))).alias(name))
+    if with_stats:
+        v, n = F.col(value_col), F.col("_n")
+        aggs += [
+            F.sum(n).alias("n"),
+            (F.sum(v * n) / F.sum(n)).alias("mean"),
+            F.min(v).alias("min"),
+            F.max(v).alias("max"),
+        ]
     return ranked.groupBy(*group_cols).agg(*aggs)
 
 

@@ -113,19 +113,10 @@ def exact_summary(df: DataFrame, measures: list[str]) -> DataFrame:
     gives count 0 and nulls elsewhere.
     """
     spark = df.sparkSession
-    long = _long_form(df, measures)
-    q = exact_quantiles(long, ["measure"], "value", QUARTILES)
-    basic = long.groupBy("measure").agg(
-        F.count(F.lit(1)).alias("count"),
-        F.avg("value").alias("mean"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
+    stats = exact_quantiles(_long_form(df, measures), ["measure"], "value", QUARTILES, with_stats=True)
     names = spark.createDataFrame([(m,) for m in measures], "measure string")
-    out = (
-        names.join(basic, "measure", "left")
-        .join(q, "measure", "left")
-        .withColumn("count", F.coalesce(F.col("count"), F.lit(0)).cast("bigint"))
+    out = names.join(F.broadcast(stats), "measure", "left").withColumn(
+        "count", F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
     )
     return _ordered(out, measures)
 

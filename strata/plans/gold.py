@@ -222,11 +222,8 @@ def distinct_destinations(silver: DataFrame) -> DataFrame:
 def duration_percentiles(silver: DataFrame) -> DataFrame:
     """Exact median and 90th percentile of trip minutes per pick-up borough."""
     m = silver.select("Borough", dates.duration_minutes().alias("minutes"))
-    q = exact_quantiles(m, ["Borough"], "minutes", {"p50": 0.5, "p90": 0.9})
-    basic = m.groupBy("Borough").agg(_trips(), F.max("minutes").alias("max_minutes"))
-    return basic.join(q, basic["Borough"].eqNullSafe(q["Borough"]), "left").select(
-        basic["Borough"], "trips", "p50", "p90", "max_minutes"
-    )
+    q = exact_quantiles(m, ["Borough"], "minutes", {"p50": 0.5, "p90": 0.9}, with_stats=True)
+    return q.select("Borough", F.col("n").alias("trips"), "p50", "p90", F.col("max").alias("max_minutes"))
 
 
 def passenger_distribution(silver: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import dates
 from strata.functions.quantiles import exact_quantiles
+from strata.functions.joins import bounded_broadcast
 from strata.functions.reuse import persisted
 from strata.session import ensure_checkpoint_dir
 
@@ -227,6 +228,10 @@ def fare_anomaly_scores(silver: DataFrame) -> DataFrame:
     keys = ["PULocationID", "DOLocationID", "distance_band"]
     stats = exact_quantiles(keyed, keys, "total_amount", {"p25": 0.25, "median": 0.5, "p75": 0.75})
     stats = stats.select(*[F.col(k).alias("_" + k) for k in keys], "p25", "median", "p75")
+    # One row per route and band: materialise it once, then broadcast it if its
+    # size allows, so the trips are not shuffled to meet their group's figures.
+    ensure_checkpoint_dir(silver.sparkSession)
+    stats = bounded_broadcast(stats.checkpoint(eager=True), 5_000_000)
     cond = [F.col(k).eqNullSafe(F.col("_" + k)) for k in keys]
     joined = keyed.join(stats, cond, "left").drop(*["_" + k for k in keys])
     spread = F.col("p75") - F.col("p25")
