@@ -1,4 +1,4 @@
-"""Reference SQL for the warehouse's named queries, written for DuckDB over the raw
+"""DuckDB SQL stating what each of the warehouse's named queries returns, over the raw
 tables ``trip_records``, ``zone_lookup`` and ``zone_revisions``.
 
 Each constant states plainly what its query returns; the test suite runs it in

@@ -1,4 +1,4 @@
-"""Each named query agrees with its reference SQL run in DuckDB over the same tables."""
+"""Each named query agrees with its SQL statement run in DuckDB over the same tables."""
 
 import pytest
 
@@ -56,7 +56,7 @@ PAIRS = [
 
 
 @pytest.mark.parametrize("query,sql", PAIRS, ids=[q.__name__ for q, _ in PAIRS])
-def test_matches_reference_sql(spark, query, sql):
+def test_matches_duckdb_sql(spark, query, sql):
     root = data_dir("sf0.01")
     assert_same(query(spark, root), sql, root)
 
