@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, *, known_rows: int | None = None
+) -> DataFrame:
     """Hint ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap for a large
     side, which is then left to a shuffle join chosen by the planner.
+    ``known_rows`` is an upper bound the caller holds by construction (such as
+    a literal table built from a fixed list); it replaces the count.
     """
     if max_rows <= 0:
         return df
-    n = df.limit(max_rows + 1).count()
+    n = known_rows if known_rows is not None else df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.prefix import running_total
+
 
 def _ratio(q: float) -> tuple[int, int]:
     f = Fraction(str(q)).limit_denominator(1_000_000)
@@ -29,8 +31,10 @@ def exact_quantiles(
 
     Rows are first collapsed to (group, value, multiplicity) with a map-side
     partial aggregation, so a hot group or a heavily repeated value costs one row
-    per map task in the shuffle. A running count over the distinct values of each
-    group then finds the first value whose cumulative count reaches q*n; the
+    per map task in the shuffle. A distributed running count over the distinct
+    values (:func:`strata.functions.prefix.running_total`, which splits a large
+    group over many tasks) then finds the first value whose cumulative count
+    reaches q*n; the
     comparison is done in integers (cum * den >= n * num) so no rounding can move a
     rank. Null values are ignored; groups with only nulls give null quantiles.
 
@@ -43,11 +47,7 @@ def exact_quantiles(
         .groupBy(*group_cols, value_col)
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    by_group = Window.partitionBy(*group_cols)
-    running = by_group.orderBy(F.col(value_col).asc()).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counts.withColumn("_cum", F.sum("_n").over(running)).withColumn(
-        "_total", F.sum("_n").over(by_group)
-    )
+    ranked = running_total(counts, group_cols, value_col, "_n")
     aggs = []
     for name, q in quantiles.items():
         num, den = _ratio(q)

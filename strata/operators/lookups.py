@@ -50,17 +50,19 @@ def decode_code(
     *,
     default: str = UNKNOWN_LABEL,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    dictionary_rows: int | None = None,
 ) -> DataFrame:
     """Add ``label_col``: the dictionary description of ``code_col`` in ``category``.
 
     A null or unlisted code gets ``default``, so the label is never null; the code
-    column is kept so those cases stay distinguishable.
+    column is kept so those cases stay distinguishable. ``dictionary_rows`` is a
+    bound on the dictionary's size known by construction (it skips the count).
     """
     labels = dictionary.where(F.col("category") == F.lit(category)).select(
         F.col("code").cast("bigint").alias("_code"), F.col("description").alias("_label")
     )
     joined = facts.join(
-        bounded_broadcast(labels, max_broadcast_rows),
+        bounded_broadcast(labels, max_broadcast_rows, known_rows=dictionary_rows),
         facts[code_col].cast("bigint") == F.col("_code"),
         "left",
     )

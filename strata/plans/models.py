@@ -15,12 +15,13 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import dates
 from strata.functions.quantiles import exact_quantiles
 from strata.functions.joins import bounded_broadcast
+from strata.functions.prefix import running_total
 from strata.functions.reuse import persisted
 from strata.session import ensure_checkpoint_dir
 
@@ -145,15 +146,14 @@ def card_tip_report(silver: DataFrame, model_path: str | None = None) -> DataFra
 def area_under_roc(scored: DataFrame, score: str, label: str) -> DataFrame:
     """One row with ``auc``: the chance a positive outscores a negative, ties counting half.
 
-    Rows are reduced map-side to (score, positives, negatives); a running sum of
-    negatives over the distinct scores then gives, for each score, the negatives
-    strictly below it.
+    Rows are reduced map-side to (score, positives, negatives); a distributed
+    running sum of negatives over the distinct scores then gives, for each score,
+    the negatives strictly below it.
     """
     per = scored.groupBy(score).agg(
         F.sum(F.col(label)).alias("_pos"), F.sum(F.lit(1.0) - F.col(label)).alias("_neg")
     )
-    below = Window.orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = per.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(below), F.lit(0.0)))
+    ranked = running_total(per, [], score, "_neg").withColumn("_neg_below", F.col("_cum") - F.col("_neg"))
     won = F.sum(F.col("_pos") * (F.col("_neg_below") + F.lit(0.5) * F.col("_neg")))
     return ranked.agg(
         F.when(F.sum("_pos") * F.sum("_neg") > 0, won / (F.sum("_pos") * F.sum("_neg"))).alias("auc")

@@ -16,17 +16,24 @@ from strata.sinks.parquet import write_table
 from strata.sources.files import read_layer, read_parquet
 
 
-def build_silver(trips: DataFrame, zones: DataFrame, dictionary: DataFrame) -> DataFrame:
+def build_silver(
+    trips: DataFrame, zones: DataFrame, dictionary: DataFrame, *, dictionary_rows: int | None = None
+) -> DataFrame:
     """Silver rows: valid trips, pick-up zone attributes, ``payment_method``.
 
     Trip columns pass through unchanged; exact repeats stay (Silver does no
     de-duplication). ``payment_method`` is the payment_type description, or
-    Unknown for a null or unlisted code.
+    Unknown for a null or unlisted code. Pass ``dictionary_rows`` when the
+    dictionary's size is known by construction.
     """
     return (
         trips.transform(valid_trips)
         .transform(lambda df: enrich_zone(df, zones, "PULocationID"))
-        .transform(lambda df: decode_code(df, dictionary, "payment_type", "payment_type", "payment_method"))
+        .transform(
+            lambda df: decode_code(
+                df, dictionary, "payment_type", "payment_type", "payment_method", dictionary_rows=dictionary_rows
+            )
+        )
     )
 
 

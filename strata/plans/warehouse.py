@@ -18,10 +18,13 @@ from strata.functions import dates
 from strata.operators import graph, profiling, quality, scd
 from strata.plans import bronze, gold, maintenance, models, profile, reports, silver
 from strata.sinks.parquet import write_table
-from strata.schemas import MEASURES, TRIP_COLUMNS, TRIP_SCHEMA
+from strata.schemas import CODE_DICTIONARY, MEASURES, TRIP_COLUMNS, TRIP_SCHEMA
 from strata.session import new_workspace
 from strata.sources.files import code_dictionary, read_layer, read_table
 
+# The literal code dictionary's size: a bound held by construction.
+DICTIONARY_ROWS = len(CODE_DICTIONARY)
+
 # Run date stamped by the named queries, so that their results repeat from run to run.
 QUERY_RUN_DATE = dt.date(2026, 5, 9)
 
@@ -55,7 +58,9 @@ def silver_trips(spark: SparkSession, root: str) -> DataFrame:
     The same plan as the Silver job over freshly landed Bronze; marts and
     reports build on it so that they run as a single pipelined scan.
     """
-    return silver.build_silver(stamped_trips(spark, root), zone_lookup(spark, root), code_dictionary(spark))
+    return silver.build_silver(
+        stamped_trips(spark, root), zone_lookup(spark, root), code_dictionary(spark), dictionary_rows=DICTIONARY_ROWS
+    )
 
 
 def land_bronze(
@@ -258,12 +263,18 @@ def approx_total_quantiles_by_borough(spark: SparkSession, root: str) -> DataFra
 
 def decode_rate_code(spark: SparkSession, root: str) -> DataFrame:
     """Every raw trip with ``rate_description`` (Unknown for a null or unlisted code)."""
-    return decode_code(raw_trips(spark, root), code_dictionary(spark), "RatecodeID", "RatecodeID", "rate_description")
+    return decode_code(
+        raw_trips(spark, root), code_dictionary(spark), "RatecodeID", "RatecodeID", "rate_description",
+        dictionary_rows=DICTIONARY_ROWS,
+    )
 
 
 def decode_vendor(spark: SparkSession, root: str) -> DataFrame:
     """Every raw trip with ``vendor_name`` (Unknown for a null or unlisted code)."""
-    return decode_code(raw_trips(spark, root), code_dictionary(spark), "VendorID", "VendorID", "vendor_name")
+    return decode_code(
+        raw_trips(spark, root), code_dictionary(spark), "VendorID", "VendorID", "vendor_name",
+        dictionary_rows=DICTIONARY_ROWS,
+    )
 
 
 def enrich_dropoff_zone(spark: SparkSession, root: str) -> DataFrame:
@@ -274,8 +285,10 @@ def enrich_dropoff_zone(spark: SparkSession, root: str) -> DataFrame:
 def silver_all_codes_decoded(spark: SparkSession, root: str) -> DataFrame:
     """Silver rows with rate code and vendor decoded as well as payment type."""
     d = code_dictionary(spark)
-    s = decode_code(silver_trips(spark, root), d, "RatecodeID", "RatecodeID", "rate_description")
-    return decode_code(s, d, "VendorID", "VendorID", "vendor_name")
+    s = decode_code(
+        silver_trips(spark, root), d, "RatecodeID", "RatecodeID", "rate_description", dictionary_rows=DICTIONARY_ROWS
+    )
+    return decode_code(s, d, "VendorID", "VendorID", "vendor_name", dictionary_rows=DICTIONARY_ROWS)
 
 
 def silver_deduplicated(spark: SparkSession, root: str) -> DataFrame:
