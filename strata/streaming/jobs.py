@@ -8,7 +8,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from strata.functions import dates
 from strata.functions.joins import bounded_broadcast
@@ -188,70 +187,70 @@ def quality_monitor_stream(
     source: str,
     zones: DataFrame,
     state_root: str,
-    checkpoint: str,
+    checkpoint_root: str,
     *,
     available_now: bool = True,
-) -> StreamingQuery:
+) -> tuple[StreamingQuery, StreamingQuery]:
     """Maintain the data-quality rule counts over the trip stream.
 
-    Each micro-batch records its own rule counts under its batch id (a retried
-    batch overwrites its own record), and adds the distinct rows it brings that
-    no earlier batch had to a seen-rows table; rows beyond the first copy are
-    counted as repeated copies. :func:`quality_totals` sums the records.
+    Two queries over the same source, each exactly once through its own
+    checkpoint. The first records every micro-batch's rule counts under its
+    batch id (a retried batch overwrites its own record). The second drops rows
+    already seen, keeping the seen rows in the streaming state store, and records
+    how many new distinct rows each batch brought; rows beyond the first copy are
+    the difference. :func:`quality_totals` sums the records.
     """
     ids = zones.select(F.col("LocationID").cast("bigint").alias("_id")).distinct()
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
+    def record(path: str) -> Callable[[DataFrame, int], None]:
+        def write(counts: DataFrame, batch_id: int) -> None:
+            (
+                counts.withColumn("batch_id", F.lit(batch_id))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch_id")
+                .parquet(path)
+            )
+
+        return write
+
+    rules_path = record(f"{state_root}/rules")
+
+    def rule_counts(batch: DataFrame, batch_id: int) -> None:
         dim = bounded_broadcast(ids)
         flagged = batch.join(
             dim.withColumnRenamed("_id", "_pu_id"), F.col("PULocationID").cast("bigint") == F.col("_pu_id"), "left"
         ).join(dim.withColumnRenamed("_id", "_do_id"), F.col("DOLocationID").cast("bigint") == F.col("_do_id"), "left")
         flags = rule_flags("_pu_id", "_do_id")
-        counts = flagged.agg(
-            F.count(F.lit(1)).alias("_rows"),
-            *[F.count(F.when(c, 1)).alias(r) for r, c in flags.items()],
-        )
-        batch_distinct = batch.select(*TRIP_COLUMNS).distinct()
-        seen_path = f"{state_root}/seen"
-        try:
-            seen_all = s.read.parquet(seen_path)
-        except AnalysisException:  # no batch has recorded rows yet
-            seen_all = None
-        new_rows = batch_distinct
-        if seen_all is not None:
-            seen = seen_all.where(F.col("batch_id") < batch_id).drop("batch_id")
-            cond = [batch_distinct[c].eqNullSafe(seen[c]) for c in TRIP_COLUMNS]
-            new_rows = batch_distinct.join(seen, cond, "left_anti")
-        new_rows = new_rows.withColumn("batch_id", F.lit(batch_id))
-        (
-            new_rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(seen_path)
-        )
-        new_distinct = s.read.parquet(seen_path).where(F.col("batch_id") == batch_id).count()
-        record = counts.withColumns(
-            {"_new_distinct": F.lit(new_distinct).cast("bigint"), "batch_id": F.lit(batch_id)}
-        )
-        (
-            record.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(f"{state_root}/batches")
-        )
+        counts = flagged.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(F.when(c, 1)).alias(r) for r, c in flags.items()])
+        rules_path(counts, batch_id)
 
-    writer = trip_stream(spark, source).writeStream.option("checkpointLocation", checkpoint).foreachBatch(per_batch)
-    return _run(writer, available_now)
+    distinct_path = record(f"{state_root}/distinct")
+
+    def distinct_counts(batch: DataFrame, batch_id: int) -> None:
+        distinct_path(batch.agg(F.count(F.lit(1)).alias("_new_distinct")), batch_id)
+
+    stream = trip_stream(spark, source)
+    q1 = _run(
+        stream.writeStream.option("checkpointLocation", f"{checkpoint_root}/rules").foreachBatch(rule_counts),
+        available_now,
+    )
+    q2 = _run(
+        stream.dropDuplicates(TRIP_COLUMNS)
+        .writeStream.option("checkpointLocation", f"{checkpoint_root}/distinct")
+        .foreachBatch(distinct_counts),
+        available_now,
+    )
+    return q1, q2
 
 
 def quality_totals(spark: SparkSession, state_root: str) -> DataFrame:
     """(rule, rows, share) over every batch the quality monitor has recorded."""
-    batches = spark.read.parquet(f"{state_root}/batches")
     rules = [r for r in QUALITY_RULES if r != "repeated_copy"]
-    totals = batches.agg(
-        F.sum("_rows").alias("_rows"),
-        *[F.sum(r).alias(r) for r in rules],
-        (F.sum("_rows") - F.sum("_new_distinct")).alias("repeated_copy"),
+    per_rule = spark.read.parquet(f"{state_root}/rules").agg(
+        F.sum("_rows").alias("_rows"), *[F.sum(r).alias(r) for r in rules]
     )
+    distinct = spark.read.parquet(f"{state_root}/distinct").agg(F.sum("_new_distinct").alias("_distinct"))
+    # Both sides are single rows.
+    totals = per_rule.join(distinct, how="left").withColumn("repeated_copy", F.col("_rows") - F.col("_distinct"))
     return rule_rows(totals, QUALITY_RULES)
