@@ -21,7 +21,6 @@ from pyspark.sql.utils import AnalysisException
 from strata.functions import dates
 from strata.plans import gold
 from strata.plans.bronze import stamp_run_date
-from strata.plans.maintenance import list_data_files
 from strata.plans.silver import build_silver, read_bronze
 from strata.schemas import RUN_DATE_COLUMNS, TRIP_COLUMNS
 from strata.session import ensure_checkpoint_dir
