@@ -7,7 +7,7 @@ DuckDB and compares the Spark result with it.
 
 from __future__ import annotations
 
-from strata.schemas import CODE_DICTIONARY, MEASURES, TRIP_COLUMNS
+from strata.schemas import CODE_DICTIONARY, MEASURES, TRIP_COLUMNS, TRIP_SCHEMA
 
 _DICTIONARY_VALUES = ", ".join(
     "('{}', {}, '{}')".format(cat, code, desc.replace("'", "''")) for cat, code, desc in CODE_DICTIONARY
@@ -440,3 +440,55 @@ SELECT PULocationID, any_value(Borough) AS Borough, any_value(Zone) AS Zone, CAS
 FROM u GROUP BY PULocationID
 """
 )
+
+_SPARK_TYPE = """CASE data_type WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double'
+     WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' WHEN 'DATE' THEN 'date'
+     ELSE lower(data_type) END"""
+
+TRIP_SCHEMA_REPORT_SQL = f"""
+SELECT CAST(ordinal_position AS INTEGER) AS position, column_name AS name, {_SPARK_TYPE} AS type,
+       is_nullable = 'YES' AS nullable
+FROM information_schema.columns WHERE table_name = 'trip_records'
+"""
+
+TRIP_SCHEMA_COMPARE_SQL = f"""
+WITH l AS (SELECT column_name AS name, CAST(ordinal_position AS INTEGER) AS pos, {_SPARK_TYPE} AS type
+           FROM information_schema.columns WHERE table_name = 'trip_records'),
+r AS (SELECT name, pos, type FROM l
+      UNION ALL SELECT * FROM (VALUES ('year', 21, 'int'), ('month', 22, 'int'), ('day', 23, 'int')) AS s(name, pos, type))
+SELECT coalesce(l.name, r.name) AS name, l.pos AS left_position, l.type AS left_type,
+       CAST(r.pos AS INTEGER) AS right_position, r.type AS right_type,
+       CASE WHEN r.name IS NULL THEN 'only_left' WHEN l.name IS NULL THEN 'only_right'
+            WHEN l.type <> r.type THEN 'type_changed' WHEN l.pos <> r.pos THEN 'moved' ELSE 'same' END AS status
+FROM l FULL JOIN r ON l.name = r.name
+"""
+
+_EXPECTED_TRIP_TYPES = ", ".join(f"('{f.name}', '{f.dataType.simpleString()}')" for f in TRIP_SCHEMA.fields)
+
+TRIP_SCHEMA_VALIDATION_SQL = f"""
+WITH e(name, type) AS (VALUES {_EXPECTED_TRIP_TYPES}),
+f AS (SELECT column_name AS name, {_SPARK_TYPE} AS type FROM information_schema.columns WHERE table_name = 'trip_records')
+SELECT coalesce(e.name, f.name) AS "column", e.type AS expected_type, f.type AS found_type,
+       CASE WHEN f.name IS NULL THEN 'missing' WHEN e.name IS NULL THEN 'unexpected'
+            WHEN e.type <> f.type THEN 'type_mismatch' ELSE 'ok' END AS status
+FROM e FULL JOIN f ON lower(e.name) = lower(f.name)
+"""
+
+ZONE_CONNECTED_COMPONENTS_SQL = _with_silver(
+    """
+, e AS (SELECT DISTINCT PULocationID AS a, DOLocationID AS b FROM silver
+        WHERE PULocationID IS NOT NULL AND DOLocationID IS NOT NULL),
+u AS (SELECT a, b FROM e UNION SELECT b, a FROM e),
+nodes AS (SELECT a AS id FROM u UNION SELECT b FROM u),
+reach AS (SELECT src, dst FROM (
+  WITH RECURSIVE r(src, dst) AS (
+    SELECT id, id FROM nodes
+    UNION
+    SELECT r.src, u.b FROM r JOIN u ON r.dst = u.a)
+  SELECT * FROM r)),
+comp AS (SELECT src AS LocationID, min(dst) AS component FROM reach GROUP BY src)
+SELECT CAST(LocationID AS INTEGER) AS LocationID, CAST(component AS INTEGER) AS component,
+       CAST(count(*) OVER (PARTITION BY component) AS BIGINT) AS size
+FROM comp
+"""
+)

@@ -21,6 +21,10 @@ PAIRS = [
     (W.unmatched_zone_trips, S.UNMATCHED_ZONE_TRIPS_SQL),
     (W.zone_name_collisions, S.ZONE_NAME_COLLISIONS_SQL),
     (W.trip_table_shape, S.TRIP_TABLE_SHAPE_SQL),
+    (W.trip_schema_report, S.TRIP_SCHEMA_REPORT_SQL),
+    (W.trip_schema_compare, S.TRIP_SCHEMA_COMPARE_SQL),
+    (W.trip_schema_validation, S.TRIP_SCHEMA_VALIDATION_SQL),
+    (W.zone_connected_components, S.ZONE_CONNECTED_COMPONENTS_SQL),
     (W.trip_summary_exact, S.TRIP_SUMMARY_EXACT_SQL),
     (W.trip_quarantine, S.TRIP_QUARANTINE_SQL),
     (W.trip_quality_report, S.TRIP_QUALITY_REPORT_SQL),
