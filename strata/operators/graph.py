@@ -43,15 +43,17 @@ def pagerank(
     dst: str,
     *,
     damping: float = 0.85,
-    tol: float = 1e-10,
+    tol: float = 1e-9,
     max_iter: int = 500,
-    block: int = 10,
+    block: int = 3,
 ) -> DataFrame:
     """PageRank over the weighted graph of (src, dst) rows, as (id, rank).
 
     rank(v) = (1-d)/N + d * (sum over in-edges u->v of rank(u) w(u,v)/out(u)
     + mass of vertices without out-edges / N). Ranks sum to 1. Iterates until
-    the largest relative change of a block's last step is below ``tol``.
+    the largest relative change over a block of ``block`` steps is below ``tol``.
+    Short blocks keep each chained plan small, which is cheaper to plan than the
+    checkpoint it saves.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
