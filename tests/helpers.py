@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.schemas import TRIP_COLUMNS, TRIP_SCHEMA
 
+# A plain valid trip, made up for the tests; cases change single fields of it.
 BASE_TRIP = {
     "VendorID": 1,
     "tpep_pickup_datetime": dt.datetime(2025, 3, 4, 8, 30, 0),
@@ -39,6 +40,7 @@ def trips(spark: SparkSession, *changes: dict) -> DataFrame:
 
 
 def zones(spark: SparkSession, rows=None) -> DataFrame:
+    """A small zone lookup made up for the tests."""
     rows = rows or [
         (1, "Queens", "NATION_1", "Yellow Zone"),
         (2, "Bronx", "NATION_2", "N/A"),

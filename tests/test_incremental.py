@@ -45,6 +45,7 @@ def test_silver_refresh_equals_full_rebuild(spark, tmp_path):
 
 def test_zone_upsert_is_idempotent_for_any_batch_split(spark, tmp_path):
     base = zones(spark)
+    # Revisions made up for the test: two edits of zone 1 at one instant, and a new zone.
     revs = spark.createDataFrame(
         [
             (11, 1, "Queens", "renamed", "Yellow Zone", dt.datetime(2025, 3, 1)),

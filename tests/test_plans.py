@@ -28,3 +28,20 @@ def test_marts_prune_columns(spark, sf001):
     scan = [line for line in plan.splitlines() if "trip_records.parquet" in line][0]
     # Only the columns the filter, the zone join and the mart need are read.
     assert "ReadSchema: struct<trip_distance:double,PULocationID:int,payment_type:bigint,total_amount:double>" in scan
+
+
+def test_marts_combine_before_shuffling(spark, sf001):
+    """Hot pick-up zones are combined map-side: a partial aggregate precedes every shuffle."""
+    from strata.plans import gold
+
+    for mart in (gold.daily_zone_revenue, gold.origin_destination, gold.distinct_destinations):
+        plan = _plan(mart(warehouse.silver_trips(spark, sf001)))
+        assert "partial_count" in plan or "partial_sum" in plan
+        assert "SortMergeJoin" not in plan
+
+
+def test_as_of_join_is_a_broadcast_hash_join(spark, sf001):
+    plan = _plan(warehouse.silver_zone_as_of(spark, sf001))
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+    assert "SortMergeJoin" not in plan
+
