@@ -202,7 +202,10 @@ def demand_forecast(silver: DataFrame, as_of: dt.date, weeks: int = 4) -> DataFr
     """
     target = as_of + dt.timedelta(days=1)
     same_days = [target - dt.timedelta(days=7 * i) for i in range(1, weeks + 1)]
-    hist = silver.where(F.col("PULocationID").isNotNull()).withColumn("d", dates.pickup_date())
+    # The timestamp range reaches the Parquet scan; the day list then keeps the
+    # same weekdays only.
+    span = dates.in_period(min(same_days).isoformat(), (max(same_days) + dt.timedelta(days=1)).isoformat())
+    hist = silver.where(span & F.col("PULocationID").isNotNull()).withColumn("d", dates.pickup_date())
     window_rows = hist.where(F.col("d").isin(*[F.lit(d) for d in same_days]))
     per = window_rows.groupBy("PULocationID", dates.pickup_hour().alias("hour")).agg(
         F.count(F.lit(1)).alias("_n")
