@@ -61,3 +61,24 @@ def test_quality_monitor_counts_repeats_across_batches(spark, tmp_path):
     assert got["payment_unlisted"] == 1
     assert got["pickup_zone_unmatched"] == 1
     assert got["distance_null"] == 0
+
+
+def test_late_trips_are_dropped_after_the_watermark(spark, tmp_path):
+    src = str(tmp_path / "in")
+
+    def at(h, m=0):
+        start = dt.datetime(2025, 3, 4, h, m)
+        return {"tpep_pickup_datetime": start, "tpep_dropoff_datetime": start + dt.timedelta(minutes=10)}
+
+    def run():
+        jobs.late_window_counts(spark, src + "/*", str(tmp_path / "out"), str(tmp_path / "ck"), lateness="2 hours")
+
+    _deliver(trips(spark, at(10), at(10, 30), at(15)), src, "a")
+    run()
+    _deliver(trips(spark, at(9, 30), at(20)), src, "b")  # 09:30 arrives after the watermark passed 13:00
+    run()
+    _deliver(trips(spark, at(23)), src, "c")
+    run()
+    out = {(r["window_start"].hour, r["trips"]) for r in spark.read.parquet(str(tmp_path / "out")).collect()}
+    assert (10, 2) in out and (15, 1) in out
+    assert all(h != 9 for h, _ in out)
