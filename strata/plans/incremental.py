@@ -21,7 +21,7 @@ from pyspark.sql.utils import AnalysisException
 from strata.functions import dates
 from strata.plans import gold
 from strata.plans.bronze import stamp_run_date
-from strata.plans.silver import build_silver, read_bronze
+from strata.plans.silver import SERVICE_MONTH, build_silver, read_bronze
 from strata.schemas import RUN_DATE_COLUMNS, TRIP_COLUMNS
 from strata.session import ensure_checkpoint_dir
 from strata.sinks.parquet import write_table
@@ -123,6 +123,31 @@ def replace_service_month(
     return kept.select(*SILVER_COLUMNS).unionByName(fresh.select(*SILVER_COLUMNS))
 
 
+def replace_month_partition(
+    spark: SparkSession,
+    silver_table: str,
+    reissued: DataFrame,
+    zones: DataFrame,
+    dictionary: DataFrame,
+    month_start: dt.date,
+    run_date: dt.date,
+) -> int:
+    """Replace one ``pickup_month`` partition of a month-partitioned Silver table.
+
+    Only the re-issued month is cleaned, enriched and written; a dynamic
+    overwrite swaps that one partition and leaves every other month's files
+    alone, so the cost follows the month, not the table. Returns the rows written.
+    """
+    first = month_start.replace(day=1)
+    nxt = (first.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+    month_rows = reissued.where(dates.in_period(first.isoformat(), nxt.isoformat()))
+    fresh = build_silver(stamp_run_date(month_rows, run_date), zones, dictionary).withColumns(
+        {k: F.col(k).cast("int") for k in RUN_DATE_COLUMNS}
+    )
+    laid_out = fresh.select(*SILVER_COLUMNS).withColumn(SERVICE_MONTH, F.lit(first))
+    return write_table(laid_out, silver_table, partition_by=[SERVICE_MONTH], overwrite="dynamic")
+
+
 def publish_month_replacement(spark: SparkSession, replaced: DataFrame, silver_table: str) -> int:
     """Write a month replacement over ``silver_table`` in one overwrite.
 

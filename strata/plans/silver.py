@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.functions import dates
 from strata.operators.lookups import decode_code, enrich_zone, latest_partition
 from strata.operators.quality import quarantine, valid_trips
 from strata.schemas import RUN_DATE_COLUMNS
@@ -45,14 +46,30 @@ def read_bronze(spark: SparkSession, bronze_root: str) -> tuple[DataFrame, DataF
     return trips, zones, dictionary
 
 
-def silver_run(spark: SparkSession, bronze_root: str, silver_root: str) -> int:
+# Hidden partition column of the month-partitioned Silver layout.
+SERVICE_MONTH = "pickup_month"
+
+
+def silver_run(spark: SparkSession, bronze_root: str, silver_root: str, *, by_service_month: bool = False) -> int:
     """Rebuild ``{silver_root}/trips_cleaned`` from Bronze; returns the row count.
 
     Raises on a missing Bronze table or any other error. A rerun rewrites the
-    same table.
+    same table. ``by_service_month`` lays the table out in ``pickup_month=``
+    folders (the first day of the pick-up's month), so a month can later be
+    replaced on its own; :func:`read_silver` hides that column again.
     """
     trips, zones, dictionary = read_bronze(spark, bronze_root)
-    return write_table(build_silver(trips, zones, dictionary), f"{silver_root}/trips_cleaned")
+    rows = build_silver(trips, zones, dictionary)
+    if by_service_month:
+        rows = rows.withColumn(SERVICE_MONTH, dates.pickup_month())
+        return write_table(rows, f"{silver_root}/trips_cleaned", partition_by=[SERVICE_MONTH])
+    return write_table(rows, f"{silver_root}/trips_cleaned")
+
+
+def read_silver(spark: SparkSession, table: str) -> DataFrame:
+    """Silver rows in Silver column order, whichever layout the table has."""
+    df = spark.read.parquet(table)
+    return df.drop(SERVICE_MONTH) if SERVICE_MONTH in df.columns else df
 
 
 def silver_with_quarantine(spark: SparkSession, bronze_root: str, silver_root: str) -> tuple[int, int]:

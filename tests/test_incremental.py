@@ -80,3 +80,27 @@ def test_month_replacement_is_idempotent(spark):
     assert _same(once, twice)
     rows = sorted((r["fare_amount"], r["day"]) for r in once.collect())
     assert rows == [(12.0, 9), (99.0, 10)]
+
+
+def test_month_partition_replacement_touches_one_month(spark, tmp_path):
+    import glob
+
+    from strata.plans import silver as silver_plan
+
+    march = {"tpep_pickup_datetime": dt.datetime(2025, 3, 10, 9), "tpep_dropoff_datetime": dt.datetime(2025, 3, 10, 9, 20)}
+    april = {"tpep_pickup_datetime": dt.datetime(2025, 4, 2, 9), "tpep_dropoff_datetime": dt.datetime(2025, 4, 2, 9, 20)}
+    root, out = str(tmp_path / "bronze"), str(tmp_path / "silver")
+    bronze.land_trips(trips(spark, march, march, april), root, "2026-05-09")
+    bronze.land_zones(zones(spark), root)
+    bronze.publish_dictionary(spark, root, "2026-05-09")
+    assert silver_plan.silver_run(spark, root, out, by_service_month=True) == 3
+    table = f"{out}/trips_cleaned"
+    april_files = sorted(glob.glob(f"{table}/pickup_month=2025-04-01/*.parquet"))
+    reissue = trips(spark, {**march, "fare_amount": 99.0})
+    for _ in range(2):
+        incremental.replace_month_partition(
+            spark, table, reissue, zones(spark), code_dictionary(spark), dt.date(2025, 3, 1), dt.date(2026, 5, 10)
+        )
+    assert sorted(glob.glob(f"{table}/pickup_month=2025-04-01/*.parquet")) == april_files
+    got = sorted((r["fare_amount"], r["day"]) for r in silver_plan.read_silver(spark, table).collect())
+    assert got == [(12.0, 9), (99.0, 10)]
