@@ -23,3 +23,18 @@ def bounded_broadcast(
         return df
     n = known_rows if known_rows is not None else df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def row_bounds(max_rows: int = DEFAULT_BROADCAST_ROWS, **frames: DataFrame) -> dict[str, int]:
+    """Row counts of several small frames, each capped at ``max_rows + 1``, in one job.
+
+    A count above ``max_rows`` means "too big to broadcast"; the caps keep the
+    job cheap whatever the sizes.
+    """
+    parts = [df.limit(max_rows + 1).select(F.lit(name).alias("_frame")) for name, df in frames.items()]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    counts = {r["_frame"]: r["count"] for r in union.groupBy("_frame").count().collect()}
+    return {name: int(counts.get(name, 0)) for name in frames}
+

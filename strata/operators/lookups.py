@@ -22,19 +22,21 @@ def enrich_zone(
     *,
     prefix: str = "",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    zone_rows: int | None = None,
 ) -> DataFrame:
     """Left-join zone attributes onto ``facts`` where ``facts[key] = zones.LocationID``.
 
     Adds ``{prefix}Borough``, ``{prefix}Zone`` and ``{prefix}service_zone``; all three
     are null for a null or unmatched key. Texts such as ``N/A`` stay text. Every fact
-    row is kept (once, given unique zone keys).
+    row is kept (once, given unique zone keys). ``zone_rows`` is an already proven
+    bound on the zone table's size (it skips the count).
     """
     dim = zones.select(
         F.col("LocationID").cast("bigint").alias("_zone_key"),
         *[F.col(a).alias(prefix + a) for a in ZONE_ATTRIBUTES],
     )
     joined = facts.join(
-        bounded_broadcast(dim, max_broadcast_rows),
+        bounded_broadcast(dim, max_broadcast_rows, known_rows=zone_rows),
         facts[key].cast("bigint") == F.col("_zone_key"),
         "left",
     )

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.functions import dates
+from strata.functions.joins import row_bounds
 from strata.operators.lookups import decode_code, enrich_zone, latest_partition
 from strata.operators.quality import quarantine, valid_trips
 from strata.schemas import RUN_DATE_COLUMNS
@@ -18,18 +19,23 @@ from strata.sources.files import read_layer, read_parquet
 
 
 def build_silver(
-    trips: DataFrame, zones: DataFrame, dictionary: DataFrame, *, dictionary_rows: int | None = None
+    trips: DataFrame,
+    zones: DataFrame,
+    dictionary: DataFrame,
+    *,
+    dictionary_rows: int | None = None,
+    zone_rows: int | None = None,
 ) -> DataFrame:
     """Silver rows: valid trips, pick-up zone attributes, ``payment_method``.
 
     Trip columns pass through unchanged; exact repeats stay (Silver does no
     de-duplication). ``payment_method`` is the payment_type description, or
-    Unknown for a null or unlisted code. Pass ``dictionary_rows`` when the
-    dictionary's size is known by construction.
+    Unknown for a null or unlisted code. Pass ``dictionary_rows`` and
+    ``zone_rows`` when the lookups' sizes are already proven.
     """
     return (
         trips.transform(valid_trips)
-        .transform(lambda df: enrich_zone(df, zones, "PULocationID"))
+        .transform(lambda df: enrich_zone(df, zones, "PULocationID", zone_rows=zone_rows))
         .transform(
             lambda df: decode_code(
                 df, dictionary, "payment_type", "payment_type", "payment_method", dictionary_rows=dictionary_rows
@@ -59,7 +65,9 @@ def silver_run(spark: SparkSession, bronze_root: str, silver_root: str, *, by_se
     replaced on its own; :func:`read_silver` hides that column again.
     """
     trips, zones, dictionary = read_bronze(spark, bronze_root)
-    rows = build_silver(trips, zones, dictionary)
+    # Both lookups are proven small in one job before they are broadcast.
+    bounds = row_bounds(zones=zones, dictionary=dictionary)
+    rows = build_silver(trips, zones, dictionary, zone_rows=bounds["zones"], dictionary_rows=bounds["dictionary"])
     if by_service_month:
         rows = rows.withColumn(SERVICE_MONTH, dates.pickup_month())
         return write_table(rows, f"{silver_root}/trips_cleaned", partition_by=[SERVICE_MONTH])

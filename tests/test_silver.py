@@ -83,3 +83,10 @@ def test_quarantine_reason_order(spark):
     )
     reasons = sorted(r["reason"] for r in quarantine(raw).collect())
     assert reasons == ["distance_not_positive", "distance_null", "total_not_positive", "total_null"]
+
+
+def test_row_bounds_are_capped(spark):
+    from strata.functions.joins import row_bounds
+
+    got = row_bounds(10, small=zones(spark), big=spark.range(100), empty=spark.range(0))
+    assert got == {"small": 3, "big": 11, "empty": 0}
