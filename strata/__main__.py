@@ -4,7 +4,7 @@ Every job raises on failure, so the process exits non-zero; success prints one
 line per written table with its row count.
 
     python -m strata bronze --input-trips raw/trips.parquet --input-zones raw/zones.csv --output-dir lake/bronze [--run-date 2026-05-09] [--partitions 4]
-    python -m strata silver --input-bronze lake/bronze --output-silver lake/silver [--quarantine]
+    python -m strata silver --input-bronze lake/bronze --output-silver lake/silver [--quarantine] [--by-service-month]
     python -m strata profile --input raw/trips.parquet [--exact]
     python -m strata recompress --input raw/trips --output raw/trips_snappy
 """
@@ -30,6 +30,7 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--input-bronze", required=True)
     s.add_argument("--output-silver", required=True)
     s.add_argument("--quarantine", action="store_true", help="also write rejected rows beside Silver")
+    s.add_argument("--by-service-month", action="store_true", help="lay Silver out in pickup_month= folders")
     f = sub.add_parser("profile", help="shape, schema, preview and summary of a trip table")
     f.add_argument("--input", required=True)
     f.add_argument("--exact", action="store_true")
@@ -63,7 +64,10 @@ def main(argv: list[str] | None = None) -> int:
                 kept, rejected = silver.silver_with_quarantine(spark, args.input_bronze, args.output_silver)
                 print(f"trips_cleaned\t{kept}\ntrips_quarantine\t{rejected}")
             else:
-                print(f"trips_cleaned\t{silver.silver_run(spark, args.input_bronze, args.output_silver)}")
+                rows = silver.silver_run(
+                    spark, args.input_bronze, args.output_silver, by_service_month=args.by_service_month
+                )
+                print(f"trips_cleaned\t{rows}")
         elif args.job == "profile":
             from strata.plans.profile import profile_trips
             from strata.sources.files import read_parquet
