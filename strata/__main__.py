@@ -5,6 +5,7 @@ line per written table with its row count.
 
     python -m strata bronze --input-trips raw/trips.parquet --input-zones raw/zones.csv --output-dir lake/bronze [--run-date 2026-05-09] [--partitions 4]
     python -m strata silver --input-bronze lake/bronze --output-silver lake/silver [--quarantine] [--by-service-month]
+    python -m strata gold --input-silver lake/silver/trips_cleaned --output-gold lake/gold [--marts a,b]
     python -m strata profile --input raw/trips.parquet [--exact]
     python -m strata recompress --input raw/trips --output raw/trips_snappy
 """
@@ -31,6 +32,10 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--output-silver", required=True)
     s.add_argument("--quarantine", action="store_true", help="also write rejected rows beside Silver")
     s.add_argument("--by-service-month", action="store_true", help="lay Silver out in pickup_month= folders")
+    g = sub.add_parser("gold", help="build the Gold marts from Silver")
+    g.add_argument("--input-silver", required=True, help="the Silver trips table")
+    g.add_argument("--output-gold", required=True)
+    g.add_argument("--marts", default=None, help="comma-separated mart names (default: all)")
     f = sub.add_parser("profile", help="shape, schema, preview and summary of a trip table")
     f.add_argument("--input", required=True)
     f.add_argument("--exact", action="store_true")
@@ -68,6 +73,12 @@ def main(argv: list[str] | None = None) -> int:
                     spark, args.input_bronze, args.output_silver, by_service_month=args.by_service_month
                 )
                 print(f"trips_cleaned\t{rows}")
+        elif args.job == "gold":
+            from strata.plans import gold
+
+            names = args.marts.split(",") if args.marts else None
+            for row in gold.gold_run(spark, args.input_silver, args.output_gold, names).collect():
+                print(f"{row['table']}\t{row['rows']}")
         elif args.job == "profile":
             from strata.plans.profile import profile_trips
             from strata.sources.files import read_parquet

@@ -327,3 +327,59 @@ def zone_profitability(silver: DataFrame) -> DataFrame:
         _ratio(F.col("_rev_usable"), F.col("_miles")).alias("revenue_per_mile"),
         _ratio(F.col("_rev_usable") * F.lit(60.0), F.col("_minutes")).alias("revenue_per_hour"),
     )
+
+
+def marts(silver: DataFrame, dictionary: DataFrame) -> dict[str, DataFrame]:
+    """Every Gold mart over ``silver``, by table name."""
+    return {
+        "daily_zone_revenue": daily_zone_revenue(silver),
+        "borough_monthly": borough_monthly(silver),
+        "payment_mix": payment_mix(silver),
+        "hourly_demand": hourly_demand(silver),
+        "origin_destination": origin_destination(silver),
+        "tip_rate_by_borough": tip_rate_by_borough(silver),
+        "airport_daily": airport_daily(silver),
+        "vendor_daily": vendor_daily(silver, dictionary),
+        "ratecode_summary": ratecode_summary(silver, dictionary),
+        "top_zones_per_borough": top_zones_per_borough(silver),
+        "revenue_rollup": revenue_rollup(silver),
+        "payment_pivot": payment_pivot(silver),
+        "monthly_revenue_change": monthly_revenue_change(silver),
+        "cumulative_daily_revenue": cumulative_daily_revenue(silver),
+        "distinct_destinations": distinct_destinations(silver),
+        "duration_percentiles": duration_percentiles(silver),
+        "passenger_distribution": passenger_distribution(silver),
+        "congestion_fees_daily": congestion_fees_daily(silver),
+        "weekday_weekend": weekday_weekend(silver),
+        "peak_hour_per_zone": peak_hour_per_zone(silver),
+        "zone_profitability": zone_profitability(silver),
+    }
+
+
+# Marts written in date folders, so a refresh can replace single days.
+DATE_PARTITIONED = {"daily_zone_revenue": "pickup_date"}
+
+
+def gold_run(spark, silver_table: str, gold_root: str, names: list[str] | None = None) -> DataFrame:
+    """Build and write the Gold marts from the Silver table; (table, rows) per mart.
+
+    Each mart reads Silver on its own, so its scan keeps only the columns it
+    needs. Any failure propagates.
+    """
+    from strata.plans.silver import read_silver
+    from strata.sinks.parquet import write_table
+    from strata.sources.files import code_dictionary
+
+    silver = read_silver(spark, silver_table)
+    built = marts(silver, code_dictionary(spark))
+    written = []
+    for name in names or list(built):
+        df = built[name]
+        key = DATE_PARTITIONED.get(name)
+        if key:
+            df = df.repartition(spark.sparkContext.defaultParallelism, key)
+            rows = write_table(df, f"{gold_root}/{name}", partition_by=[key])
+        else:
+            rows = write_table(df, f"{gold_root}/{name}")
+        written.append((name, rows))
+    return spark.createDataFrame(written, "table string, rows bigint")

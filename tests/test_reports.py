@@ -52,3 +52,18 @@ def test_heavy_routes_against_exact_counts(spark, sf001):
             assert pair not in got
     for pair, est in got.items():
         assert abs(est - exact[pair]) <= 0.001 * n
+
+
+def test_gold_run_writes_every_mart(spark, tmp_path, sf0001):
+    from strata.plans import gold
+    from strata.plans.warehouse import silver_trips
+
+    silver_trips(spark, sf0001).write.parquet(str(tmp_path / "silver"))
+    written = {r["table"]: r["rows"] for r in gold.gold_run(spark, str(tmp_path / "silver"), str(tmp_path / "gold")).collect()}
+    from strata.sources.files import code_dictionary
+
+    assert set(written) == set(gold.marts(silver_trips(spark, sf0001), code_dictionary(spark)))
+    assert len(written) == 21
+    assert written["payment_mix"] == spark.read.parquet(str(tmp_path / "gold/payment_mix")).count()
+    assert written["daily_zone_revenue"] == spark.read.parquet(str(tmp_path / "gold/daily_zone_revenue")).count()
+    assert all(rows > 0 for rows in written.values())
