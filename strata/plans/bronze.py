@@ -53,10 +53,21 @@ def land_trips(
     ``partitions`` spreads rows round-robin over that many write tasks; by default
     the scan's own splits are written with no shuffle.
     """
-    stamped = stamp_run_date(trips, run_date)
+    parts = run_date_parts(run_date)  # "today" is read once for the stamp and the count
+    stamped = stamp_run_date(trips, _as_date(parts))
     if partitions:
         stamped = stamped.repartition(partitions)
-    return write_table(stamped, f"{bronze_root}/trips", partition_by=RUN_DATE_COLUMNS, overwrite=overwrite)
+    return write_table(
+        stamped,
+        f"{bronze_root}/trips",
+        partition_by=RUN_DATE_COLUMNS,
+        overwrite=overwrite,
+        partition_values=[parts],
+    )
+
+
+def _as_date(parts: tuple[str, str, str]) -> dt.date:
+    return dt.date(int(parts[0]), int(parts[1]), int(parts[2]))
 
 
 def ingest_trips(
@@ -95,8 +106,15 @@ def publish_dictionary(
     overwrite: str = "static",
 ) -> int:
     """Stamp and write the 14-row code dictionary to ``{bronze_root}/data_dictionary``."""
-    stamped = stamp_run_date(code_dictionary(spark), run_date).coalesce(1)
-    return write_table(stamped, f"{bronze_root}/data_dictionary", partition_by=RUN_DATE_COLUMNS, overwrite=overwrite)
+    parts = run_date_parts(run_date)
+    stamped = stamp_run_date(code_dictionary(spark), _as_date(parts)).coalesce(1)
+    return write_table(
+        stamped,
+        f"{bronze_root}/data_dictionary",
+        partition_by=RUN_DATE_COLUMNS,
+        overwrite=overwrite,
+        partition_values=[parts],
+    )
 
 
 def bronze_run(
@@ -112,8 +130,7 @@ def bronze_run(
     a silent success. Returns one row per table written with the row count read
     back from storage.
     """
-    parts = run_date_parts(run_date)
-    day = dt.date(int(parts[0]), int(parts[1]), int(parts[2]))
+    day = _as_date(run_date_parts(run_date))
     ingest_trips(spark, trips_source, bronze_root, day)
     ingest_zones(spark, zones_csv, bronze_root)
     publish_dictionary(spark, bronze_root, day)

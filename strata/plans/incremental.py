@@ -145,7 +145,9 @@ def replace_month_partition(
         {k: F.col(k).cast("int") for k in RUN_DATE_COLUMNS}
     )
     laid_out = fresh.select(*SILVER_COLUMNS).withColumn(SERVICE_MONTH, F.lit(first))
-    return write_table(laid_out, silver_table, partition_by=[SERVICE_MONTH], overwrite="dynamic")
+    return write_table(
+        laid_out, silver_table, partition_by=[SERVICE_MONTH], overwrite="dynamic", partition_values=[(first,)]
+    )
 
 
 def publish_month_replacement(spark: SparkSession, replaced: DataFrame, silver_table: str) -> int:

@@ -35,13 +35,16 @@ def write_table(
     dictionary: bool = True,
     statistics: bool = True,
     max_records_per_file: int | None = None,
+    partition_values: list[tuple] | None = None,
 ) -> int:
     """Write ``df`` as Parquet and return the number of rows written.
 
     ``overwrite`` is ``"static"`` (replace the whole table, Spark's default) or
     ``"dynamic"`` (replace only the partitions present in ``df``). The count is
     read back from the committed files (Parquet answers it from its footers); a
-    dynamic overwrite counts only the partitions it replaced.
+    dynamic overwrite counts only the partitions it replaced. Pass
+    ``partition_values`` (tuples in ``partition_by`` order, as written in folder
+    names) when they are known, to spare a pass over ``df`` that finds them.
     """
     if overwrite not in ("static", "dynamic"):
         raise ValueError("overwrite must be 'static' or 'dynamic'")
@@ -49,7 +52,7 @@ def write_table(
     touched = None
     if partition_by and (overwrite == "dynamic" or mode != "overwrite"):
         # The partitions this write will replace or add, taken before the write.
-        touched = df.select(*partition_by).distinct().collect()
+        touched = partition_values if partition_values is not None else df.select(*partition_by).distinct().collect()
     appended = df.count() if mode == "append" and not partition_by else None
     writer = (
         df.write.mode(mode)
