@@ -71,7 +71,11 @@ def refresh_silver(spark: SparkSession, bronze_root: str, silver_table: str) ->
     trips, zones, dictionary = read_bronze(spark, bronze_root)
     fresh = trips.join(F.broadcast(todo.select(*RUN_DATE_COLUMNS)), RUN_DATE_COLUMNS, "left_semi")
     silver = build_silver(fresh.select(*TRIP_COLUMNS, *RUN_DATE_COLUMNS), zones, dictionary)
-    rows = write_table(silver, silver_table, partition_by=RUN_DATE_COLUMNS, overwrite="dynamic")
+    # The refreshed partitions are known (one row each), which spares the writer a pass to find them.
+    keys = [tuple(r) for r in todo.select(*RUN_DATE_COLUMNS).collect()]
+    rows = write_table(
+        silver, silver_table, partition_by=RUN_DATE_COLUMNS, overwrite="dynamic", partition_values=keys
+    )
     new_state = done.join(todo.select(*RUN_DATE_COLUMNS), RUN_DATE_COLUMNS, "left_anti").unionByName(todo)
     new_state.checkpoint(eager=True).coalesce(1).write.mode("overwrite").parquet(state_path)
     return rows
