@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import exact_dedup, licenses, mixing, nearest, substrings, toxicity
+from strata.llm import exact_dedup, licenses, mixing, nearest, ngram_join, substrings, toxicity
 from strata.sources.files import read_table
 
 TOXIC_FROM = 0.3
@@ -53,3 +53,8 @@ def license_labels(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the passages that an earlier one has, and where they stood."""
     return substrings.without_repeats(read_table(spark, root, "documents"))
+
+
+def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its class of near copies and its number of links."""
+    return ngram_join.near_duplicates(read_table(spark, root, "documents"))

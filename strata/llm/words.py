@@ -121,9 +121,7 @@ def shingles(w: Words, k: int) -> Iterator[np.ndarray]:
         if b - a >= k:
             yield np.unique(runs[a : b - k + 1])
         elif b > a:
-            short = np.uint64(b - a)
-            for h in w.hashes[a:b]:
-                short = mix(np.array([short * _STEP + h]))[0]
-            yield np.array([short], np.uint64)
+            places = np.arange(1, b - a + 1, dtype=np.uint64)
+            yield mix(np.array([mix(w.hashes[a:b] + places * _STEP).sum() + np.uint64(b - a)]))
         else:
             yield np.empty(0, np.uint64)
