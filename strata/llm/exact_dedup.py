@@ -101,5 +101,4 @@ def exact_duplicates(
 def drop_exact_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the rows whose text an earlier key already has."""
     dropped = exact_duplicates(docs, key=key, text=text).where(~F.col("kept") & F.col(key).isNotNull())
-    gone = dropped.select(F.col(key).alias("_gone")).distinct()
-    return docs.join(gone, docs[key] == F.col("_gone"), "left_anti")
+    return docs.join(dropped.select(key).distinct(), key, "left_anti").select(*docs.columns)

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.llm.storage import stored
+from strata.llm.storage import stored, unused_name
 
 UNIT_PATTERN = r"[^\x20\x09-\x0D]+"
 # Buckets of the random order; the documents of a source are only ever sorted within one.
@@ -133,7 +133,7 @@ def mixed_documents(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     """
     sizes = mixed_sizes(docs, key=key, text=text, **options).where(F.col("size") > 0)
     times = F.round(F.col("taken") / F.col("size")).cast("int")
-    repeats = sizes.select(F.col(key).alias("_k"), times.alias("_times")).where(F.col("_times") > 0)
-    columns = [F.col(c) for c in docs.columns]
-    joined = docs.join(repeats, docs[key] == F.col("_k"))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*columns)
+    copies, copy = unused_name(docs, "_times"), unused_name(docs, "_copy")
+    repeats = sizes.select(key, times.alias(copies)).where(F.col(copies) > 0)
+    repeated = docs.join(repeats, key).withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copies))))
+    return repeated.select(*docs.columns)

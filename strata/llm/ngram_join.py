@@ -326,4 +326,4 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """``docs`` with one text of each class, that with the smallest key."""
     gone = near_duplicates(docs, key=key, text=text, **options).where(F.col(key) > F.col("class_id"))
-    return docs.join(gone.select(F.col(key).alias("_gone")).distinct(), docs[key] == F.col("_gone"), "left_anti")
+    return docs.join(gone.select(key).distinct(), key, "left_anti").select(*docs.columns)

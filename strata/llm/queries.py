@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import exact_dedup, licenses, mixing, nearest, ngram_join, substrings, toxicity
+from strata.llm import archives, exact_dedup, licenses, mixing, nearest, ngram_join, pieces, substrings, toxicity
+from strata.session import new_workspace
 from strata.sources.files import read_table
 
 TOXIC_FROM = 0.3
@@ -58,3 +62,30 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its class of near copies and its number of links."""
     return ngram_join.near_duplicates(read_table(spark, root, "documents"))
+
+
+def tokenizer_model(name: str = "piece_bpe_32k.model") -> bytes:
+    """A tokenizer's file from the folder that ``TOKENIZER_DIR`` names."""
+    return Path(os.environ["TOKENIZER_DIR"], name).read_bytes()
+
+
+def piece_segmentations(spark: SparkSession, root: str) -> DataFrame:
+    """Every document in pieces with merge dropout, and whether they decode to its text."""
+    model = tokenizer_model()
+    rows = pieces.encoded(read_table(spark, root, "documents").select("doc_id", "text"), model, dropout=0.1, seed=1)
+    return pieces.decoded(rows, model).select(
+        "doc_id", "pieces", F.size("pieces").alias("n_pieces"), F.col("decoded").eqNullSafe(F.col("text")).alias("lossless")
+    )
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page as its record reads back from the packages it was written to."""
+    folder = new_workspace(spark, "packages")
+    written = archives.write_packages(read_table(spark, root, "pages"), folder)
+    return archives.read_packages(spark, written, folder).select(
+        F.col("record_id").cast("bigint").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast("bigint").alias("refers_to"),
+    )

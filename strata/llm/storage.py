@@ -7,6 +7,14 @@ from pyspark.sql import DataFrame
 from strata.session import new_workspace
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``df`` has a column of that name in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once below the session's shared folder and read it back.
 
