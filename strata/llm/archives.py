@@ -31,6 +31,8 @@ DATA, INDEX = "archive/data.warc.gz", "indexes/index.jsonl"
 # A package is closed once it holds so many bytes or records, which bounds its index.
 PACKAGE_BYTES = 256 << 20
 PACKAGE_RECORDS = 50_000
+# Records that one task reads back.
+TASK_RECORDS = 4096
 RECORD_DATE = "2026-01-01T00:00:00Z"
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -209,15 +211,17 @@ RECORD = pa.schema(
 
 
 def read_packages(spark: SparkSession, packages: DataFrame, folder: str) -> DataFrame:
-    """All records of the packages named in ``packages`` (``name``).
+    """All records of the packages listed in ``packages`` (``name``, ``records``).
 
     ``record_id``, ``url``, ``record_type``, ``refers_to`` (of revisits), ``payload_digest``,
     ``payload_bytes`` and ``payload`` (null in revisits).
     """
     places = packages.select("name").mapInArrow(_locate(folder), "name string, at bigint, length bigint")
     # Ranges of about a thousand records are dealt out together, each range from one package.
+    # The places are small but the records are not, so the number of tasks follows the records.
+    tasks = -(-(packages.agg(F.sum("records")).first()[0] or 0) // TASK_RECORDS) or 1
     run = F.floor(F.monotonically_increasing_id() / 1024)
-    dealt = places.withColumn("run", run).repartition("name", "run").sortWithinPartitions("name", "at").drop("run")
+    dealt = places.withColumn("run", run).repartition(tasks, "name", "run").sortWithinPartitions("name", "at").drop("run")
     return dealt.mapInArrow(
         _fetch(folder),
         "record_id string, url string, record_type string, refers_to string, payload_digest string, payload_bytes bigint, payload binary",

@@ -18,6 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.storage import stored
+
 RUN = r"[A-Za-z0-9+/_=\-.@]{16,}"
 
 # Words that names, addresses and placeholders are made of.
@@ -91,6 +93,8 @@ def train(findings: DataFrame, *, label: str = "is_secret", max_rows: int = 20_0
     """
     rows = findings.where(F.col(label).isNotNull()).withColumn("_label", F.col(label).cast("double"))
     rows = rows.orderBy(F.xxhash64("candidate", "before", "after"), "candidate").limit(max_rows)
+    # Written once: the forest reads its rows several times, the texts only once.
+    rows = stored(rows, "findings")
     if rows.select("_label").distinct().count() < 2:
         return None
     inputs = VectorAssembler(inputCols=[f"_{f}" for f in FEATURES], outputCol="_features", handleInvalid="keep")
