@@ -19,6 +19,7 @@ import sys
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="strata", description="Bronze, Silver and maintenance jobs")
+    p.add_argument("--shared-dir", help="folder all executors reach, for intermediate tables (spark.checkpoint.dir)")
     sub = p.add_subparsers(dest="job", required=True)
     b = sub.add_parser("bronze", help="land trips, zones and the code dictionary under one run date")
     b.add_argument("--input-trips", required=True)
@@ -27,6 +28,7 @@ def _parser() -> argparse.ArgumentParser:
     b.add_argument("--run-date", type=dt.date.fromisoformat, default=None)
     b.add_argument("--partitions", type=int, default=None)
     b.add_argument("--dynamic", action="store_true", help="replace only the run date's partitions")
+    b.add_argument("--legacy-calendar", action="store_true", help="read ancient dates in the hybrid calendar")
     s = sub.add_parser("silver", help="clean, enrich and decode Bronze trips into Silver")
     s.add_argument("--input-bronze", required=True)
     s.add_argument("--output-silver", required=True)
@@ -49,7 +51,10 @@ def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.builder.appName(f"strata-{args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"strata-{args.job}")
+    if args.shared_dir:
+        builder = builder.config("spark.checkpoint.dir", args.shared_dir)
+    spark = builder.getOrCreate()
     try:
         if args.job == "bronze":
             from strata.plans import bronze
@@ -57,7 +62,8 @@ def main(argv: list[str] | None = None) -> int:
             day = args.run_date or dt.date.today()
             overwrite = "dynamic" if args.dynamic else "static"
             trips = bronze.ingest_trips(
-                spark, args.input_trips, args.output_dir, day, overwrite=overwrite, partitions=args.partitions
+                spark, args.input_trips, args.output_dir, day, overwrite=overwrite, partitions=args.partitions,
+                legacy_calendar=args.legacy_calendar,
             )
             zones = bronze.ingest_zones(spark, args.input_zones, args.output_dir)
             codes = bronze.publish_dictionary(spark, args.output_dir, day, overwrite=overwrite)

@@ -23,6 +23,25 @@ def pickup_hour() -> Column:
     return F.hour(F.col(PICKUP))
 
 
+def pickup_hour_start() -> Column:
+    """The pick-up cut to its full hour, in wall time."""
+    return pickup_date().cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), pickup_hour())
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")
+
+
+def as_instant(wall: Column) -> Column:
+    """A wall time as the instant that shows it in UTC: watermarks need instants."""
+    return F.timestamp_seconds((wall - _epoch()).cast("interval second").cast("decimal(18,6)"))
+
+
+def as_wall_time(instant: Column) -> Column:
+    """The wall time of a whole-second instant made by :func:`as_instant`."""
+    return _epoch() + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.unix_seconds(instant).cast("decimal(18,6)"))
+
+
 def iso_weekday() -> Column:
     """ISO day of week of the pick-up: 1 Monday to 7 Sunday."""
     return F.weekday(F.col(PICKUP)) + F.lit(1)
@@ -30,7 +49,10 @@ def iso_weekday() -> Column:
 
 def duration_micros() -> Column:
     """Drop-off minus pick-up in microseconds (negative when the drop-off is earlier)."""
-    return F.timestamp_diff("MICROSECOND", F.col(PICKUP), F.col(DROPOFF))
+    # Subtracting wall times gives an interval; timestamp_diff would first read them in
+    # the session's time zone and lose or gain an hour when its clocks change.
+    seconds = (F.col(DROPOFF) - F.col(PICKUP)).cast("interval second").cast("decimal(18,6)")
+    return (seconds * F.lit(1_000_000)).cast("bigint")
 
 
 def duration_seconds() -> Column:

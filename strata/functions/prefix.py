@@ -15,7 +15,6 @@ def running_total(
     weight_col: str,
     *,
     partitions: int | None = None,
-    single_task_rows: int = 1_000_000,
 ) -> DataFrame:
     """Add ``_cum`` (sum of ``weight_col`` over rows of the group up to and including
     this one, in ``order_col`` order) and ``_total`` (the group's sum).
@@ -26,18 +25,11 @@ def running_total(
     and per-partition subtotals whose running sum gives each partition's offset.
     Rows that tie on ``order_col`` must already be combined into one row.
 
-    The input is materialised once. When it holds at most ``single_task_rows``
-    rows, no group can exceed that, and a plain window per group is used.
+    The input is materialised once.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     base = df.checkpoint(eager=True)
-    if base.limit(single_task_rows + 1).count() <= single_task_rows:
-        group = Window.partitionBy(*group_cols)
-        upto = group.orderBy(F.col(order_col).asc()).rowsBetween(Window.unboundedPreceding, 0)
-        return base.select(
-            *df.columns, F.sum(weight_col).over(upto).alias("_cum"), F.sum(weight_col).over(group).alias("_total")
-        )
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Sampling for the range bounds reads the materialised input; the checkpoint
     # then fixes each row's partition id.

@@ -88,6 +88,8 @@ def pagerank(
         )
         if change is not None and change < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by more than {tol} after {max_iter} steps")
     return ranks.select("id", "rank")
 
 
@@ -124,5 +126,7 @@ def connected_components(df: DataFrame, src: str, dst: str, *, block: int = 4, m
         )
         if moved.limit(1).count() == 0:
             break
+    else:
+        raise RuntimeError(f"components still change after {max_iter} steps")
     size = F.count(F.lit(1)).over(Window.partitionBy("component"))
     return labels.select("id", "component", size.alias("size"))

@@ -329,31 +329,40 @@ def zone_profitability(silver: DataFrame) -> DataFrame:
     )
 
 
-def marts(silver: DataFrame, dictionary: DataFrame) -> dict[str, DataFrame]:
-    """Every Gold mart over ``silver``, by table name."""
-    return {
-        "daily_zone_revenue": daily_zone_revenue(silver),
-        "borough_monthly": borough_monthly(silver),
-        "payment_mix": payment_mix(silver),
-        "hourly_demand": hourly_demand(silver),
-        "origin_destination": origin_destination(silver),
-        "tip_rate_by_borough": tip_rate_by_borough(silver),
-        "airport_daily": airport_daily(silver),
-        "vendor_daily": vendor_daily(silver, dictionary),
-        "ratecode_summary": ratecode_summary(silver, dictionary),
-        "top_zones_per_borough": top_zones_per_borough(silver),
-        "revenue_rollup": revenue_rollup(silver),
-        "payment_pivot": payment_pivot(silver),
-        "monthly_revenue_change": monthly_revenue_change(silver),
-        "cumulative_daily_revenue": cumulative_daily_revenue(silver),
-        "distinct_destinations": distinct_destinations(silver),
-        "duration_percentiles": duration_percentiles(silver),
-        "passenger_distribution": passenger_distribution(silver),
-        "congestion_fees_daily": congestion_fees_daily(silver),
-        "weekday_weekend": weekday_weekend(silver),
-        "peak_hour_per_zone": peak_hour_per_zone(silver),
-        "zone_profitability": zone_profitability(silver),
-    }
+# Every Gold mart by table name. The second group also reads the code dictionary.
+MARTS = {
+    "daily_zone_revenue": daily_zone_revenue,
+    "borough_monthly": borough_monthly,
+    "payment_mix": payment_mix,
+    "hourly_demand": hourly_demand,
+    "origin_destination": origin_destination,
+    "tip_rate_by_borough": tip_rate_by_borough,
+    "airport_daily": airport_daily,
+    "top_zones_per_borough": top_zones_per_borough,
+    "revenue_rollup": revenue_rollup,
+    "payment_pivot": payment_pivot,
+    "monthly_revenue_change": monthly_revenue_change,
+    "cumulative_daily_revenue": cumulative_daily_revenue,
+    "distinct_destinations": distinct_destinations,
+    "duration_percentiles": duration_percentiles,
+    "passenger_distribution": passenger_distribution,
+    "congestion_fees_daily": congestion_fees_daily,
+    "weekday_weekend": weekday_weekend,
+    "peak_hour_per_zone": peak_hour_per_zone,
+    "zone_profitability": zone_profitability,
+}
+DECODED_MARTS = {"vendor_daily": vendor_daily, "ratecode_summary": ratecode_summary}
+
+
+def marts(silver: DataFrame, dictionary: DataFrame, names: list[str] | None = None) -> dict[str, DataFrame]:
+    """The Gold marts in ``names`` (default: all) over ``silver``, by table name.
+
+    Only these are built: some marts start jobs of their own when they are.
+    """
+    built = {}
+    for name in names or [*MARTS, *DECODED_MARTS]:
+        built[name] = MARTS[name](silver) if name in MARTS else DECODED_MARTS[name](silver, dictionary)
+    return built
 
 
 # Marts written in date folders, so a refresh can replace single days.
@@ -371,10 +380,9 @@ def gold_run(spark, silver_table: str, gold_root: str, names: list[str] | None =
     from strata.sources.files import code_dictionary
 
     silver = read_silver(spark, silver_table)
-    built = marts(silver, code_dictionary(spark))
+    built = marts(silver, code_dictionary(spark), names)
     written = []
-    for name in names or list(built):
-        df = built[name]
+    for name, df in built.items():
         key = DATE_PARTITIONED.get(name)
         if key:
             df = df.repartition(spark.sparkContext.defaultParallelism, key)

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -24,7 +24,7 @@ from strata.plans.bronze import stamp_run_date
 from strata.plans.silver import SERVICE_MONTH, build_silver, read_bronze
 from strata.schemas import RUN_DATE_COLUMNS, TRIP_COLUMNS
 from strata.session import ensure_checkpoint_dir
-from strata.sinks.parquet import write_table
+from strata.sinks.parquet import empty_partitions, write_table
 
 SILVER_COLUMNS = TRIP_COLUMNS + RUN_DATE_COLUMNS + ["Borough", "Zone", "service_zone", "payment_method"]
 STATE_TYPE = "year int, month int, day int, fingerprint bigint"
@@ -41,12 +41,30 @@ def partition_fingerprints(spark: SparkSession, table: str) -> DataFrame:
     )
     for k in RUN_DATE_COLUMNS:
         files = files.withColumn(k, F.regexp_extract("path", f"/{k}=([^/]+)/", 1).cast("int"))
-    entry = F.concat_ws("|", "path", F.col("length").cast("string"), F.col("modificationTime").cast("string"))
+    # None of these depends on the order of the files, so no list of them is gathered.
+    file = F.xxhash64("path", "length", "modificationTime")
     return files.groupBy(*RUN_DATE_COLUMNS).agg(
-        F.xxhash64(F.concat_ws("\n", F.sort_array(F.collect_list(entry)))).alias("fingerprint")
+        F.xxhash64(F.count(F.lit(1)), F.sum("length"), F.bit_xor(file)).alias("fingerprint")
     )
 
 
+def content_fingerprint(lookup: DataFrame) -> int:
+    """A number that changes with the rows of a small table, whatever their order."""
+    row = F.pmod(F.xxhash64(*lookup.columns), F.lit(2**31))
+    return lookup.agg(F.coalesce(F.sum(row), F.lit(0))).first()[0]
+
+
+def in_partitions(keys: list[tuple]) -> Column:
+    """Rows of the given (year, month, day) partitions, as literals that prune the file listing."""
+    days: dict[tuple, list] = {}
+    for year, month, day in keys:
+        days.setdefault((year, month), []).append(day)
+    found = F.lit(False)
+    for (year, month), of_month in days.items():
+        found = found | ((F.col("year") == year) & (F.col("month") == month) & F.col("day").isin(of_month))
+    return found
+
+
 def _read_state(spark: SparkSession, path: str) -> DataFrame:
     try:
         return spark.read.schema(STATE_TYPE).parquet(path)
@@ -57,27 +75,30 @@ def _read_state(spark: SparkSession, path: str) -> DataFrame:
 def refresh_silver(spark: SparkSession, bronze_root: str, silver_table: str) -> int:
     """Bring ``silver_table`` up to date with Bronze; returns the Silver rows written.
 
-    Only partitions whose fingerprint is not yet recorded are read (a semi join
-    on the partition keys prunes the rest); their Silver partitions are replaced
-    whole. Repeating a refresh with nothing new writes nothing.
+    Only partitions that are new or were replaced are read, and their Silver
+    partitions replaced whole; partitions that Bronze no longer has are emptied. A
+    change in the zones or the dictionary affects every row, so it renews all
+    partitions. The table then equals a full rebuild. Repeating a refresh with
+    nothing new writes nothing.
     """
     ensure_checkpoint_dir(spark)
     state_path = f"{silver_table}/_refresh_state"
-    current = partition_fingerprints(spark, f"{bronze_root}/trips").checkpoint(eager=True)
+    trips, zones, dictionary = read_bronze(spark, bronze_root)
+    lookups = [F.lit(content_fingerprint(t)) for t in (zones, dictionary)]
+    found = partition_fingerprints(spark, f"{bronze_root}/trips")
+    current = found.withColumn("fingerprint", F.xxhash64("fingerprint", *lookups)).checkpoint(eager=True)
     done = _read_state(spark, state_path)
-    todo = current.join(done, RUN_DATE_COLUMNS + ["fingerprint"], "left_anti").checkpoint(eager=True)
-    if todo.limit(1).count() == 0:
+    keys = [tuple(r) for r in current.join(done, [*RUN_DATE_COLUMNS, "fingerprint"], "left_anti").select(*RUN_DATE_COLUMNS).collect()]
+    gone = [tuple(r) for r in done.join(current, RUN_DATE_COLUMNS, "left_anti").select(*RUN_DATE_COLUMNS).collect()]
+    if not keys and not gone:
         return 0
-    trips, zones, dictionary = read_bronze(spark, bronze_root)
-    fresh = trips.join(F.broadcast(todo.select(*RUN_DATE_COLUMNS)), RUN_DATE_COLUMNS, "left_semi")
+    fresh = trips.where(in_partitions(keys))
     silver = build_silver(fresh.select(*TRIP_COLUMNS, *RUN_DATE_COLUMNS), zones, dictionary)
-    # The refreshed partitions are known (one row each), which spares the writer a pass to find them.
-    keys = [tuple(r) for r in todo.select(*RUN_DATE_COLUMNS).collect()]
-    rows = write_table(
-        silver, silver_table, partition_by=RUN_DATE_COLUMNS, overwrite="dynamic", partition_values=keys
-    )
-    new_state = done.join(todo.select(*RUN_DATE_COLUMNS), RUN_DATE_COLUMNS, "left_anti").unionByName(todo)
-    new_state.checkpoint(eager=True).coalesce(1).write.mode("overwrite").parquet(state_path)
+    rows = 0
+    if keys:
+        rows = write_table(silver, silver_table, partition_by=RUN_DATE_COLUMNS, overwrite="dynamic", partition_values=keys)
+    empty_partitions(silver, silver_table, RUN_DATE_COLUMNS, gone)
+    current.coalesce(1).write.mode("overwrite").parquet(state_path)
     return rows
 
 
@@ -93,10 +114,12 @@ def refresh_daily_zone_revenue(spark: SparkSession, silver_all: DataFrame, batch
     several batches) and their ``pickup_date`` partitions replaced with a dynamic
     overwrite; other dates keep their rows. Rerunning changes nothing.
     """
-    touched = batch.select(dates.pickup_date().alias("pickup_date")).distinct()
-    affected = silver_all.join(
-        F.broadcast(touched), dates.pickup_date() == touched["pickup_date"], "left_semi"
-    )
+    touched = [r[0] for r in batch.select(dates.pickup_date().alias("d")).distinct().orderBy("d").collect()]
+    if not touched:
+        return 0
+    # The range reaches the Parquet scan; the list of days then keeps exactly the touched ones.
+    span = dates.in_period(touched[0].isoformat(), (touched[-1] + dt.timedelta(days=1)).isoformat())
+    affected = silver_all.where(span & dates.pickup_date().isin(touched))
     # The mart holds one row per zone and day, so one task per day writes one file per day.
     mart = gold.daily_zone_revenue(affected).repartition(spark.sparkContext.defaultParallelism, "pickup_date")
     return write_table(mart, mart_table, partition_by=["pickup_date"], overwrite="dynamic")

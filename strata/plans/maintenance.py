@@ -44,7 +44,8 @@ def _filesystem(path: str):
     u = urlparse(path)
     if u.scheme in ("", "file"):
         return pafs.LocalFileSystem(), unquote(u.path)
-    return pafs.FileSystem.from_uri(path)
+    # Spark names S3 by its connector, pyarrow by its plain scheme.
+    return pafs.FileSystem.from_uri("s3" + path[3:] if u.scheme in ("s3a", "s3n") else path)
 
 
 def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -69,26 +69,23 @@ def regression_report(
     label: str,
     model_path: str | None = None,
     *,
-    fit_range: tuple[float, float] | None = None,
     log_target: bool = False,
 ) -> DataFrame:
     """(train_rows, test_rows, mae, baseline_mae) of a model of ``label`` learned on the train period.
 
-    ``fit_range`` leaves implausible labels out of the fit only (train_rows and
-    the baseline still count every train row); ``log_target`` fits log(1 + label),
-    which keeps a long right tail from dragging every prediction up.
+    Every train row is fitted. ``log_target`` fits the signed logarithm
+    sign(label) * log(1 + abs(label)), which keeps long tails on either side from
+    dragging every prediction along.
     """
     ensure_checkpoint_dir(silver.sparkSession)
     frame = model_frame(silver).where(F.col(label).isNotNull())
     train, test = split_by_time(frame)
     train = train.select(*features, label)
     fit_rows = train
-    if fit_range is not None:
-        fit_rows = fit_rows.where(F.col(label).between(*fit_range))
     target = label
     if log_target:
         target = "_target"
-        fit_rows = fit_rows.withColumn(target, F.log1p(F.col(label)))
+        fit_rows = fit_rows.withColumn(target, F.signum(label) * F.log1p(F.abs(label)))
     model = fit_regressor(fit_rows, features, target)
     if model_path:
         model.write().overwrite().save(model_path)
@@ -96,7 +93,7 @@ def regression_report(
     with persisted(test.select(*features, label)) as held_out:
         scored = model.transform(held_out)
         if log_target:
-            scored = scored.withColumn("prediction", F.expm1("prediction"))
+            scored = scored.withColumn("prediction", F.signum("prediction") * F.expm1(F.abs("prediction")))
         mae = scored.agg(
             F.count(F.lit(1)).alias("test_rows"), F.avg(F.abs(F.col("prediction") - F.col(label))).alias("mae")
         )
@@ -115,7 +112,7 @@ def total_amount_report(silver: DataFrame, model_path: str | None = None) -> Dat
 
 def trip_duration_report(silver: DataFrame, model_path: str | None = None) -> DataFrame:
     return regression_report(
-        silver, ROUTE_TIME_FEATURES, "minutes", model_path, fit_range=(0.0, 24 * 60.0), log_target=True
+        silver, ROUTE_TIME_FEATURES, "minutes", model_path, log_target=True
     )
 
 
@@ -193,28 +190,32 @@ def demand_clusters(silver: DataFrame, k: int = 6, seed: int = 11) -> DataFrame:
     return out.select("PULocationID", F.col("cluster").cast("int"), "trips", peak.cast("int").alias("peak_hour"))
 
 
-def demand_forecast(silver: DataFrame, as_of: dt.date, weeks: int = 4) -> DataFrame:
-    """Hourly pick-ups per zone forecast for the day after ``as_of``.
+def demand_forecast(silver: DataFrame, as_of: dt.date, weeks: int = 52) -> DataFrame:
+    """Hourly pick-ups per zone forecast for the day after ``as_of``, all 24 hours of every zone.
 
     Seasonal average: the mean count at the same hour on the same weekday over the
-    previous ``weeks`` weeks up to ``as_of`` (a day without trips counts as 0).
-    Only zone-hours with at least one trip in that window are listed.
+    ``weeks`` weeks up to ``as_of``. A day counts when any zone had trips on it, so a
+    zone's days without trips count as 0 and a short history is averaged over its own
+    length. One scan sums each zone's 24 hours.
     """
     target = as_of + dt.timedelta(days=1)
-    same_days = [target - dt.timedelta(days=7 * i) for i in range(1, weeks + 1)]
-    # The timestamp range reaches the Parquet scan; the day list then keeps the
-    # same weekdays only.
-    span = dates.in_period(min(same_days).isoformat(), (max(same_days) + dt.timedelta(days=1)).isoformat())
-    hist = silver.where(span & F.col("PULocationID").isNotNull()).withColumn("d", dates.pickup_date())
-    window_rows = hist.where(F.col("d").isin(*[F.lit(d) for d in same_days]))
-    per = window_rows.groupBy("PULocationID", dates.pickup_hour().alias("hour")).agg(
-        F.count(F.lit(1)).alias("_n")
+    day = dates.pickup_date()
+    counted = (
+        dates.in_period((target - dt.timedelta(days=7 * weeks)).isoformat(), target.isoformat())
+        & (dates.iso_weekday() == F.lit(target.isoweekday()))
     )
-    return per.select(
+    trips = silver.where(F.col("PULocationID").isNotNull())
+    per_zone = trips.groupBy("PULocationID").agg(
+        F.array(*[F.count_if(counted & (dates.pickup_hour() == h)) for h in range(24)]).alias("_hours")
+    )
+    days = trips.where(counted).agg(F.count_distinct(day).alias("_days"))
+    return per_zone.join(F.broadcast(days), how="cross").select(
+        "PULocationID", "_days", F.posexplode("_hours").alias("hour", "_n")
+    ).select(
         "PULocationID",
         F.lit(target).alias("forecast_date"),
         F.col("hour").cast("int"),
-        (F.col("_n") / F.lit(float(weeks))).alias("forecast_trips"),
+        (F.col("_n") / F.greatest(F.col("_days"), F.lit(1)).cast("double")).alias("forecast_trips"),
     )
 
 

@@ -337,15 +337,27 @@ def trip_summary_exact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def raw_trip_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Seven statistics per raw measure, quartiles from sketches; see :func:`profile.profile_trips`."""
-    return profile.profile_trips(spark, raw_trips(spark, root)).summary
+    """Seven statistics per raw measure, quartiles from sketches; shape and preview are printed. See :func:`profile.profile_trips`."""
+    found = profile.profile_trips(spark, raw_trips(spark, root))
+    found.shape.show()
+    found.preview.show()
+    return found.summary
 
 
 # ---------------------------------------------------------------- data quality
 
 
 def trip_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return quality.quarantine(raw_trips(spark, root))
+    """Rejected trips with the first rule each breaks, written beside Silver and read back.
+
+    Fails unless Silver and the quarantine together hold as many rows as were read.
+    """
+    ws, trips = new_workspace(spark, "quarantine"), raw_trips(spark, root)
+    kept = write_table(silver_trips(spark, root), f"{ws}/trips_cleaned")
+    rejected = write_table(quality.quarantine(trips), f"{ws}/trips_quarantine")
+    if kept + rejected != trips.count():
+        raise ValueError(f"{kept} trips kept and {rejected} rejected don't add up to those read")
+    return spark.read.parquet(f"{ws}/trips_quarantine")
 
 
 def trip_quality_report(spark: SparkSession, root: str) -> DataFrame:
@@ -374,9 +386,17 @@ def parquet_codec_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recompress_trips_snappy(spark: SparkSession, root: str) -> DataFrame:
-    """The raw trips rewritten as Snappy Parquet, read back (checks are in :func:`maintenance.recompress`)."""
+    """The raw trips rewritten as Snappy Parquet, read back.
+
+    Fails if the schemas differ or any column chunk has another codec.
+    """
     ws = new_workspace(spark, "recompress")
-    maintenance.recompress(spark, f"{root}/trip_records.parquet", f"{ws}/trip_records")
+    _, differences, codecs = maintenance.recompress(spark, f"{root}/trip_records.parquet", f"{ws}/trip_records")
+    if not differences.isEmpty():
+        raise ValueError(f"the rewritten schema differs: {differences.take(5)}")
+    other = codecs.where(F.col("codec") != "SNAPPY")
+    if not other.isEmpty():
+        raise ValueError(f"column chunks with another codec: {other.take(5)}")
     return spark.read.parquet(f"{ws}/trip_records")
 
 

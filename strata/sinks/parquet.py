@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 
 def _norm(path: str) -> str:
@@ -24,6 +25,18 @@ def assert_disjoint(source: str, destination: str) -> None:
         raise ValueError(f"destination {destination!r} overlaps source {source!r}")
 
 
+def empty_partitions(df: DataFrame, path: str, partition_by: list[str] | tuple[str, ...], values: list[tuple]) -> None:
+    """Overwrite existing partitions of the table at ``path`` with no rows of ``df``'s schema."""
+    for value in values:
+        names = ["__HIVE_DEFAULT_PARTITION__" if v is None else v for v in value]
+        folder = "/".join([path, *(f"{k}={n}" for k, n in zip(partition_by, names, strict=True))])
+        try:
+            df.sparkSession.read.parquet(folder)
+        except AnalysisException:  # never written
+            continue
+        df.drop(*partition_by).limit(0).write.mode("overwrite").parquet(folder)
+
+
 def write_table(
     df: DataFrame,
     path: str,
@@ -44,7 +57,8 @@ def write_table(
     read back from the committed files (Parquet answers it from its footers); a
     dynamic overwrite counts only the partitions it replaced. Pass
     ``partition_values`` (tuples in ``partition_by`` order, as written in folder
-    names) when they are known, to spare a pass over ``df`` that finds them.
+    names) to name the partitions that ``df`` replaces: those it has no rows for
+    are emptied, which a dynamic overwrite alone would leave as they were.
     """
     if overwrite not in ("static", "dynamic"):
         raise ValueError("overwrite must be 'static' or 'dynamic'")
@@ -66,6 +80,11 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    if overwrite == "dynamic" and partition_values is not None:
+        present = df.select(*[F.col(k).cast("string") for k in partition_by]).distinct().collect()
+        filled = {tuple(r) for r in present}
+        missing = [v for v in partition_values if tuple(None if x is None else str(x) for x in v) not in filled]
+        empty_partitions(df, path, partition_by, missing)
     if appended is not None:
         return appended
     if touched is None:

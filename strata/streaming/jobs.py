@@ -120,7 +120,7 @@ def running_aggregate(
 
 
 def hourly_zone_counts(stream_silver: DataFrame) -> tuple[list, list]:
-    keys = [F.date_trunc("hour", F.col(dates.PICKUP)).cast("timestamp_ntz").alias("window_start"), "PULocationID"]
+    keys = [dates.pickup_hour_start().alias("window_start"), "PULocationID"]
     return keys, [F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue")]
 
 
@@ -161,14 +161,14 @@ def late_window_counts(
 ) -> StreamingQuery:
     """Hourly pick-up counts per zone; trips later than ``lateness`` behind the
     newest pick-up seen are dropped, and a window is written once it closes."""
-    events = trip_stream(spark, source).withColumn("event_time", F.col(dates.PICKUP).cast("timestamp"))
+    events = trip_stream(spark, source).withColumn("event_time", dates.as_instant(F.col(dates.PICKUP)))
     counts = (
         events.withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", "1 hour").alias("w"), "PULocationID")
         .agg(F.count(F.lit(1)).alias("trips"))
         .select(
-            F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-            F.col("w.end").cast("timestamp_ntz").alias("window_end"),
+            dates.as_wall_time(F.col("w.start")).alias("window_start"),
+            dates.as_wall_time(F.col("w.end")).alias("window_end"),
             "PULocationID",
             "trips",
         )

@@ -92,8 +92,8 @@ def test_running_total_splits_groups_over_partitions(spark):
 
     rows = [("a", float(i), 1) for i in range(50)] + [(None, float(i), 2) for i in range(30)] + [("b", 1.0, 5)]
     df = spark.createDataFrame(rows, "g string, v double, w long")
-    for limit in (0, 1_000_000):  # forced range-partitioned path, then the single-window path
-        out = running_total(df, ["g"], "v", "w", partitions=7, single_task_rows=limit).collect()
+    for parts in (1, 7):
+        out = running_total(df, ["g"], "v", "w", partitions=parts).collect()
         got = {(r["g"], r["v"]): (r["_cum"], r["_total"]) for r in out}
         assert got[("a", 0.0)] == (1, 50) and got[("a", 49.0)] == (50, 50) and got[("a", 20.0)] == (21, 50)
         assert got[(None, 29.0)] == (60, 60) and got[(None, 0.0)] == (2, 60)
