@@ -32,7 +32,9 @@ BLANK = "▁"
 VARIANTS = 4
 # Longer runs without a blank go through a heap instead, whose time grows with n log n.
 LONG = 64
-CHUNK_CHARS = 1 << 21
+# Characters or pieces worked on at a time, which bounds a task's memory; a longer text is
+# worked on whole.
+CHUNK = 1 << 20
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _NEVER = np.int64(1) << 62
@@ -225,15 +227,16 @@ def decode(v: Vocabulary, pieces: np.ndarray, counts: np.ndarray) -> list[str]:
     return [raw[a + 1 : b].decode() if b > a else "" for a, b in zip(stops[:-1], stops[1:], strict=True)]
 
 
-def _portions(texts: list[str]) -> Iterator[tuple[int, int]]:
+def _portions(sizes: list[int]) -> Iterator[tuple[int, int]]:
+    """Consecutive ranges of texts of at most ``CHUNK`` together, or of one text."""
     a = total = 0
-    for i, t in enumerate(texts):
-        if i > a and total + len(t) > CHUNK_CHARS:
+    for i, size in enumerate(sizes):
+        if i > a and total + size > CHUNK:
             yield a, i
             a, total = i, 0
-        total += len(t)
-    if a < len(texts):
-        yield a, len(texts)
+        total += size
+    if a < len(sizes):
+        yield a, len(sizes)
 
 
 def encoded(
@@ -251,7 +254,7 @@ def encoded(
             column = batch.column(text)
             texts = [t or "" for t in column.to_pylist()]
             keys = batch.column(hashed).to_numpy().view(np.uint64)
-            for a, b in _portions(texts):
+            for a, b in _portions([len(t) for t in texts]):
                 ids, counts = encode(v, texts[a:b], keys[a:b], dropout, seed)
                 offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
                 lists = pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()), mask=column.slice(a, b - a).is_null())
@@ -268,10 +271,12 @@ def decoded(docs: DataFrame, model: bytes, *, pieces: str = "pieces", into: str
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v = vocabulary(model)
         for batch in batches:
-            lists = batch.column(pieces)
-            counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            texts = pa.array(decode(v, lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64), counts), pa.string())
-            texts = pc.if_else(lists.is_valid(), texts, None)
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, into])
+            sizes = batch.column(pieces).value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+            for a, b in _portions(sizes.tolist()):
+                part = batch.slice(a, b - a)
+                lists = part.column(pieces)
+                ids = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+                texts = pc.if_else(lists.is_valid(), pa.array(decode(v, ids, sizes[a:b]), pa.string()), None)
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], [*part.schema.names, into])
 
     return docs.drop(into).mapInArrow(work, schema)
