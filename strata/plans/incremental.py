@@ -122,7 +122,9 @@ def refresh_daily_zone_revenue(spark: SparkSession, silver_all: DataFrame, batch
     affected = silver_all.where(span & dates.pickup_date().isin(touched))
     # The mart holds one row per zone and day, so one task per day writes one file per day.
     mart = gold.daily_zone_revenue(affected).repartition(spark.sparkContext.defaultParallelism, "pickup_date")
-    return write_table(mart, mart_table, partition_by=["pickup_date"], overwrite="dynamic")
+    return write_table(
+        mart, mart_table, partition_by=["pickup_date"], overwrite="dynamic", partition_values=[(d,) for d in touched]
+    )
 
 
 def replace_service_month(

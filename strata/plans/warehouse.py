@@ -391,7 +391,8 @@ def recompress_trips_snappy(spark: SparkSession, root: str) -> DataFrame:
     Fails if the schemas differ or any column chunk has another codec.
     """
     ws = new_workspace(spark, "recompress")
-    _, differences, codecs = maintenance.recompress(spark, f"{root}/trip_records.parquet", f"{ws}/trip_records")
+    _, columns, codecs = maintenance.recompress(spark, f"{root}/trip_records.parquet", f"{ws}/trip_records")
+    differences = columns.where(F.col("status") != "same")
     if not differences.isEmpty():
         raise ValueError(f"the rewritten schema differs: {differences.take(5)}")
     other = codecs.where(F.col("codec") != "SNAPPY")
