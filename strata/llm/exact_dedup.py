@@ -99,6 +99,9 @@ def exact_duplicates(
 
 
 def drop_exact_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text an earlier key already has."""
-    dropped = exact_duplicates(docs, key=key, text=text).where(~F.col("kept") & F.col(key).isNotNull())
-    return docs.join(dropped.select(key).distinct(), key, "left_anti").select(*docs.columns)
+    """``docs`` without the rows whose text an earlier key already has. A row is known by its
+    key and text together, so rows that share a key but not a text are judged each."""
+    found = exact_duplicates(docs, key=key, text=text).where(~F.col("kept"))
+    dropped = found.select(F.col(key).alias("_dropped"), F.col("text_sha256").alias("_digest")).distinct()
+    same = docs[key].eqNullSafe(dropped["_dropped"]) & (F.sha2(normalized_text(docs[text]), 256) == dropped["_digest"])
+    return docs.join(dropped, same, "left_anti")

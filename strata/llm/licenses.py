@@ -45,15 +45,10 @@ COVERAGE = 0.75
 SHIFT = 3
 
 
-def _gram(words: Column, at: Column) -> Column:
-    return F.xxhash64(*(F.get(words, at + j) for j in range(GRAM)))
-
-
-def _places(words: Column) -> Column:
-    """Word positions at which a run of ``GRAM`` words begins."""
-    return F.when(F.size(words) >= GRAM, F.sequence(F.lit(0), F.size(words) - GRAM)).otherwise(
-        F.array().cast("array<int>")
-    )
+def _runs(words: Column) -> Column:
+    """Every run of ``GRAM`` words, in order, its words parted by a blank."""
+    places = F.when(F.size(words) >= GRAM, F.sequence(F.lit(0), F.size(words) - GRAM)).otherwise(F.array().cast("array<int>"))
+    return F.transform(places, lambda i: F.concat_ws(" ", *(F.get(words, i + j) for j in range(GRAM))))
 
 
 def templates(spark: SparkSession) -> DataFrame:
@@ -64,16 +59,8 @@ def templates(spark: SparkSession) -> DataFrame:
     words = F.split("text", " ")
     return (
         spark.createDataFrame(rows, "template int, text string, label string, exact boolean")
-        .withColumn("place", F.explode(_places(words)))
-        .select(
-            _gram(words, F.col("place")).alias("gram"),
-            F.slice(words, F.col("place") + 1, GRAM).alias("gram_words"),
-            "template",
-            "place",
-            "label",
-            "exact",
-            (F.size(words) - GRAM + 1).alias("grams"),
-        )
+        .select("template", "label", "exact", (F.size(words) - GRAM + 1).alias("grams"), F.posexplode(_runs(words)).alias("place", "template_run"))
+        .withColumn("gram", F.xxhash64("template_run"))
     )
 
 
@@ -88,21 +75,24 @@ def license_spans(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -
     ``_row`` (tells rows of ``docs`` apart), ``key``, ``n_words``, ``label``, ``exact``,
     ``first_word``, ``last_word`` and ``coverage``."""
     spark = docs.sparkSession
-    # The row that reports a text itself is its run number -1; it joins a template of its own.
+    # The row that reports a text itself is its run number -1, which is empty as no other
+    # run is; it joins a template of its own.
     table = templates(spark)
     marker = table.limit(1).select(
-        F.lit(-1).cast("bigint").alias("gram"), F.array().cast("array<string>").alias("gram_words"),
-        F.lit(-1).alias("template"), F.lit(-1).alias("place"), F.lit(None).cast("string").alias("label"),
-        F.lit(False).alias("exact"), F.lit(1).alias("grams"),
+        F.lit(-1).alias("template"), F.lit(None).cast("string").alias("label"), F.lit(False).alias("exact"),
+        F.lit(1).alias("grams"), F.lit(-1).alias("place"), F.lit("").alias("template_run"), F.xxhash64(F.lit("")).alias("gram"),
     )
     table = F.broadcast(table.unionByName(marker))
     words = docs.select(F.monotonically_increasing_id().alias("_row"), F.col(key), words_in(text).alias("words"))
-    grams = F.concat(F.array(F.lit(-1).cast("bigint")), F.transform(_places(F.col("words")), lambda i: _gram(F.col("words"), i)))
-    runs = words.select("_row", key, "words", F.posexplode(grams).alias("at", "gram")).withColumn("at", F.col("at") - 1)
-    same = (F.col("at") < 0) == (F.col("place") < 0)
-    equal = F.slice("words", F.greatest(F.col("at"), F.lit(0)) + 1, F.size("gram_words")) == F.col("gram_words")
-    hits = runs.join(table, "gram").where(same & equal).select(
-        "_row", F.col(key), F.size("words").cast("bigint").alias("n_words"), "template", "label", "exact", "grams", "at", "place"
+    # Words are counted before the runs become rows, since each row would carry all words along.
+    counted = words.select(
+        "_row", key, F.size("words").cast("bigint").alias("n_words"), F.concat(F.array(F.lit("")), _runs(F.col("words"))).alias("runs")
+    )
+    runs = counted.select("_row", key, "n_words", F.posexplode("runs").alias("at", "run")).withColumns(
+        {"at": F.col("at") - 1, "gram": F.xxhash64("run")}
+    )
+    hits = runs.join(table, "gram").where(F.col("run") == F.col("template_run")).select(
+        "_row", key, "n_words", "template", "label", "exact", "grams", "at", "place"
     )
     # A text's hits are few against its words; from here on they stay in one partition.
     hits = hits.repartition("_row")

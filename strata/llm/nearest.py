@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-QUERY_BLOCK = 2048
+# Candidates are sent once for each block of queries, so these blocks are as large as memory allows.
+QUERY_BLOCK = 8192
 CANDIDATE_BLOCK = 16384
 
 
@@ -122,7 +123,7 @@ def nearest_neighbours(
     candidates for it. Repeated rows are repeated candidates.
     """
     rows = vectors.select(
-        F.col(key).cast("bigint").alias("id"), F.col(vector).cast("array<double>").alias("vector"), queries.alias("is_query")
+        F.col(key).cast("bigint").alias("id"), F.col(vector).alias("vector"), queries.alias("is_query")
     ).where(F.col("id").isNotNull() & usable("vector"))
     counts = rows.agg(F.count(F.lit(1)).alias("n"), F.count_if("is_query").alias("q")).first()
     q_blocks, c_blocks = -(-counts["q"] // QUERY_BLOCK) or 1, -(-counts["n"] // CANDIDATE_BLOCK) or 1

@@ -61,6 +61,12 @@ def runs_for(recall: float, similarity: float = SIMILARITY, rate: float = RATE,
     return math.ceil(math.log(1 - recall) / math.log(1 - together))
 
 
+def _node(members: np.ndarray) -> int | None:
+    """The set's own hash, which equal sets share; an empty set has none."""
+    n = len(members)
+    return int(mix(np.array([mix(members).sum() + np.uint64(n)]))[0].view(np.int64)) if n else None
+
+
 def _sketch(members: np.ndarray) -> bytes:
     """One bit of the smallest value under each of 256 hash functions."""
     low = np.full(_BITS, np.uint32(0xFFFFFFFF))
@@ -97,7 +103,7 @@ def _profiles(runs: int, rate: float):
                 nodes, sizes, sketches, paths, later = [], [], [], [], []
                 for members in shingles(w, WORDS):
                     n = len(members)
-                    nodes.append(int(mix(np.array([mix(members).sum() + np.uint64(n)]))[0].view(np.int64)) if n else None)
+                    nodes.append(_node(members))
                     sizes.append(n)
                     sketches.append(_sketch(members) if n else None)
                     picked = _picks(members, runs, rate) if n else ([], [])
@@ -213,13 +219,16 @@ def _in_blocks(rows: DataFrame, group: str, item: str, block: int) -> DataFrame:
 
 
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the text by the bytes of its set."""
+    """Replace the text by the bytes of its set. Other texts that share the key of the
+    node's text are left out."""
     for batch in batches:
         names = [n for n in batch.schema.names if n != "text"]
         for at, w in words_of(batch.column("text")):
-            sets = pa.array([m.tobytes() for m in shingles(w, WORDS)], pa.binary())
+            found = list(shingles(w, WORDS))
             rows = [batch.column(n).slice(at, len(w)) for n in names]
-            yield pa.RecordBatch.from_arrays([*rows, sets], [*names, "members"])
+            own = [_node(m) == node for m, node in zip(found, rows[names.index("node")].to_pylist(), strict=True)]
+            sets = pa.array([m.tobytes() for m in found], pa.binary())
+            yield pa.RecordBatch.from_arrays([*rows, sets], [*names, "members"]).filter(pa.array(own))
 
 
 def _common(sets: list[np.ndarray]) -> np.ndarray:
@@ -271,7 +280,8 @@ def near_duplicates(
 
     A text of fewer than five words is one run of all its words. Texts without any,
     empty and null ones too, have no links and are classes of their own. Rows that
-    share a key and a text are copies of each other.
+    share a key and a text are copies of each other. A text that only rows with null keys
+    hold is linked to its copies alone.
     """
     runs = runs_for(recall, similarity)
     kind = docs.schema[key].dataType.simpleString()
@@ -324,6 +334,8 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """``docs`` with one text of each class, that with the smallest key."""
-    gone = near_duplicates(docs, key=key, text=text, **options).where(F.col(key) > F.col("class_id"))
-    return docs.join(gone.select(key).distinct(), key, "left_anti").select(*docs.columns)
+    """``docs`` with one text of each class, that with the smallest key. Rows that share a key
+    go only if all of them have an earlier text in their class; rows with null keys stay."""
+    found = near_duplicates(docs, key=key, text=text, **options)
+    gone = found.groupBy(key).agg(F.bool_and(F.col(key) > F.col("class_id")).alias("later")).where("later")
+    return docs.join(gone.select(key), key, "left_anti").select(*docs.columns)

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from strata.llm.storage import stored
 
 RUN = r"[A-Za-z0-9+/_=\-.@]{16,}"
+# Plain words have neither digits nor capitals inside.
+MIXED = r"[0-9]|[a-z][A-Z]"
 
 # Words that names, addresses and placeholders are made of.
 COMMON_WORDS = (
@@ -40,19 +42,25 @@ FEATURES = (
 def candidates(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Candidates in every text: ``key``, ``word`` (its place among the words between white
     space, from 0), ``candidate``, ``around`` (the whole word) and ``before`` and ``after``, the
-    two words on each side. Null and empty texts have none."""
+    two words on each side. A word can hold several. Null and empty texts have none."""
     words = docs.select(F.col(key), F.split(F.col(text), r"\s+").alias("_words"))
-    each = words.select(key, "_words", F.posexplode("_words").alias("word", "around"))
-    each = each.where((F.length("around") >= 16) & F.col("around").rlike(r"[0-9]|[a-z][A-Z]"))
-    found = each.withColumn("candidate", F.regexp_extract("around", RUN, 0))
 
-    def beside(*steps: int) -> Column:
-        near = [F.when(F.col("word") + s >= 0, F.get("_words", F.col("word") + s)) for s in steps]
-        return F.concat_ws(" ", *near)
-
-    return found.where(F.col("candidate").rlike(r"[0-9]|[a-z][A-Z]")).select(
-        key, "word", "candidate", "around", beside(-2, -1).alias("before"), beside(1, 2).alias("after")
-    )
+    def beside(word: Column, *steps: int) -> Column:
+        return F.concat_ws(" ", *(F.when(word + s >= 0, F.get("_words", word + s)) for s in steps))
+
+    # Long words are picked inside the array, so that no row holds a whole text for each of its words.
+    placed = F.transform("_words", lambda w, i: F.struct(i.alias("word"), w.alias("around")))
+    long = F.filter(placed, lambda w: (F.length(w["around"]) >= 16) & w["around"].rlike(MIXED))
+    known = F.transform(
+        long,
+        lambda w: F.struct(
+            w["word"].alias("word"), w["around"].alias("around"),
+            beside(w["word"], -2, -1).alias("before"), beside(w["word"], 1, 2).alias("after"),
+        ),
+    )
+    each = words.select(key, F.inline(known))
+    found = each.select("*", F.explode(F.regexp_extract_all("around", F.lit(RUN), F.lit(0))).alias("candidate"))
+    return found.where(F.col("candidate").rlike(MIXED)).select(key, "word", "candidate", "around", "before", "after")
 
 
 def with_features(found: DataFrame) -> DataFrame:

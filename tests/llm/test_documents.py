@@ -96,6 +96,26 @@ def test_large_buckets_are_split_without_losing_links(spark, monkeypatch):
     assert {(r["class_id"], r["class_size"], r["links"]) for r in got} == {(0, 60, 59)}
 
 
+def test_rows_that_share_a_key_are_told_apart_by_their_texts(spark):
+    rng = random.Random(9)
+    a, b, c = (prose(rng, 60) for _ in range(3))
+    near = a + " more"
+    rows = [(1, a), (2, b), (5, a), (5, c), (7, near), (None, b), (None, c + " end"), (2, b)]
+    df = spark.createDataFrame(rows, "doc_id int, text string").repartition(3)
+    left = exact_dedup.drop_exact_duplicates(df).collect()
+    assert sorted(map(str, left)) == sorted(str(spark_row) for spark_row in df.collect() if tuple(spark_row) not in {(5, a), (None, b)})
+    found = {(r["doc_id"], r["class_id"], r["links"]) for r in ngram_join.near_duplicates(df).collect()}
+    assert {(1, 1, 2), (5, 1, 2), (7, 1, 2), (2, 2, 2), (5, 5, 0)} <= found
+    kept = {tuple(r) for r in ngram_join.drop_near_duplicates(df).collect()}
+    assert (5, c) in kept and (7, near) not in kept and (1, a) in kept
+
+
+def test_licences_in_a_very_long_text(spark):
+    df = spark.createDataFrame([(1, "some words mit license " * 50_000)], "doc_id int, text string")
+    (row,) = licenses.license_scan(df).collect()
+    assert (row["n_words"], row["n_base"], row["first_word"], row["last_word"]) == (200_000, 50_000, 2, 199_998)
+
+
 def test_licence_phrases_match_brute_force(spark):
     texts = ["Released under the MIT License.", "MIT\nlicense mit-LICENSE", "mit the license", None, "", "general public license general public license",
              "permission is hereby granted, free of charge, to any lucky person obtaining a copy of this software", "apache license " * 700]
