@@ -19,17 +19,21 @@ from strata.session import ensure_checkpoint_dir
 MAX_BROADCAST_VERTICES = 5_000_000
 
 
-def weighted_edges(df: DataFrame, src: str, dst: str) -> DataFrame:
-    """(src, dst, weight): the rows of each ordered pair, rows with a null end left out."""
-    return (
-        df.where(F.col(src).isNotNull() & F.col(dst).isNotNull())
-        .groupBy(F.col(src).alias("src"), F.col(dst).alias("dst"))
-        .agg(F.count(F.lit(1)).cast("double").alias("weight"))
-    )
+def flows(df: DataFrame, src: str, dst: str) -> DataFrame:
+    """(src, dst, weight): the rows of each ordered pair, null ends included.
+
+    Materialised, so that edges and vertices both come from one scan of ``df``.
+    """
+    pairs = df.groupBy(F.col(src).alias("src"), F.col(dst).alias("dst"))
+    return pairs.agg(F.count(F.lit(1)).cast("double").alias("weight")).checkpoint(eager=True)
+
+
+def edges_of(pairs: DataFrame) -> DataFrame:
+    return pairs.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
 
 
-def vertices(df: DataFrame, src: str, dst: str) -> DataFrame:
-    ends = df.select(F.col(src).alias("id")).union(df.select(F.col(dst).alias("id")))
+def vertices_of(pairs: DataFrame) -> DataFrame:
+    ends = pairs.select(F.col("src").alias("id")).union(pairs.select(F.col("dst").alias("id")))
     return ends.where(F.col("id").isNotNull()).distinct()
 
 
@@ -57,11 +61,12 @@ def pagerank(
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    edges = weighted_edges(df, src, dst)
+    pairs = flows(df, src, dst)
+    edges = edges_of(pairs)
     out_w = Window.partitionBy("src")
     transitions = edges.select("src", "dst", (F.col("weight") / F.sum("weight").over(out_w)).alias("p"))
     transitions = transitions.checkpoint(eager=True)
-    nodes = vertices(df, src, dst).checkpoint(eager=True)
+    nodes = vertices_of(pairs).checkpoint(eager=True)
     n = nodes.count()
     if n == 0:
         return nodes.select("id", F.lit(None).cast("double").alias("rank"))
@@ -101,10 +106,11 @@ def connected_components(df: DataFrame, src: str, dst: str, *, block: int = 4, m
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    pairs = weighted_edges(df, src, dst).select("src", "dst")
-    undirected = pairs.union(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    pairs = flows(df, src, dst)
+    edges = edges_of(pairs).select("src", "dst")
+    undirected = edges.union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     undirected = undirected.checkpoint(eager=True)
-    nodes = vertices(df, src, dst).checkpoint(eager=True)
+    nodes = vertices_of(pairs).checkpoint(eager=True)
     n = nodes.count()
     # Self-loops let one aggregate take the minimum over a vertex and its neighbours,
     # so each step reads the previous labels once.

@@ -329,6 +329,45 @@ def zone_profitability(silver: DataFrame) -> DataFrame:
     )
 
 
+def peak_trips_under_way(silver: DataFrame) -> DataFrame:
+    """The most trips under way at once per pick-up borough and day, and the first time it was so.
+
+    A trip is under way from its pick-up until just before its drop-off, over midnight
+    too. Starts and ends are summed per instant, then counted up within each day; what
+    earlier days leave open only lifts a whole day, so it is added to the day's peak.
+    No task sees more than one borough's day.
+    """
+    midnight = dates.pickup_date().cast("timestamp_ntz")
+    event = "struct<at:timestamp_ntz,step:bigint,day_of_pickup:boolean>"
+
+    def step(at: F.Column, by: int, opens_day: bool) -> F.Column:
+        return F.struct(at.alias("at"), F.lit(by).alias("step"), F.lit(opens_day).alias("day_of_pickup")).cast(event)
+
+    start, end = F.col(dates.PICKUP), F.col(dates.DROPOFF)
+    steps = F.when(end > start, F.array(step(midnight, 0, True), step(start, 1, False), step(end, -1, False)))
+    instants = (
+        silver.select("Borough", F.inline(F.coalesce(steps, F.array(step(midnight, 0, True)))))
+        .groupBy("Borough", "at")
+        .agg(F.sum("step").alias("step"), F.max("day_of_pickup").alias("day_of_pickup"))
+        .withColumn("service_date", F.to_date("at"))
+    )
+    so_far = Window.partitionBy("Borough", "service_date").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    days = (
+        instants.withColumn("open", F.sum("step").over(so_far))
+        .groupBy("Borough", "service_date")
+        .agg(
+            F.min(F.struct((-F.col("open")).alias("fewer"), "at")).alias("peak"),
+            F.sum("step").alias("left_open"),
+            F.max("day_of_pickup").alias("day_of_pickup"),
+        )
+    )
+    earlier = Window.partitionBy("Borough").orderBy("service_date").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.coalesce(F.sum("left_open").over(earlier), F.lit(0))
+    return days.withColumn("peak_trips", carried - F.col("peak.fewer")).where("day_of_pickup").select(
+        "Borough", "service_date", "peak_trips", F.col("peak.at").alias("peak_at")
+    )
+
+
 # Every Gold mart by table name. The second group also reads the code dictionary.
 MARTS = {
     "daily_zone_revenue": daily_zone_revenue,
@@ -350,6 +389,7 @@ MARTS = {
     "weekday_weekend": weekday_weekend,
     "peak_hour_per_zone": peak_hour_per_zone,
     "zone_profitability": zone_profitability,
+    "peak_trips_under_way": peak_trips_under_way,
 }
 DECODED_MARTS = {"vendor_daily": vendor_daily, "ratecode_summary": ratecode_summary}
 

@@ -246,6 +246,10 @@ def gold_peak_hour_per_zone(spark: SparkSession, root: str) -> DataFrame:
     return gold.peak_hour_per_zone(silver_trips(spark, root))
 
 
+def gold_peak_trips_under_way(spark: SparkSession, root: str) -> DataFrame:
+    return gold.peak_trips_under_way(silver_trips(spark, root))
+
+
 def approx_distinct_destinations(spark: SparkSession, root: str) -> DataFrame:
     return gold.approx_distinct_destinations(silver_trips(spark, root))
 
@@ -364,6 +368,10 @@ def trip_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.quality_counts(raw_trips(spark, root), zone_lookup(spark, root))
 
 
+def trip_feed_drift(spark: SparkSession, root: str) -> DataFrame:
+    return reports.feed_drift(raw_trips(spark, root))
+
+
 def trip_exact_repeats(spark: SparkSession, root: str) -> DataFrame:
     return quality.exact_repeats(raw_trips(spark, root))
 
