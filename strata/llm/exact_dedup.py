@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.storage import stored
+from strata.llm.storage import stored, unused_name
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 COUNTERS = 1024
@@ -99,9 +99,20 @@ def exact_duplicates(
 
 
 def drop_exact_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text an earlier key already has. A row is known by its
-    key and text together, so rows that share a key but not a text are judged each."""
-    found = exact_duplicates(docs, key=key, text=text).where(~F.col("kept"))
-    dropped = found.select(F.col(key).alias("_dropped"), F.col("text_sha256").alias("_digest")).distinct()
-    same = docs[key].eqNullSafe(dropped["_dropped"]) & (F.sha2(normalized_text(docs[text]), 256) == dropped["_digest"])
-    return docs.join(dropped, same, "left_anti")
+    """``docs`` with one row of each group of equal texts, that with the smallest key.
+
+    A row is known by its key and text together, so rows that share a key but not a text
+    are judged each, and of rows that share both any one stays.
+    """
+    shared = exact_duplicates(docs, key=key, text=text).where("group_size > 1")
+    judged = stored(
+        shared.groupBy(F.col(key).alias("_key"), F.col("text_sha256").alias("_digest"))
+        .agg(F.first("kept").alias("_kept"), F.count(F.lit(1)).alias("_rows"))
+        .where("NOT _kept OR _rows > 1"),
+        "copies",
+    )
+    digest = F.sha2(normalized_text(docs[text]), 256)
+    same = docs[key].eqNullSafe(judged["_key"]) & (digest == judged["_digest"])
+    once = unused_name(docs, "_digest_")
+    repeated = docs.join(judged.where("_kept"), same, "left_semi").withColumn(once, digest)
+    return docs.join(judged, same, "left_anti").unionByName(repeated.dropDuplicates([key, once]).drop(once))

@@ -22,9 +22,10 @@ UNIT_PATTERN = r"[^\x20\x09-\x0D]+"
 BUCKETS = 4096
 
 
-def words_in(text: str) -> Column:
+def words_in(text: str | Column) -> Column:
     """Number of words between white space; null has none."""
-    return F.coalesce(F.regexp_count(F.col(text), F.lit(UNIT_PATTERN)), F.lit(0)).cast("bigint")
+    text = F.col(text) if isinstance(text, str) else text
+    return F.coalesce(F.regexp_count(text, F.lit(UNIT_PATTERN)), F.lit(0)).cast("bigint")
 
 
 def cyclic_weights(sources: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0)) -> DataFrame:
@@ -124,16 +125,22 @@ def mixed_sizes(
     )
 
 
-def mixed_documents(docs: DataFrame, *, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
+def mixed_documents(
+    docs: DataFrame, *, key: str = "doc_id", text: str = "text", source: str = "source", seed: int = 0, **options
+) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them, texts whole.
 
     The one document of a source that the mix takes in part is taken whole when at
-    least half of it is taken. Documents without words are no part of a mix.
-    Keys must be unique.
+    least half of it is taken. Documents without words are no part of a mix. Rows with the
+    same key, source and size, null keys too, share their repetitions evenly, by lot
+    where these don't divide.
     """
-    sizes = mixed_sizes(docs, key=key, text=text, **options).where(F.col("size") > 0)
-    times = F.round(F.col("taken") / F.col("size")).cast("int")
-    copies, copy = unused_name(docs, "_times"), unused_name(docs, "_copy")
-    repeats = sizes.select(key, times.alias(copies)).where(F.col(copies) > 0)
-    repeated = docs.join(repeats, key).withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copies))))
-    return repeated.select(*docs.columns)
+    sizes = mixed_sizes(docs, key=key, text=text, source=source, seed=seed, **options).where(F.col("size") > 0)
+    copies, copy = unused_name(docs, "_copies"), unused_name(docs, "_copy")
+    repeats = sizes.groupBy(F.col(key).alias("_k"), F.col("source").alias("_s"), F.col("size").alias("_n")).agg(
+        (F.sum(F.round(F.col("taken") / F.col("size"))) / F.count(F.lit(1))).alias(copies)
+    )
+    same = docs[key].eqNullSafe(repeats["_k"]) & docs[source].eqNullSafe(repeats["_s"]) & (words_in(docs[text]) == repeats["_n"])
+    times = F.floor(F.col(copies) + F.rand(seed)).cast("int")
+    repeated = docs.join(repeats, same).withColumn(copies, times).withColumn(copy, F.explode(F.array_repeat(F.lit(1), F.col(copies))))
+    return repeated.select(*[docs[c] for c in docs.columns])

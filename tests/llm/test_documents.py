@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.llm import exact_dedup, licenses, mixing, ngram_join, substrings, toxicity
 
@@ -110,6 +111,19 @@ def test_rows_that_share_a_key_are_told_apart_by_their_texts(spark):
     assert (5, c) in kept and (7, near) not in kept and (1, a) in kept
 
 
+def test_repeated_rows_and_null_keys_pass_through_the_stages_once(spark):
+    rows = [(1, "one two three", "a")] * 4 + [(None, "four five six", "a"), (None, "seven eight nine", None), (2, "one two  three", "b")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string").withColumn("_key", F.lit("kept"))
+    unique = exact_dedup.drop_exact_duplicates(docs)
+    assert unique.columns == docs.columns
+    want = [(1, "one two three"), (None, "four five six"), (None, "seven eight nine")]
+    assert Counter((r["doc_id"], r["text"]) for r in unique.collect()) == Counter(want)
+    assert ngram_join.drop_near_duplicates(unique).count() == 3
+    # Every source may be taken whole once at least, so repeated rows stay as many as they are.
+    mixed = mixing.mixed_documents(docs.where("source = 'a'"))
+    assert Counter((r["doc_id"], r["text"]) for r in mixed.collect()) == Counter({want[0]: 4, want[1]: 1})
+
+
 def test_licences_in_a_very_long_text(spark):
     df = spark.createDataFrame([(1, "some words mit license " * 50_000)], "doc_id int, text string")
     (row,) = licenses.license_scan(df).collect()
