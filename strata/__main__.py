@@ -34,6 +34,11 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--output-silver", required=True)
     s.add_argument("--quarantine", action="store_true", help="also write rejected rows beside Silver")
     s.add_argument("--by-service-month", action="store_true", help="lay Silver out in pickup_month= folders")
+    w = sub.add_parser("run", help="build and reconcile Bronze, Silver and daily revenue in one run")
+    w.add_argument("--input-trips", required=True)
+    w.add_argument("--input-zones", required=True)
+    w.add_argument("--output-dir", required=True)
+    w.add_argument("--run-date", type=dt.date.fromisoformat, default=None)
     g = sub.add_parser("gold", help="build the Gold marts from Silver")
     g.add_argument("--input-silver", required=True, help="the Silver trips table")
     g.add_argument("--output-gold", required=True)
@@ -79,6 +84,10 @@ def main(argv: list[str] | None = None) -> int:
                     spark, args.input_bronze, args.output_silver, by_service_month=args.by_service_month
                 )
                 print(f"trips_cleaned\t{rows}")
+        elif args.job == "run":
+            from strata.plans.full_run import build_warehouse
+
+            build_warehouse(spark, args.input_trips, args.input_zones, args.output_dir, args.run_date).show()
         elif args.job == "gold":
             from strata.plans import gold
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from strata.functions import dates
 from strata.functions.quantiles import exact_quantiles, nan_safe_percentile_approx
 from strata.operators.lookups import decode_code
+from strata.operators.quality import is_valid_trip
 
 
 def _trips() -> F.Column:
@@ -329,6 +330,35 @@ def zone_profitability(silver: DataFrame) -> DataFrame:
     )
 
 
+def net_revenue_daily(trips: DataFrame) -> DataFrame:
+    """Charges and refunds per pick-up date, and revenue with and without the cancelled charges.
+
+    Takes raw trips, since Silver keeps no refunds. A refund (a negative total) cancels one
+    valid trip of the same vendor, times and zones with the opposite total. Trips that
+    agree in all of these are interchangeable, so counting both kinds pairs as many as
+    possible without joining them.
+    """
+    charge, refund = is_valid_trip(), F.coalesce(F.col("total_amount") < 0, F.lit(False))
+    same = ["VendorID", dates.PICKUP, dates.DROPOFF, "PULocationID", "DOLocationID", F.abs("total_amount").alias("amount")]
+    paired = (
+        trips.where(charge | refund)
+        .groupBy(*same)
+        .agg(F.count_if(charge).alias("charges"), F.count_if(refund).alias("refunds"))
+        .withColumn("cancelled", F.least("charges", "refunds"))
+    )
+
+    def revenue(rows: F.Column) -> F.Column:
+        return F.sum(F.when(rows > 0, rows * F.col("amount")).otherwise(0.0))
+
+    return paired.groupBy(dates.pickup_date().alias("pickup_date")).agg(
+        F.sum("charges").alias("charges"),
+        F.sum("cancelled").alias("cancelled_charges"),
+        F.sum(F.col("refunds") - F.col("cancelled")).alias("unmatched_refunds"),
+        revenue(F.col("charges")).alias("gross_revenue"),
+        revenue(F.col("charges") - F.col("cancelled")).alias("net_revenue"),
+    )
+
+
 def peak_trips_under_way(silver: DataFrame) -> DataFrame:
     """The most trips under way at once per pick-up borough and day, and the first time it was so.
 

@@ -83,9 +83,10 @@ def read_silver(spark: SparkSession, table: str) -> DataFrame:
 def silver_with_quarantine(spark: SparkSession, bronze_root: str, silver_root: str) -> tuple[int, int]:
     """Write Silver and, beside it, the quarantine of rejected rows; returns both counts.
 
-    Their sum equals the rows read.
+    Their sum equals the rows read. Rejected rows are kept as the source had them, without
+    the run date.
     """
     trips, zones, dictionary = read_bronze(spark, bronze_root)
     kept = write_table(build_silver(trips, zones, dictionary), f"{silver_root}/trips_cleaned")
-    rejected = write_table(quarantine(trips), f"{silver_root}/trips_quarantine")
+    rejected = write_table(quarantine(trips.drop(*RUN_DATE_COLUMNS)), f"{silver_root}/trips_quarantine")
     return kept, rejected
