@@ -88,7 +88,8 @@ def write_table(
     if appended is not None:
         return appended
     if touched is None:
-        return spark.read.parquet(path).count()
+        # A partitioned table without rows has no files to take a schema from.
+        return spark.read.schema(df.schema).parquet(path).count()
     if not touched:
         return 0
     # Read partition values as the text of their directory names, as written.
