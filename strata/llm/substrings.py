@@ -4,14 +4,16 @@ Every text is cut into units: its lines, and long lines further at places that t
 words choose, so that a passage pasted into the middle of a paragraph gives the same
 units wherever it stands. Units are normalised (words without case or punctuation) and
 hashed, and the digests are grouped over the whole corpus. The document with the
-smallest key keeps a repeated unit, at its first place; all others lose it. Runs
-of repeated units are cut only when they hold ``min_words`` words together, so stock
-phrases stay. Positions refer to the original text.
+smallest key keeps a repeated unit, at its first place; all others lose it. A line that
+is repeated as a whole goes whatever its length. Inside other lines, runs of repeated
+units are cut only when they hold ``min_words`` words together, so sentences keep their stock
+phrases. Lines without any word stay. Positions refer to the original text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,17 +31,30 @@ MIN_WORDS = 25
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _cuts(w: Words) -> np.ndarray:
-    """Index of the first word of every unit, over all texts."""
+class Units(NamedTuple):
+    """First word, number of words, digest and line of every unit; number of words, number
+    of units and digest of every line. A line of one unit has that unit's digest."""
+
+    starts: np.ndarray
+    sizes: np.ndarray
+    digests: np.ndarray
+    line: np.ndarray
+    line_sizes: np.ndarray
+    line_units: np.ndarray
+    line_digests: np.ndarray
+
+
+def _cuts(w: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Index of the first word of every unit and of every line, over all texts."""
     n = len(w.hashes)
     if not n:
-        return np.empty(0, np.int64)
+        return np.empty(0, np.int64), np.empty(0, np.int64)
     fresh = np.zeros(n, bool)
     fresh[w.first[:-1][w.first[:-1] < w.first[1:]]] = True
     breaks = np.concatenate([[0], np.cumsum(w.data == 10)])
     line = breaks[w.start]
     fresh[1:] |= line[1:] != line[:-1]
-    starts = np.flatnonzero(fresh)
+    lines = np.flatnonzero(fresh)
     group = np.cumsum(fresh)
     if n >= WINDOW:
         best = np.arange(n - WINDOW + 1)
@@ -48,53 +63,75 @@ def _cuts(w: Words) -> np.ndarray:
             best = np.where(w.hashes[other] <= w.hashes[best], other, best)
         inside = group[: n - WINDOW + 1] == group[WINDOW - 1 :]
         fresh[best[inside]] = True
-        starts = np.flatnonzero(fresh)
-    return starts
+    return np.flatnonzero(fresh), lines
 
 
-def _units(w: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First word, number of words and digest of every unit."""
-    starts = _cuts(w)
+def _hashed(w: Words, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number of words and digest of the runs of words that begin at ``starts``."""
     sizes = np.diff(np.append(starts, len(w.hashes)))
+    if not len(starts):
+        return np.empty(0, np.int64), np.empty(0, np.uint64)
     place = np.arange(len(w.hashes)) - np.repeat(starts, sizes)
-    # Units can be whole lines without a cut only below WINDOW words, so places stay small.
     mixed = mix(w.hashes + (place.astype(np.uint64) + np.uint64(1)) * _STEP)
-    digests = np.add.reduceat(mixed, starts) if len(starts) else np.empty(0, np.uint64)
-    return starts, sizes, mix(digests + sizes.astype(np.uint64))
-
-
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(digest, id) once for each distinct unit of a document."""
-    for batch in batches:
-        ids = batch.column(0)
-        for at, w in words_of(batch.column(1)):
-            starts, _, digests = _units(w)
-            text = np.searchsorted(w.first, starts, side="right") - 1
-            order = np.lexsort((digests, text))
-            text, digests = text[order], digests[order]
-            new = np.ones(len(text), bool)
-            new[1:] = (text[1:] != text[:-1]) | (digests[1:] != digests[:-1])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(digests[new].view(np.int64)), ids.take(pa.array(text[new] + at))], ["digest", "id"]
-            )
-
-
-def _spans(w: Words, t: int, units: tuple, elsewhere: np.ndarray, min_words: int) -> list[tuple[int, int]]:
-    """Byte ranges of text ``t`` to remove: runs of units that earlier documents hold, or
-    that stood earlier in the text itself."""
-    starts, sizes, digests = units
-    a, b = np.searchsorted(starts, w.first[t : t + 2])
-    own = digests[a:b]
-    repeated = np.ones(b - a, bool)
+    return sizes, mix(np.add.reduceat(mixed, starts) + sizes.astype(np.uint64))
+
+
+def _units(w: Words) -> Units:
+    starts, lines = _cuts(w)
+    line = np.searchsorted(lines, starts, side="right") - 1
+    line_sizes, line_digests = _hashed(w, lines)
+    return Units(starts, *_hashed(w, starts), line, line_sizes, np.bincount(line, minlength=len(lines)), line_digests)
+
+
+def _digests(min_words: int):
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """(digest, id) once for each distinct unit of a document, and for each line of several
+        units that is too short to be cut as a run of them."""
+        for batch in batches:
+            ids = batch.column(0)
+            for at, w in words_of(batch.column(1)):
+                u = _units(w)
+                short = (u.line_units > 1) & (u.line_sizes < min_words)
+                first = u.starts[np.searchsorted(u.line, np.flatnonzero(short))]
+                digests = np.concatenate([u.digests, u.line_digests[short]])
+                text = np.searchsorted(w.first, np.concatenate([u.starts, first]), side="right") - 1
+                order = np.lexsort((digests, text))
+                text, digests = text[order], digests[order]
+                new = np.ones(len(text), bool)
+                new[1:] = (text[1:] != text[:-1]) | (digests[1:] != digests[:-1])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(digests[new].view(np.int64)), ids.take(pa.array(text[new] + at))], ["digest", "id"]
+                )
+
+    return work
+
+
+def _repeated(own: np.ndarray, elsewhere: np.ndarray) -> np.ndarray:
+    """Which digests of a text earlier documents hold, or stood earlier in the text itself."""
+    repeated = np.ones(len(own), bool)
     repeated[np.unique(own, return_index=True)[1]] = False
-    if len(elsewhere):
-        repeated |= np.isin(own, elsewhere)
-    edges = np.flatnonzero(np.diff(np.concatenate([[0], repeated, [0]])))
-    out = []
-    for i, j in zip(edges[::2] + a, edges[1::2] + a, strict=True):
+    return repeated | np.isin(own, elsewhere) if len(elsewhere) else repeated
+
+
+def _runs(flags: np.ndarray) -> Iterator[tuple[int, int]]:
+    edges = np.flatnonzero(np.diff(np.concatenate([[0], flags, [0]]))).tolist()
+    return zip(edges[::2], edges[1::2], strict=True)
+
+
+def _spans(w: Words, t: int, u: Units, elsewhere: np.ndarray, min_words: int) -> list[tuple[int, int]]:
+    """Byte ranges of text ``t`` to remove: repeated lines, and long runs of repeated units."""
+    a, b = np.searchsorted(u.starts, w.first[t : t + 2])
+    if a == b:
+        return []
+    starts, sizes, line = u.starts[a:b], u.sizes[a:b], u.line[a:b]
+    repeated = _repeated(u.digests[a:b], elsewhere)
+    # A line of one unit can also repeat a part of a longer line.
+    whole = _repeated(u.line_digests[line[0] : line[-1] + 1], elsewhere)[line - line[0]]
+    gone = whole | (repeated & (u.line_units[line] == 1))
+    for i, j in _runs(repeated):
         if sizes[i:j].sum() >= min_words:
-            out.append((int(w.start[starts[i]]), int(w.end[starts[j - 1] + sizes[j - 1] - 1])))
-    return out
+            gone[i:j] = True
+    return [(int(w.start[starts[i]]), int(w.end[starts[j - 1] + sizes[j - 1] - 1])) for i, j in _runs(gone)]
 
 
 def _cut(min_words: int):
@@ -128,7 +165,7 @@ def _cut(min_words: int):
 def without_repeats(
     docs: DataFrame, *, key: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS, removed: str = "removed"
 ) -> DataFrame:
-    """``docs`` (``key``, ``text``) with repeated passages cut out of ``text``.
+    """``docs`` (``key``, ``text``) with repeated lines and passages cut out of ``text``.
 
     ``removed`` lists the character ranges cut, as offsets into the original text. One
     row per row; a null text stays null. A row with a null key is not compared with
@@ -136,7 +173,7 @@ def without_repeats(
     """
     rows = docs.select(F.col(key).alias("_id"), F.col(text).alias("_text"))
     kind = docs.schema[key].dataType.simpleString()
-    units = rows.where(F.col("_id").isNotNull()).mapInArrow(_digests, f"digest bigint, id {kind}")
+    units = rows.where(F.col("_id").isNotNull()).mapInArrow(_digests(min_words), f"digest bigint, id {kind}")
     units = stored(units, "units")
     owners = units.groupBy("digest").agg(F.min("id").alias("owner"), F.max("id").alias("last")).where("owner < last")
     lost = units.join(owners.select("digest", "owner"), "digest").where("owner < id")

@@ -186,6 +186,16 @@ def test_shared_passage_is_cut_from_all_but_the_first(docs, texts):
     assert not got[30]["text"].strip() and not got[7]["removed"]
 
 
+def test_short_repeated_lines_go_but_stock_phrases_inside_lines_stay(spark):
+    rng = random.Random(11)
+    short, middle = "Read our terms of use", prose(rng, 18)  # the second is cut into units of its own
+    own = [prose(rng, 40) for _ in range(4)]
+    texts = [f"{own[0]}\n{short}\n{middle}\n", f"{short}\n{own[1]}\n{middle}\n{short}", f"{own[2]} {middle} {own[3]}", f"{middle}\n{own[0][:30]}"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(3)
+    got = {i: r["text"] for i, r in by_id(substrings.without_repeats(df)).items()}
+    assert got == {0: texts[0], 1: f"\n{own[1]}\n", 2: texts[2], 3: f"\n{own[0][:30]}"}
+
+
 def test_toxicity_folds_look_alikes_and_knows_exceptions():
     weight = toxicity.hit_weight
     assert weight("You IDIOT!") == weight("you 1d10t") == weight("you іdіоt") == weight("idiots") > 0
