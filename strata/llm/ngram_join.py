@@ -38,8 +38,11 @@ WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.999
 RATE = 1.5
-# Levels of picks: the first two at once, more only for buckets above BUCKET nodes.
+# Levels of picks: the first two at once, more only for buckets above BUCKET nodes. All buckets
+# of a run share its later picks, so a pair gets only one chance at each of these levels;
+# twice as many picks make up for it.
 LEVELS = 4
+LATER = 2
 BUCKET = 2048
 # Nodes of a cluster compared in one tile, at most twice.
 BLOCK = 384
@@ -56,8 +59,9 @@ def runs_for(recall: float, similarity: float = SIMILARITY, rate: float = RATE,
     shared a bucket of the last level with probability ``recall``."""
     common = rate * 2 * similarity / (1 + similarity)
     together = 1.0
-    for _ in range(levels):
+    for _ in range(2):
         together = 1 - math.exp(-common * together)
+    together *= (1 - math.exp(-common * LATER)) ** (levels - 2)
     return math.ceil(math.log(1 - recall) / math.log(1 - together))
 
 
@@ -79,7 +83,7 @@ def _sketch(members: np.ndarray) -> bytes:
 def _picks(members: np.ndarray, runs: int, rate: float) -> tuple[list[int], list[list[int]]]:
     """Buckets of the second level (their last six bits name the run), and for each run
     the members picked at the third and fourth."""
-    limit = np.uint64(min(int(rate / len(members) * 2**64), 2**64 - 1))
+    limit, later_limit = (np.uint64(min(int(r / len(members) * 2**64), 2**64 - 1)) for r in (rate, rate * LATER))
     seeds = mix(np.arange(1, runs + 1, dtype=np.uint64) * _STEP)
     drawn = mix(members[None, :] ^ seeds[:, None])
     run, at = np.nonzero(drawn <= limit)
@@ -90,7 +94,7 @@ def _picks(members: np.ndarray, runs: int, rate: float) -> tuple[list[int], list
     later: list[list[int]] = []
     for level in (1, 2):
         redrawn = drawn * mix(np.array([level], np.uint64)) ^ seeds[:, None]
-        rows, cols = np.nonzero(mix(redrawn) <= limit)
+        rows, cols = np.nonzero(mix(redrawn) <= later_limit)
         split = np.split(members[cols].view(np.int64), np.searchsorted(rows, np.arange(1, runs)))
         later += [x.tolist() for x in split]
     return np.unique(paths).view(np.int64).tolist(), later

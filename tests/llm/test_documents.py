@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,6 +98,18 @@ def test_large_buckets_are_split_without_losing_links(spark, monkeypatch):
     assert {(r["class_id"], r["class_size"], r["links"]) for r in got} == {(0, 60, 59)}
 
 
+def test_pairs_stay_together_through_all_levels_as_often_as_promised():
+    rng = np.random.default_rng(4)
+    runs, pairs, found = ngram_join.runs_for(ngram_join.RECALL), 400, 0
+    for _ in range(pairs):
+        members = rng.integers(0, 2**63, 1000).astype(np.uint64)
+        (a, later_a), (b, later_b) = (ngram_join._picks(np.sort(m), runs, ngram_join.RATE) for m in (members[:900], members[100:]))
+        shared = {p & 63 for p in set(a) & set(b)}  # similarity 0.8
+        found += sum(all(set(later_a[r + k]) & set(later_b[r + k]) for k in (0, runs)) for r in shared)
+    missed = (1 - found / (pairs * runs)) ** runs
+    assert missed < 2 * (1 - ngram_join.RECALL)
+
+
 def test_rows_that_share_a_key_are_told_apart_by_their_texts(spark):
     rng = random.Random(9)
     a, b, c = (prose(rng, 60) for _ in range(3))
