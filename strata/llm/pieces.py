@@ -8,7 +8,8 @@ Whatever is skipped, the pieces spell the text, so decoding returns it exactly.
 
 Merges never cross from a word into the blank after it, so a batch is worked on as its
 distinct words, all together in numpy: each step performs the next merge of every word.
-A word split in one of ``VARIANTS`` ways is computed once per batch and way.
+Every occurrence of a word draws its own dropped merges. Occurrences that drop the same
+ones are computed once.
 """
 
 from __future__ import annotations
@@ -29,7 +30,6 @@ from strata.llm.storage import unused_name
 from strata.llm.words import mix
 
 BLANK = "▁"
-VARIANTS = 4
 # Longer runs without a blank go through a heap instead, whose time grows with n log n.
 LONG = 64
 # Characters or pieces worked on at a time, which bounds a task's memory; a longer text is
@@ -120,10 +120,15 @@ def _merged_long(v: Vocabulary, symbols: np.ndarray, key: np.uint64, dropout: fl
     return np.array([p for p in piece if p is not None], np.int64)
 
 
-def _merged(v: Vocabulary, symbol: np.ndarray, word: np.ndarray, at: np.ndarray, key: np.ndarray, dropout: float):
-    """(piece, word) in order, for symbols of many short words laid end to end."""
-    size = np.bincount(word, minlength=len(key))
-    piece, done = symbol, []
+def _code(word: np.ndarray, a: np.ndarray, m: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """One number for the merge of symbols ``a:m`` and ``m:b`` of a short word."""
+    return (word << 21) | (a << 14) | (m << 7) | b
+
+
+def _merged(v: Vocabulary, symbol: np.ndarray, word: np.ndarray, at: np.ndarray, size: np.ndarray, barred: np.ndarray):
+    """(piece, word) in order, for symbols of many short words laid end to end, and the
+    merges made, in order for each word. Merges whose sorted codes are ``barred`` are left out."""
+    piece, done, made_at = symbol, [], []
 
     def offers(i: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Turn and result of merging symbols ``i`` with those after them."""
@@ -131,13 +136,17 @@ def _merged(v: Vocabulary, symbol: np.ndarray, word: np.ndarray, at: np.ndarray,
         i = i[word[i] == word[i + 1]]
         made = v.join(piece[i], piece[i + 1])
         i, made = i[made >= 0], made[made >= 0]
-        if dropout and len(i):
-            inside = (i + 2 < len(piece)) & (word[np.minimum(i + 2, len(piece) - 1)] == word[i])
-            b = np.where(inside, at[np.minimum(i + 2, len(piece) - 1)], size[word[i]])
-            keep = ~_skipped(key[word[i]], at[i], at[i + 1], b, dropout)
+        if len(barred) and len(i):
+            code = codes(i)
+            keep = barred[np.minimum(np.searchsorted(barred, code), len(barred) - 1)] != code
             i, made = i[keep], made[keep]
         return i, made
 
+    def codes(i: np.ndarray) -> np.ndarray:
+        after = np.minimum(i + 2, len(piece) - 1)
+        inside = (i + 2 < len(piece)) & (word[after] == word[i])
+        return _code(word[i], at[i], at[i + 1], np.where(inside, at[after], size[word[i]]))
+
     turn, result = np.full(len(piece), _NEVER), np.full(len(piece), -1, np.int64)
     i, made = offers(np.arange(len(piece)))
     turn[i], result[i] = v.turn[made], made
@@ -149,6 +158,7 @@ def _merged(v: Vocabulary, symbol: np.ndarray, word: np.ndarray, at: np.ndarray,
         alive = np.repeat(live, np.diff(np.append(first, len(piece))))
         done.append((piece[~alive], word[~alive], at[~alive]))
         hit = best[live] & 0xFFFFFFFF
+        made_at.append(codes(hit))
         piece = piece.copy()
         piece[hit] = result[hit]
         keep = alive.copy()
@@ -162,7 +172,61 @@ def _merged(v: Vocabulary, symbol: np.ndarray, word: np.ndarray, at: np.ndarray,
         turn[i], result[i] = v.turn[made], made
     piece, word, at = (np.concatenate(x) for x in zip(*done, strict=True)) if done else (symbol, word, at)
     order = np.lexsort((at, word))
-    return piece[order], word[order]
+    merges = np.concatenate(made_at) if made_at else np.empty(0, np.int64)
+    return piece[order], word[order], merges[np.argsort(merges >> 21, kind="stable")]
+
+
+def _spread(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges ``start:start + size``, one range after the other."""
+    return np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
+
+
+def _split(v: Vocabulary, symbol: np.ndarray, n: np.ndarray, back: np.ndarray, key: np.ndarray, dropout: float):
+    """Pieces of words of ``n`` symbols each, laid end to end. ``back`` and ``key`` are the word and
+    the random key of every occurrence. Returns pieces, the way of splitting that each belongs
+    to, and the way of each occurrence.
+
+    A way is a word with the merges that are dropped from it. Occurrences follow the merges made
+    in their way up to the first one that they drop, and go on to the way without it.
+    """
+    start = np.cumsum(n) - n
+    pieces, owners, way, ways = [], [], np.zeros(len(back), np.int64), 0
+    who = np.flatnonzero(n[back] <= LONG)
+    of, now = np.unique(back[who], return_inverse=True)
+    barred = np.empty(0, np.int64)
+    while len(who):
+        size = n[of]
+        word, at = np.repeat(np.arange(len(of)), size), _spread(np.zeros(len(of), np.int64), size)
+        piece, owner, merges = _merged(v, symbol[_spread(start[of], size)], word, at, size, barred)
+        pieces.append(piece)
+        owners.append(owner + ways)
+        way[who] = now + ways
+        ways += len(of)
+        if not dropout:
+            break
+        made = np.bincount(merges >> 21, minlength=len(of))
+        each = made[now]
+        merge, one = _spread((np.cumsum(made) - made)[now], each), np.repeat(np.arange(len(who)), each)
+        a, m, b = (merges[merge] >> 14) & 127, (merges[merge] >> 7) & 127, merges[merge] & 127
+        dropped = np.flatnonzero(_skipped(key[who][one], a, m, b, dropout))
+        later, first = np.unique(one[dropped], return_index=True)
+        who = who[later]
+        new, now = np.unique(merge[dropped[first]], return_inverse=True)
+        parent = merges[new] >> 21
+        low = np.searchsorted(barred, parent << 21)
+        old = np.searchsorted(barred, (parent + 1) << 21) - low
+        kept = (barred[_spread(low, old)] & ((1 << 21) - 1)) | (np.repeat(np.arange(len(new)), old) << 21)
+        barred = np.sort(np.concatenate([kept, (merges[new] & ((1 << 21) - 1)) | (np.arange(len(new)) << 21)]))
+        of = of[parent]
+    long = np.flatnonzero(n[back] > LONG)
+    _, first, again = np.unique(long if dropout else back[long], return_index=True, return_inverse=True)
+    for i in long[first].tolist():
+        w = back[i]
+        pieces.append(_merged_long(v, symbol[start[w] : start[w] + n[w]], key[i], dropout))
+        owners.append(np.full(len(pieces[-1]), ways))
+        ways += 1
+    way[long] = again + ways - len(first)
+    return np.concatenate(pieces), np.concatenate(owners), way
 
 
 def encode(v: Vocabulary, texts: list[str], keys: np.ndarray, dropout: float, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -181,25 +245,12 @@ def encode(v: Vocabulary, texts: list[str], keys: np.ndarray, dropout: float, se
     text = np.searchsorted(bounds + sizes, start, side="right")
     place = np.arange(len(chars)) - np.repeat(start, length)
     spelled = np.add.reduceat(mix(chars + (place.astype(np.uint64) + np.uint64(1)) * _STEP), start)
-    key = mix(spelled + length.astype(np.uint64))
-    if dropout:
-        seeded = mix(np.array([seed % 2**64], np.uint64) + _STEP)
-        drawn = mix(keys[text] ^ mix((start - bounds[text]).astype(np.uint64) + seeded)) % np.uint64(VARIANTS)
-        key = mix(key ^ mix(drawn + seeded))
-    key, first, back = np.unique(key, return_index=True, return_inverse=True)
-    n = length[first]
-    word = np.repeat(np.arange(len(first)), n)
-    at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-    letter = chars[start[first][word] + at].astype(np.int64)
+    seeded = mix(np.array([seed % 2**64], np.uint64) + _STEP)
+    key = mix(keys[text] ^ mix((start - bounds[text]).astype(np.uint64) + seeded))
+    _, first, back = np.unique(mix(spelled + length.astype(np.uint64)), return_index=True, return_inverse=True)
+    letter = chars[_spread(start[first], length[first])].astype(np.int64)
     symbol = np.where(v.char[letter] >= 0, v.char[letter], -1 - letter)
-    short = n[word] <= LONG
-    piece, owner = _merged(v, symbol[short], word[short], at[short], key, dropout)
-    for w in np.flatnonzero(n > LONG).tolist():
-        a = int(np.searchsorted(word, w))
-        more = _merged_long(v, symbol[a : a + int(n[w])], key[w], dropout)
-        piece, owner = np.concatenate([piece, more]), np.concatenate([owner, np.full(len(more), w)])
-    order = np.argsort(owner, kind="stable")
-    piece, owner = piece[order], owner[order]
+    piece, owner, way = _split(v, symbol, length[first], back, key, dropout)
     # Characters outside the vocabulary are spelled in bytes.
     unknown = np.flatnonzero(piece < 0)
     if len(unknown):
@@ -209,11 +260,9 @@ def encode(v: Vocabulary, texts: list[str], keys: np.ndarray, dropout: float, se
         spot = np.repeat(piece < 0, times)
         piece, owner = np.repeat(piece, times), np.repeat(owner, times)
         piece[spot] = v.byte[np.frombuffer(b"".join(raw), np.uint8)]
-    count = np.bincount(owner, minlength=len(first))
-    offset = np.cumsum(count) - count
-    each = count[back]
-    ends = np.cumsum(each)
-    out = piece[np.repeat(offset[back] - (ends - each), each) + np.arange(ends[-1])]
+    count = np.bincount(owner)
+    each = count[way]
+    out = piece[_spread((np.cumsum(count) - count)[way], each)]
     return out, np.bincount(text, each, len(texts)).astype(np.int64)
 
 
