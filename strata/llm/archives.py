@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import gzip
+import hashlib
 import json
 import struct
 import uuid
@@ -59,11 +60,16 @@ def record(row: dict) -> bytes:
 
 
 def parse_record(raw: bytes) -> tuple[dict[str, str], int, bytes]:
-    """Header fields, the length the HTTP header gives the payload, and the payload."""
+    """Header fields, the length the HTTP header gives the payload, and the payload. A response
+    whose payload has another length or digest than its headers say is an error."""
     head, _, rest = raw.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
     size = next(int(x.split(b":")[1]) for x in http.split(b"\r\n") if x.lower().startswith(b"content-length"))
+    if fields["WARC-Type"] == "response":
+        digest = "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        if (len(payload), digest) != (size, fields["WARC-Payload-Digest"]):
+            raise ValueError(f"the payload of {fields['WARC-Record-ID']} is damaged")
     return fields, size, payload
 
 
