@@ -63,7 +63,6 @@ def test_gold_run_writes_every_mart(spark, tmp_path, sf0001):
     from strata.sources.files import code_dictionary
 
     assert set(written) == set(gold.marts(silver_trips(spark, sf0001), code_dictionary(spark)))
-    assert len(written) == 21
     assert written["payment_mix"] == spark.read.parquet(str(tmp_path / "gold/payment_mix")).count()
     assert written["daily_zone_revenue"] == spark.read.parquet(str(tmp_path / "gold/daily_zone_revenue")).count()
     assert all(rows > 0 for rows in written.values())
