@@ -8,16 +8,18 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import archives, exact_dedup, licenses, mixing, nearest, ngram_join, pieces, substrings, toxicity
+from strata.llm import archives, exact_dedup, filter_audit, hard_negatives, licenses, mixing, nearest
+from strata.llm import ngram_join, pieces, quality_net, substrings, toxicity
 from strata.session import new_workspace
 from strata.sources.files import read_table
 
 TOXIC_FROM = 0.3
+GOOD_FROM = 0.3
 
 
-def held_out(key: str) -> Column:
-    """Rows that no model is fitted to: a quarter, chosen by a checksum of the key."""
-    return F.pmod(F.crc32(F.col(key).cast("string").cast("binary")), F.lit(4)) == 2
+def held_out(key: str, of: int = 4, rest: int = 2) -> Column:
+    """Rows that no model is fitted to: one in ``of``, chosen by a checksum of the key."""
+    return F.pmod(F.crc32(F.col(key).cast("string").cast("binary")), F.lit(of)) == rest
 
 
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -89,3 +91,24 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
         "record_type",
         F.col("refers_to").cast("bigint").alias("refers_to"),
     )
+
+
+def filter_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """What five quality filters remove from the documents of each language, in every order."""
+    return filter_audit.filter_audit(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, by a network fitted outside the held-out fifth."""
+    docs, held = read_table(spark, root, "documents"), held_out("doc_id", 5, 0)
+    model = quality_net.train(docs, read_table(spark, root, "labels").where(~held))
+    return quality_net.quality(docs.select("doc_id", "text"), model).select(
+        "doc_id", held.alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")
+    )
+
+
+def mined_hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector, when every seventh has a label that is one off."""
+    mislabelled = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, root, "embeddings").withColumn("label", mislabelled)
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 50 == 0)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from strata.session import new_workspace
 
@@ -24,3 +25,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_workspace(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def one_row_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` with one row of those that share ``key``: the smallest, by its other columns in order.
+
+    Keys are counted first, so whole rows are only shuffled where a key does repeat.
+    """
+    if rows.groupBy(key).count().where("count > 1").isEmpty():
+        return rows
+    others = F.struct(*[c for c in rows.columns if c != key])
+    return rows.groupBy(key).agg(F.min(others).alias("_row")).select(key, "_row.*").select(*rows.columns)
