@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.session import ensure_checkpoint_dir
+from strata.sinks.versions import next_version, read_published
 
 VERSION_COLUMNS = ["LocationID", "revision_id", "Borough", "Zone", "service_zone", "valid_from"]
 HISTORY_COLUMNS = ["LocationID", "revision_id", "Borough", "Zone", "service_zone", "valid_from", "valid_to", "is_current"]
@@ -74,13 +74,12 @@ def merge_revisions(current: DataFrame, revisions: DataFrame) -> DataFrame:
     return latest.select(*DIMENSION_COLUMNS, F.col("valid_from").alias("revised_at"))
 
 
-def apply_revisions_in_place(spark: SparkSession, table: str, revisions: DataFrame) -> DataFrame:
-    """Merge ``revisions`` into the zone table stored at ``table`` and rewrite it.
+def publish_revisions(spark: SparkSession, table: str, revisions: DataFrame) -> DataFrame:
+    """Merge ``revisions`` into the zone table published at ``table``, as its next version.
 
-    The merged result is checkpointed to the shared checkpoint folder first, so
-    the overwrite never reads the files it replaces. Returns the new table.
+    The version before stays whole, so a merge that stops midway loses nothing. Returns the
+    new table.
     """
-    ensure_checkpoint_dir(spark)
-    merged = merge_revisions(spark.read.parquet(table), revisions).checkpoint(eager=True)
-    merged.write.mode("overwrite").option("compression", "snappy").parquet(table)
-    return spark.read.parquet(table)
+    with next_version(spark, table) as version:
+        version.write(merge_revisions(version.read(), revisions))
+    return read_published(spark, table)

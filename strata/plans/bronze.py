@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from strata.schemas import RUN_DATE_COLUMNS
 from strata.sinks.parquet import write_table
+from strata.sinks.versions import next_version
 from strata.sources.files import code_dictionary, read_parquet, read_zone_csv
 
 
@@ -49,7 +50,8 @@ def land_trips(
     """Write ``trips`` to ``{bronze_root}/trips/year=/month=/day=`` and return rows written.
 
     Every row is kept. With ``overwrite="static"`` (the default) the whole table
-    is replaced; ``"dynamic"`` replaces only the run date's partition.
+    is replaced; ``"dynamic"`` replaces only the run date's partition, and ``"version"`` does
+    so in a table published as versions, which readers never see half-written.
     ``partitions`` spreads rows round-robin over that many write tasks; by default
     the scan's own splits are written with no shuffle.
     """
@@ -57,6 +59,9 @@ def land_trips(
     stamped = stamp_run_date(trips, _as_date(parts))
     if partitions:
         stamped = stamped.repartition(partitions)
+    if overwrite == "version":
+        with next_version(trips.sparkSession, f"{bronze_root}/trips") as version:
+            return version.write(stamped, partition_by=RUN_DATE_COLUMNS, replaces=[parts])
     return write_table(
         stamped,
         f"{bronze_root}/trips",

@@ -5,9 +5,11 @@ since the last refresh. A partition's identity is a fingerprint of its data
 files (path, size, modification time), taken from the file listing, and the
 fingerprints already processed are kept in a small state table beside Silver.
 Silver is partitioned like Bronze, so refreshing a Bronze partition rewrites
-exactly the matching Silver partition with a dynamic overwrite; the state is
-committed after the data, so a refresh stopped half-way is redone in full on
-restart and never counts a row twice.
+exactly the matching Silver partition.
+
+Silver, its state and the marts are published as versions (``sinks.versions``). Data and
+state change together in one step, so a refresh that stops midway changes nothing and is
+done again in full; readers see the table as it was before or after.
 """
 
 from __future__ import annotations
@@ -16,7 +18,6 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from strata.functions import dates
 from strata.plans import gold
@@ -24,7 +25,7 @@ from strata.plans.bronze import stamp_run_date
 from strata.plans.silver import SERVICE_MONTH, build_silver, read_bronze
 from strata.schemas import RUN_DATE_COLUMNS, TRIP_COLUMNS
 from strata.session import ensure_checkpoint_dir
-from strata.sinks.parquet import empty_partitions, write_table
+from strata.sinks.versions import Draft, next_version, read_published
 
 SILVER_COLUMNS = TRIP_COLUMNS + RUN_DATE_COLUMNS + ["Borough", "Zone", "service_zone", "payment_method"]
 STATE_TYPE = "year int, month int, day int, fingerprint bigint"
@@ -65,13 +66,6 @@ def in_partitions(keys: list[tuple]) -> Column:
     return found
 
 
-def _read_state(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        return spark.read.schema(STATE_TYPE).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], STATE_TYPE)
-
-
 def refresh_silver(spark: SparkSession, bronze_root: str, silver_table: str) -> int:
     """Bring ``silver_table`` up to date with Bronze; returns the Silver rows written.
 
@@ -82,37 +76,35 @@ def refresh_silver(spark: SparkSession, bronze_root: str, silver_table: str) ->
     nothing new writes nothing.
     """
     ensure_checkpoint_dir(spark)
-    state_path = f"{silver_table}/_refresh_state"
     trips, zones, dictionary = read_bronze(spark, bronze_root)
     lookups = [F.lit(content_fingerprint(t)) for t in (zones, dictionary)]
     found = partition_fingerprints(spark, f"{bronze_root}/trips")
     current = found.withColumn("fingerprint", F.xxhash64("fingerprint", *lookups)).checkpoint(eager=True)
-    done = _read_state(spark, state_path)
+    version = Draft(spark, silver_table)
+    done = version.read("processed") if version.has("processed") else spark.createDataFrame([], STATE_TYPE)
     keys = [tuple(r) for r in current.join(done, [*RUN_DATE_COLUMNS, "fingerprint"], "left_anti").select(*RUN_DATE_COLUMNS).collect()]
     gone = [tuple(r) for r in done.join(current, RUN_DATE_COLUMNS, "left_anti").select(*RUN_DATE_COLUMNS).collect()]
     if not keys and not gone:
         return 0
     fresh = trips.where(in_partitions(keys))
     silver = build_silver(fresh.select(*TRIP_COLUMNS, *RUN_DATE_COLUMNS), zones, dictionary)
-    rows = 0
-    if keys:
-        rows = write_table(silver, silver_table, partition_by=RUN_DATE_COLUMNS, overwrite="dynamic", partition_values=keys)
-    empty_partitions(silver, silver_table, RUN_DATE_COLUMNS, gone)
-    current.coalesce(1).write.mode("overwrite").parquet(state_path)
+    rows = version.write(silver, partition_by=RUN_DATE_COLUMNS, replaces=keys + gone)
+    version.write(current.coalesce(1), "processed")
+    version.publish()
     return rows
 
 
 def read_partitioned_silver(spark: SparkSession, silver_table: str) -> DataFrame:
     """The partitioned Silver table with its columns in Silver order."""
-    return spark.read.option("basePath", silver_table).parquet(silver_table).select(*SILVER_COLUMNS)
+    return read_published(spark, silver_table).select(*SILVER_COLUMNS)
 
 
 def refresh_daily_zone_revenue(spark: SparkSession, silver_all: DataFrame, batch: DataFrame, mart_table: str) -> int:
     """Recompute the daily zone mart only for the pick-up dates present in ``batch``.
 
     Those dates are recomputed from all Silver rows (a date may hold rows of
-    several batches) and their ``pickup_date`` partitions replaced with a dynamic
-    overwrite; other dates keep their rows. Rerunning changes nothing.
+    several batches) and their ``pickup_date`` partitions replaced in one new version of
+    the mart; other dates keep their rows. Rerunning changes nothing.
     """
     touched = [r[0] for r in batch.select(dates.pickup_date().alias("d")).distinct().orderBy("d").collect()]
     if not touched:
@@ -122,9 +114,8 @@ def refresh_daily_zone_revenue(spark: SparkSession, silver_all: DataFrame, batch
     affected = silver_all.where(span & dates.pickup_date().isin(touched))
     # The mart holds one row per zone and day, so one task per day writes one file per day.
     mart = gold.daily_zone_revenue(affected).repartition(spark.sparkContext.defaultParallelism, "pickup_date")
-    return write_table(
-        mart, mart_table, partition_by=["pickup_date"], overwrite="dynamic", partition_values=[(d,) for d in touched]
-    )
+    with next_version(spark, mart_table) as version:
+        return version.write(mart, partition_by=["pickup_date"], replaces=[(d,) for d in touched])
 
 
 def replace_service_month(
@@ -163,9 +154,9 @@ def replace_month_partition(
 ) -> int:
     """Replace one ``pickup_month`` partition of a month-partitioned Silver table.
 
-    Only the re-issued month is cleaned, enriched and written; a dynamic
-    overwrite swaps that one partition and leaves every other month's files
-    alone, so the cost follows the month, not the table. Returns the rows written.
+    Only the re-issued month is cleaned, enriched and written; the new version takes
+    every other month's files from the one before, so the cost follows the month, not the
+    table. Returns the rows written.
     """
     first = month_start.replace(day=1)
     nxt = (first.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
@@ -174,16 +165,5 @@ def replace_month_partition(
         {k: F.col(k).cast("int") for k in RUN_DATE_COLUMNS}
     )
     laid_out = fresh.select(*SILVER_COLUMNS).withColumn(SERVICE_MONTH, F.lit(first))
-    return write_table(
-        laid_out, silver_table, partition_by=[SERVICE_MONTH], overwrite="dynamic", partition_values=[(first,)]
-    )
-
-
-def publish_month_replacement(spark: SparkSession, replaced: DataFrame, silver_table: str) -> int:
-    """Write a month replacement over ``silver_table`` in one overwrite.
-
-    The new table is checkpointed first, so the overwrite never reads the
-    files it replaces.
-    """
-    ensure_checkpoint_dir(spark)
-    return write_table(replaced.checkpoint(eager=True), silver_table)
+    with next_version(spark, silver_table) as version:
+        return version.write(laid_out, partition_by=[SERVICE_MONTH], replaces=[(first,)])

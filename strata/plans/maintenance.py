@@ -8,16 +8,15 @@ task runs. Nothing is read on the driver.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from strata.operators.profiling import compare_schemas
 from strata.sinks.parquet import assert_disjoint, write_table
+from strata.sinks.versions import Draft, read_published
 from strata.sources.files import read_parquet
 
 CODEC_AUDIT_TYPE = "file string, row_group int, column string, codec string, rows bigint"
@@ -139,42 +138,32 @@ def partition_inventory(spark: SparkSession, table: str) -> DataFrame:
 def compact_partitions(
     spark: SparkSession,
     table: str,
-    staging_root: str,
     *,
     target_bytes: int = 128 * 1024 * 1024,
     keys: tuple[str, ...] = ("year", "month", "day"),
 ) -> DataFrame:
-    """Rewrite each partition of ``table`` into at most one file per ``target_bytes``.
+    """Rewrite the partitions of the published ``table`` that have more than one file per ``target_bytes``.
 
-    The compacted rows are first written to a staging folder (so the rewrite never
-    reads what it deletes), then swapped in with a dynamic-overwrite write, which
-    commits partition by partition through Spark's output committer: readers see
-    either the old or the new files of a partition. Snappy compression is kept.
-    Returns the partition inventory after compaction.
+    The compacted partitions are published together as the next version (``sinks.versions``),
+    so readers see every partition as it was before or after; partitions that are already
+    compact keep their files. Returns ``keys``, ``rows``, ``files`` and ``bytes`` after compaction.
     """
-    keys = list(keys)
-    inventory = partition_inventory(spark, table)
-    sizing = inventory.select(
-        *[F.col(k).cast("string").alias(k) for k in keys], F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(float(target_bytes)))).cast("int").alias("_files")
-    )
-    # Read partition values as the text of their directory names, so a rewrite
-    # lands in the same folders (``month=05`` stays ``month=05``).
-    stored = spark.read.parquet(table)
-    text_keys = T.StructType(
-        [f for f in stored.schema.fields if f.name not in keys] + [T.StructField(k, T.StringType()) for k in keys]
-    )
-    data = spark.read.schema(text_keys).parquet(table)
-    n_out = max(1, int(sizing.agg(F.sum("_files")).first()[0] or 1))
-
-    def shaped(df: DataFrame) -> DataFrame:
-        # Spread each partition over its target number of files: every row gets a
-        # file slot from a hash of all its columns, and the shuffle groups rows by
-        # (partition, slot), so a large partition is split over many tasks.
-        slot = F.pmod(F.xxhash64(*[F.col(c) for c in data.columns]), F.col("_files"))
-        with_target = df.join(F.broadcast(sizing), keys, "left").withColumn("_slot", slot)
-        return with_target.repartition(n_out, *keys, "_slot").drop("_slot", "_files")
-
-    staging = f"{staging_root.rstrip('/')}/compaction-{uuid.uuid4().hex[:12]}"
-    write_table(shaped(data), staging, partition_by=keys)
-    write_table(shaped(spark.read.schema(text_keys).parquet(staging)), table, partition_by=keys, overwrite="dynamic")
-    return partition_inventory(spark, table)
+
+    def inventory(data: DataFrame) -> DataFrame:
+        files = data.groupBy(*keys, "_metadata.file_path").agg(F.count(F.lit(1)).alias("rows"), F.max("_metadata.file_size").alias("bytes"))
+        return files.groupBy(*keys).agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("files"), F.sum("bytes").alias("bytes"))
+
+    version = Draft(spark, table)
+    data = version.read(as_text=keys)
+    fewest = F.greatest(F.lit(1), F.ceil(F.col("bytes") / target_bytes)).cast("int")
+    loose = inventory(data).withColumn("_files", fewest).where(F.col("files") > F.col("_files")).collect()
+    if loose:
+        # A row's file within its partition comes from all its columns, so a large partition is
+        # written by as many tasks as it gets files.
+        sizes = spark.createDataFrame([(*r[: len(keys)], r["_files"]) for r in loose], ", ".join(f"_{k} string" for k in keys) + ", _files int")
+        slot = F.pmod(F.xxhash64(*data.columns), F.col("_files")).alias("_slot")
+        rows = data.join(F.broadcast(sizes), [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]).select(*data.columns, slot)
+        packed = rows.repartition(sum(r["_files"] for r in loose), *[F.col(k) for k in keys], "_slot").drop("_slot")
+        version.write(packed, partition_by=keys, replaces=[tuple(r[: len(keys)]) for r in loose])
+        version.publish()
+    return inventory(read_published(spark, table))

@@ -15,6 +15,7 @@ from strata.operators.lookups import decode_code, enrich_zone, latest_partition
 from strata.operators.quality import quarantine, valid_trips
 from strata.schemas import RUN_DATE_COLUMNS
 from strata.sinks.parquet import write_table
+from strata.sinks.versions import is_published, next_version, read_published
 from strata.sources.files import read_layer, read_parquet
 
 
@@ -60,9 +61,9 @@ def silver_run(spark: SparkSession, bronze_root: str, silver_root: str, *, by_se
     """Rebuild ``{silver_root}/trips_cleaned`` from Bronze; returns the row count.
 
     Raises on a missing Bronze table or any other error. A rerun rewrites the
-    same table. ``by_service_month`` lays the table out in ``pickup_month=``
-    folders (the first day of the pick-up's month), so a month can later be
-    replaced on its own; :func:`read_silver` hides that column again.
+    same table. ``by_service_month`` publishes the table as a version laid out in
+    ``pickup_month=`` folders (the first day of the pick-up's month), so a month can later be
+    replaced on its own; :func:`read_silver` reads either layout and hides that column again.
     """
     trips, zones, dictionary = read_bronze(spark, bronze_root)
     # Both lookups are proven small in one job before they are broadcast.
@@ -70,13 +71,14 @@ def silver_run(spark: SparkSession, bronze_root: str, silver_root: str, *, by_se
     rows = build_silver(trips, zones, dictionary, zone_rows=bounds["zones"], dictionary_rows=bounds["dictionary"])
     if by_service_month:
         rows = rows.withColumn(SERVICE_MONTH, dates.pickup_month())
-        return write_table(rows, f"{silver_root}/trips_cleaned", partition_by=[SERVICE_MONTH])
+        with next_version(spark, f"{silver_root}/trips_cleaned") as version:
+            return version.write(rows, partition_by=[SERVICE_MONTH])
     return write_table(rows, f"{silver_root}/trips_cleaned")
 
 
 def read_silver(spark: SparkSession, table: str) -> DataFrame:
     """Silver rows in Silver column order, whichever layout the table has."""
-    df = spark.read.parquet(table)
+    df = read_published(spark, table) if is_published(spark, table) else spark.read.parquet(table)
     return df.drop(SERVICE_MONTH) if SERVICE_MONTH in df.columns else df
 
 

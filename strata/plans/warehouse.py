@@ -18,6 +18,7 @@ from strata.functions import dates
 from strata.operators import graph, profiling, quality, scd
 from strata.plans import bronze, gold, maintenance, models, profile, reports, silver
 from strata.sinks.parquet import write_table
+from strata.sinks.versions import next_version, read_published
 from strata.schemas import CODE_DICTIONARY, MEASURES, TRIP_COLUMNS, TRIP_SCHEMA
 from strata.session import new_workspace
 from strata.sources.files import code_dictionary, read_layer, read_table
@@ -97,9 +98,9 @@ def bronze_dynamic_overwrite(spark: SparkSession, root: str) -> DataFrame:
     return read_layer(spark, f"{ws}/trips")
 
 
-def write_dynamic_bronze(spark: SparkSession, root: str, bronze_root: str) -> None:
+def write_dynamic_bronze(spark: SparkSession, root: str, bronze_root: str, overwrite: str = "dynamic") -> None:
     for day in (dt.date(2026, 5, 9), dt.date(2026, 5, 10), dt.date(2026, 5, 10)):
-        bronze.ingest_trips(spark, f"{root}/trip_records.parquet", bronze_root, day, overwrite="dynamic")
+        bronze.ingest_trips(spark, f"{root}/trip_records.parquet", bronze_root, day, overwrite=overwrite)
 
 
 def bronze_publish_dictionary(spark: SparkSession, root: str) -> DataFrame:
@@ -416,11 +417,11 @@ def bronze_partition_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bronze_compaction(spark: SparkSession, root: str) -> DataFrame:
-    """Bronze trips (two run dates) compacted in place, read back."""
+    """Bronze trips (two run dates) compacted and published anew, read back."""
     ws = new_workspace(spark, "bronze-compaction")
-    write_dynamic_bronze(spark, root, f"{ws}/bronze")
-    maintenance.compact_partitions(spark, f"{ws}/bronze/trips", f"{ws}/staging")
-    return read_layer(spark, f"{ws}/bronze/trips")
+    write_dynamic_bronze(spark, root, f"{ws}/bronze", overwrite="version")
+    maintenance.compact_partitions(spark, f"{ws}/bronze/trips")
+    return read_published(spark, f"{ws}/bronze/trips")
 
 
 # ---------------------------------------------------------------- zone dimension over time
@@ -431,10 +432,11 @@ def zone_dimension_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def zone_dimension_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Zone lookup landed in Bronze, then all revisions merged into it in place."""
+    """Zone lookup published as a table, then all revisions merged into its next version."""
     ws = new_workspace(spark, "zone-upsert")
-    bronze.land_zones(zone_lookup(spark, root), ws)
-    merged = scd.apply_revisions_in_place(spark, f"{ws}/zones", zone_revisions(spark, root))
+    with next_version(spark, f"{ws}/zones") as version:
+        version.write(zone_lookup(spark, root))
+    merged = scd.publish_revisions(spark, f"{ws}/zones", zone_revisions(spark, root))
     return merged.select(*scd.DIMENSION_COLUMNS)
 
 

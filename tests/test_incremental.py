@@ -3,10 +3,11 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from helpers import trips, zones
-from strata.operators.scd import apply_revisions_in_place, merge_revisions
+from strata.operators.scd import publish_revisions, merge_revisions
 from strata.plans import bronze, incremental
 from strata.plans.silver import build_silver
 from strata.schemas import RUN_DATE_COLUMNS
+from strata.sinks.versions import next_version, read_published
 from strata.sources.files import code_dictionary
 
 
@@ -56,10 +57,11 @@ def test_zone_upsert_is_idempotent_for_any_batch_split(spark, tmp_path):
     )
     all_at_once = merge_revisions(base, revs)
     path = str(tmp_path / "zones")
-    base.write.parquet(path)
-    apply_revisions_in_place(spark, path, revs.where("revision_id = 11"))
-    apply_revisions_in_place(spark, path, revs.where("revision_id <> 11"))
-    again = apply_revisions_in_place(spark, path, revs)
+    with next_version(spark, path) as version:
+        version.write(base)
+    publish_revisions(spark, path, revs.where("revision_id = 11"))
+    publish_revisions(spark, path, revs.where("revision_id <> 11"))
+    again = publish_revisions(spark, path, revs)
     assert _same(again, all_at_once)
     got = {r["LocationID"]: (r["Zone"], r["revision_id"]) for r in again.collect()}
     assert got[1] == ("renamed", 11)  # same instant: the larger revision id is later
@@ -83,8 +85,6 @@ def test_month_replacement_is_idempotent(spark):
 
 
 def test_month_partition_replacement_touches_one_month(spark, tmp_path):
-    import glob
-
     from strata.plans import silver as silver_plan
 
     march = {"tpep_pickup_datetime": dt.datetime(2025, 3, 10, 9), "tpep_dropoff_datetime": dt.datetime(2025, 3, 10, 9, 20)}
@@ -95,12 +95,17 @@ def test_month_partition_replacement_touches_one_month(spark, tmp_path):
     bronze.publish_dictionary(spark, root, "2026-05-09")
     assert silver_plan.silver_run(spark, root, out, by_service_month=True) == 3
     table = f"{out}/trips_cleaned"
-    april_files = sorted(glob.glob(f"{table}/pickup_month=2025-04-01/*.parquet"))
+
+    def april_files():
+        return sorted(f for f in read_published(spark, table).inputFiles() if "pickup_month=2025-04-01" in f)
+
+    before = april_files()
+    assert before
     reissue = trips(spark, {**march, "fare_amount": 99.0})
     for _ in range(2):
         incremental.replace_month_partition(
             spark, table, reissue, zones(spark), code_dictionary(spark), dt.date(2025, 3, 1), dt.date(2026, 5, 10)
         )
-    assert sorted(glob.glob(f"{table}/pickup_month=2025-04-01/*.parquet")) == april_files
+    assert april_files() == before
     got = sorted((r["fare_amount"], r["day"]) for r in silver_plan.read_silver(spark, table).collect())
     assert got == [(12.0, 9), (99.0, 10)]

@@ -14,6 +14,7 @@ from strata.plans import bronze, maintenance
 from strata.schemas import TRIP_SCHEMA
 from strata.sources.files import legacy_calendar_dates, read_aligned, read_layer, read_zone_csv
 from strata.sinks.parquet import assert_disjoint
+from strata.sinks.versions import read_published
 
 
 def _local(path):
@@ -128,10 +129,10 @@ def test_evolving_layout_aligns_by_name(spark, tmp_path):
 def test_compaction_keeps_rows_and_bounds_files(spark, tmp_path):
     data = trips(spark, *[{"fare_amount": float(i)} for i in range(400)])
     root = str(tmp_path / "b")
-    bronze.land_trips(data, root, "2026-05-09", overwrite="dynamic", partitions=8)
-    bronze.land_trips(data, root, "2026-05-10", overwrite="dynamic", partitions=8)
-    before = sorted(tuple(r) for r in read_layer(spark, f"{root}/trips").collect())
-    inv = maintenance.compact_partitions(spark, f"{root}/trips", str(tmp_path / "staging"), target_bytes=1 << 30)
-    after = sorted(tuple(r) for r in read_layer(spark, f"{root}/trips").collect())
+    bronze.land_trips(data, root, "2026-05-09", overwrite="version", partitions=8)
+    bronze.land_trips(data, root, "2026-05-10", overwrite="version", partitions=8)
+    before = sorted(tuple(r) for r in read_published(spark, f"{root}/trips").collect())
+    inv = maintenance.compact_partitions(spark, f"{root}/trips", target_bytes=1 << 30)
+    after = sorted(tuple(r) for r in read_published(spark, f"{root}/trips").collect())
     assert before == after
     assert {(r["day"], r["files"], r["rows"]) for r in inv.collect()} == {(9, 1, 400), (10, 1, 400)}
