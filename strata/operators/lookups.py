@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from strata.operators.as_of import as_of_join
 from strata.schemas import UNKNOWN_LABEL
 
 ZONE_ATTRIBUTES = ["Borough", "Zone", "service_zone"]
@@ -92,9 +93,15 @@ def zone_as_of(
 
     ``versions`` holds LocationID, Borough, Zone, service_zone, revision_id,
     valid_from and valid_to (null bounds are open). A version matches when
-    valid_from <= ts < valid_to. The version table is bounded by zones plus edits,
-    so it is broadcast and the range test runs as a filter on the hash join.
+    valid_from <= ts < valid_to. A version table of at most ``max_broadcast_rows`` rows is
+    broadcast and the range test runs as a filter on the hash join; a larger one is merged
+    with the facts in time order (:func:`strata.operators.as_of.as_of_join`).
     """
+    if versions.limit(max_broadcast_rows + 1).count() > max_broadcast_rows:
+        return as_of_join(
+            facts, versions, key=key, at=ts, version_key="LocationID", since="valid_from",
+            take=[*ZONE_ATTRIBUTES, "revision_id"], ties=["revision_id"],
+        )
     dim = versions.select(
         F.col("LocationID").cast("bigint").alias("_zone_key"),
         F.col("valid_from").alias("_from"),
@@ -108,7 +115,7 @@ def zone_as_of(
         & (F.col("_from").isNull() | (F.col("_from") <= t))
         & (F.col("_to").isNull() | (t < F.col("_to")))
     )
-    joined = facts.join(bounded_broadcast(dim, max_broadcast_rows), cond, "left")
+    joined = facts.join(F.broadcast(dim), cond, "left")
     renamed = {f"_v_{a}": a for a in ZONE_ATTRIBUTES + ["revision_id"]}
     return joined.drop("_zone_key", "_from", "_to").withColumnsRenamed(renamed)
 

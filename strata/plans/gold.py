@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from strata.functions import dates
 from strata.functions.quantiles import exact_quantiles, nan_safe_percentile_approx
+from strata.operators.as_of import as_of_join
 from strata.operators.lookups import decode_code
 from strata.operators.quality import is_valid_trip
+from strata.session import ensure_checkpoint_dir
 
 
 def _trips() -> F.Column:
@@ -227,6 +229,25 @@ def duration_percentiles(silver: DataFrame) -> DataFrame:
     return q.select("Borough", F.col("n").alias("trips"), "p50", "p90", F.col("max").alias("max_minutes"))
 
 
+def zone_supply_gaps(silver: DataFrame) -> DataFrame:
+    """Minutes from a zone's last drop-off to its next pick-ups, by zone and hour of the pick-up.
+
+    A pick-up long after the last drop-off in its zone means that the taxi came in empty.
+    ``no_dropoff`` counts pick-ups before any drop-off there; they have no gap.
+    """
+    pickups = silver.where("PULocationID IS NOT NULL").select("PULocationID", dates.PICKUP)
+    dropoffs = silver.select("DOLocationID", dates.DROPOFF).distinct()
+    last = as_of_join(
+        pickups, dropoffs, key="PULocationID", at=dates.PICKUP, version_key="DOLocationID", since=dates.DROPOFF, take=[dates.DROPOFF]
+    )
+    ensure_checkpoint_dir(silver.sparkSession)
+    gaps = last.select("PULocationID", dates.pickup_hour().alias("hour"), (-dates.duration_minutes()).alias("gap")).checkpoint()
+    of = ["PULocationID", "hour"]
+    trips = gaps.groupBy(*of).agg(F.count(F.lit(1)).alias("trips"), F.count_if(F.col("gap").isNull()).alias("no_dropoff"))
+    quantiles = exact_quantiles(gaps, of, "gap", {"median_gap": 0.5, "p90_gap": 0.9})
+    return trips.join(quantiles, of, "left").select(*of, "trips", "no_dropoff", "median_gap", "p90_gap")
+
+
 def passenger_distribution(silver: DataFrame) -> DataFrame:
     per = silver.groupBy("passenger_count").agg(_trips(), F.avg("total_amount").alias("avg_total"))
     return per.select(

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.profiling import compare_schemas
+from strata.operators.table_diff import assert_same_rows
 from strata.sinks.parquet import assert_disjoint, write_table
 from strata.sinks.versions import Draft, read_published
 from strata.sources.files import read_parquet
@@ -102,15 +103,16 @@ def recompress(
 ) -> tuple[int, DataFrame, DataFrame]:
     """Rewrite the Parquet dataset at ``source`` as ``compression`` Parquet at ``destination``.
 
-    Rows are kept as a multiset (values bit-equal, NaN and nulls kept),
-    dictionary encoding and statistics stay on. Returns the rows converted, the
+    Rows are kept as a multiset (NaN and nulls kept), which a comparison of both datasets
+    proves; dictionary encoding and statistics stay on. Returns the rows converted, the
     schema comparison of input and output (mismatches are rows, not warnings) and
-    the codec audit of the written files. Fails on a missing input.
+    the codec audit of the written files. Fails on a missing input and on rows that differ.
     """
     assert_disjoint(source, destination)
     src = read_parquet(spark, source)
     rows = write_table(src, destination, compression=compression)
     out = read_parquet(spark, destination)
+    assert_same_rows(src, out)
     return rows, compare_schemas(spark, src.schema, out.schema), codec_audit(spark, destination)
 
 

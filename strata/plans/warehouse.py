@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.lookups import decode_code, enrich_zone, zone_as_of
 from strata.functions import dates
-from strata.operators import graph, profiling, quality, scd
+from strata.operators import graph, profiling, quality, scd, summaries
 from strata.plans import bronze, gold, maintenance, models, profile, reports, silver
 from strata.sinks.parquet import write_table
 from strata.sinks.versions import next_version, read_published
@@ -342,9 +342,14 @@ def trip_summary_exact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def raw_trip_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Seven statistics per raw measure, quartiles from sketches; shape and preview are printed. See :func:`profile.profile_trips`."""
-    found = profile.profile_trips(spark, raw_trips(spark, root))
+    """Seven statistics per raw measure; shape, schema and a preview are printed. See :func:`profile.profile_trips`.
+
+    Quartiles are exact: counting equal values where they lie shuffles less than sketches fine
+    enough for a rank error of a ten-thousandth would.
+    """
+    found = profile.profile_trips(spark, raw_trips(spark, root), exact=True)
     found.shape.show()
+    found.schema.show(len(TRIP_COLUMNS), truncate=False)
     found.preview.show()
     return found.summary
 
@@ -447,6 +452,21 @@ def silver_zone_as_of(spark: SparkSession, root: str) -> DataFrame:
     return zone_as_of(s, versions, "PULocationID", "tpep_pickup_datetime")
 
 
+def gold_zone_supply_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return gold.zone_supply_gaps(silver_trips(spark, root))
+
+
+def gold_rolling_charge_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Typical and extreme charges over the four weeks up to each day, from stored daily summaries."""
+    path = f"{new_workspace(spark, 'charge-summaries')}/daily_charges"
+    charges = silver_trips(spark, root).withColumn("pickup_date", dates.pickup_date())
+    write_table(summaries.daily_summaries(charges, "pickup_date", "total_amount"), path)
+    stored = spark.read.parquet(path)
+    spans = stored.select(F.date_sub("day", 27).alias("first"), F.col("day").alias("last"))
+    found = summaries.span_quantiles(stored, spans, {"p50": 0.5, "p90": 0.9, "p99": 0.99})
+    return found.select(F.col("last").alias("pickup_date"), F.col("n").alias("trips"), "p50", "p90", "p99")
+
+
 # ---------------------------------------------------------------- zone-flow graph
 
 

@@ -341,6 +341,22 @@ FROM c GROUP BY 1
 """
 )
 
+ZONE_SUPPLY_GAPS_SQL = _with_silver(
+    """
+, drops AS (SELECT DISTINCT DOLocationID, tpep_dropoff_datetime AS dropped FROM silver WHERE DOLocationID IS NOT NULL),
+g AS (SELECT s.PULocationID, CAST(hour(s.tpep_pickup_datetime) AS INTEGER) AS hour,
+             epoch_us(s.tpep_pickup_datetime - d.dropped) / 60000000.0 AS gap
+      FROM (SELECT * FROM silver WHERE PULocationID IS NOT NULL) s
+      ASOF LEFT JOIN drops d ON s.PULocationID = d.DOLocationID AND s.tpep_pickup_datetime >= d.dropped),
+v AS (SELECT PULocationID, hour, gap, count(*) AS n FROM g GROUP BY ALL),
+c AS (SELECT *, sum(n) OVER (PARTITION BY PULocationID, hour, gap IS NULL ORDER BY gap ROWS UNBOUNDED PRECEDING) AS cum,
+             sum(n) OVER (PARTITION BY PULocationID, hour, gap IS NULL) AS tot FROM v)
+SELECT PULocationID, hour, CAST(sum(n) AS BIGINT) AS trips, CAST(coalesce(sum(n) FILTER (WHERE gap IS NULL), 0) AS BIGINT) AS no_dropoff,
+       CAST(min(gap) FILTER (WHERE cum * 2 >= tot) AS DOUBLE) AS median_gap, CAST(min(gap) FILTER (WHERE cum * 10 >= tot * 9) AS DOUBLE) AS p90_gap
+FROM c GROUP BY 1, 2
+"""
+)
+
 PASSENGER_DISTRIBUTION_SQL = _with_silver(
     """
 SELECT passenger_count, CAST(count(*) AS BIGINT) AS trips, count(*) / sum(count(*)) OVER () AS share,
