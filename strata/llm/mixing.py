@@ -78,7 +78,7 @@ def mixed_sizes(
 
     The taken words of a source add up to its target, rounded down. A null source is a
     source of its own; an empty or null text has size 0 and is never taken. The same
-    rows give the same result on every run; rows with equal keys may trade places.
+    rows give the same result on every run and however they are partitioned.
     """
     shuffled = F.xxhash64(F.lit(seed), F.col(key).cast("string"), F.col(source))
     sizes = stored(
@@ -103,7 +103,7 @@ def mixed_sizes(
     targets = water_filled_targets(totals, max_epochs=max_epochs).withColumnsRenamed({"source": "_t"}).drop("weight")
     offsets = buckets.join(targets, F.col("_s").eqNullSafe(F.col("_t")))
     inside = (
-        Window.partitionBy("source", "_bucket").orderBy("_at", "_id").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy("source", "_bucket").orderBy("_at", "_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     )
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(0))
     # Words that the extra, partial pass over the source still has to give.

@@ -19,9 +19,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Candidates are sent once for each block of queries, so these blocks are as large as memory allows.
+from strata.llm.storage import one_row_per_key
+
+# Candidates are sent once for each block of queries, so these blocks are as large as memory allows:
+# so many rows, or fewer if the vectors of a block take up more than BLOCK_BYTES.
 QUERY_BLOCK = 8192
 CANDIDATE_BLOCK = 16384
+BLOCK_BYTES = 16 << 20
+# Sums of so many products of two 8-bit codes are exact in single precision.
+EXACT_IN_FLOAT = 2**24 // 127**2
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -30,11 +36,11 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
 
 
 def _quantized(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """8-bit codes (held as floats, which multiply them exactly), their scale, and the
+    """8-bit codes (held as floats wide enough to multiply them exactly), their scale, and the
     length of the rounding error of each row."""
     scale = np.abs(unit).max(axis=1, keepdims=True) / 127
     codes = np.rint(unit / scale)
-    return codes.astype(np.float32), scale[:, 0], np.linalg.norm(unit - codes * scale, axis=1)
+    return codes.astype(np.float32 if codes.shape[1] <= EXACT_IN_FLOAT else np.float64), scale[:, 0], np.linalg.norm(unit - codes * scale, axis=1)
 
 
 def _cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -120,13 +126,15 @@ def nearest_neighbours(
     ``queries`` says which rows of ``vectors`` are queries; candidates are all rows but
     those with the query's own key. Ties go to the smaller key. Unusable vectors and
     null keys take no part; vectors of another length than a query's are no
-    candidates for it. Repeated rows are repeated candidates.
+    candidates for it. Of rows that share a key one takes part, that with the smallest vector.
     """
     rows = vectors.select(
         F.col(key).cast("bigint").alias("id"), F.col(vector).alias("vector"), queries.alias("is_query")
     ).where(F.col("id").isNotNull() & usable("vector"))
-    counts = rows.agg(F.count(F.lit(1)).alias("n"), F.count_if("is_query").alias("q")).first()
-    q_blocks, c_blocks = -(-counts["q"] // QUERY_BLOCK) or 1, -(-counts["n"] // CANDIDATE_BLOCK) or 1
+    rows = one_row_per_key(rows, "id")
+    counts = rows.agg(F.count(F.lit(1)).alias("n"), F.count_if("is_query").alias("q"), F.max(F.size("vector")).alias("dim")).first()
+    fit = max(1, BLOCK_BYTES // (4 * (counts["dim"] or 1)))
+    q_blocks, c_blocks = -(-counts["q"] // min(fit, QUERY_BLOCK)) or 1, -(-counts["n"] // min(fit, CANDIDATE_BLOCK)) or 1
 
     def dealt(n: int, salt: int) -> Column:
         return F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(n)).cast("int")

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
-from strata.llm.storage import stored
+from strata.llm.storage import stored, unused_name
 from strata.llm.words import mix, shingles, words_of
 
 WORDS = 5
@@ -116,8 +116,8 @@ def _profiles(runs: int, rate: float):
                 longs = pa.list_(pa.int64())
                 columns = [pa.array(nodes, pa.int64()), pa.array(sizes, pa.int32()), pa.array(sketches, pa.binary())]
                 columns += [pa.array(paths, longs), pa.array(later, pa.list_(longs))]
-                names = ["id", "node", "n", "sketch", "paths", "later"]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(w)), *columns], names)
+                names = ["id", "place", "node", "n", "sketch", "paths", "later"]
+                yield pa.RecordBatch.from_arrays([*(batch.column(i).slice(at, len(w)) for i in (0, 2)), *columns], names)
 
     return work
 
@@ -275,32 +275,27 @@ def _compare(similarity: float):
     return work
 
 
-def near_duplicates(
-    docs: DataFrame, *, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY, recall: float = RECALL
-) -> DataFrame:
-    """One row per row of ``docs``: ``key``, ``class_id`` (the smallest key it is connected to by
-    links), ``class_size`` and ``links`` (other texts, copies included, with a Jaccard
-    similarity of ``similarity`` or more).
+def _text_hash(text: Column) -> Column:
+    return F.xxhash64(F.coalesce(text, F.lit("")))
 
-    A text of fewer than five words is one run of all its words. Texts without any,
-    empty and null ones too, have no links and are classes of their own. Rows that
-    share a key and a text are copies of each other. A text that only rows with null keys
-    hold is linked to its copies alone.
-    """
+
+def _classes(docs: DataFrame, key: str, text: str, similarity: float, recall: float) -> DataFrame:
+    """Every row's ``id`` and text hash (``place``) with its class (``component``, null for a text
+    without words), ``class_id``, ``class_size`` and ``links``."""
     runs = runs_for(recall, similarity)
     kind = docs.schema[key].dataType.simpleString()
-    read = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    read = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), _text_hash(F.col(text)).alias("place"))
     profiles = stored(
         read.mapInArrow(
             _profiles(runs, RATE),
-            f"id {kind}, node bigint, n int, sketch binary, paths array<bigint>, later array<array<bigint>>",
+            f"id {kind}, place bigint, node bigint, n int, sketch binary, paths array<bigint>, later array<array<bigint>>",
         ),
         "profiles",
     )
     worded = profiles.where("node IS NOT NULL")
     nodes = stored(
         worded.groupBy("node").agg(
-            F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"),
+            F.min("id").alias("id"), F.min("place").alias("place"), F.count(F.lit(1)).alias("copies"),
             *(F.first(c).alias(c) for c in ("n", "sketch", "paths", "later")),
         ),
         "nodes",
@@ -310,8 +305,11 @@ def near_duplicates(
     clusters = connected_components(close)
 
     sizes = clusters.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    grouped = clusters.join(sizes, "component").join(nodes.select("node", "id", "copies"), "node")
-    sets = grouped.join(read, "id").select("component", "node", "copies", "size", "text").mapInArrow(
+    # A node's text is read again by its smallest key, or by its hash where no row of it has a key.
+    address = F.when(F.col("id").isNotNull(), F.xxhash64("id")).otherwise(F.col("place")).alias("address")
+    texts = read.where("id IS NOT NULL").unionByName(read.where("id IS NULL").dropDuplicates(["text"])).select(address, "text")
+    grouped = clusters.join(sizes, "component").join(nodes.select("node", address, "copies"), "node")
+    sets = grouped.join(texts, "address").select("component", "node", "copies", "size", "text").mapInArrow(
         _members, "component bigint, node bigint, copies bigint, size bigint, members binary"
     )
     tiles = _in_blocks(sets, "component", "node", BLOCK).select("component", "low", "high", "own", "node", "copies", "members")
@@ -329,17 +327,44 @@ def near_duplicates(
     )
     classes = found.groupBy("component").agg(F.min("id").alias("class_id"), F.sum("copies").alias("class_size"))
     found = found.join(classes, "component").select(
-        "node", "class_id", "class_size", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")
+        "node", "component", "class_id", "class_size", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")
     )
     alone = {"class_id": F.coalesce("class_id", "id"), "class_size": F.coalesce("class_size", F.lit(1)), "links": F.coalesce("links", F.lit(0))}
-    return (
-        profiles.select("id", "node").join(found, "node", "left").withColumns(alone).select(F.col("id").alias(key), "class_id", "class_size", "links")
-    )
+    return profiles.select("id", "place", "node").join(found, "node", "left").withColumns(alone).drop("node")
+
+
+def near_duplicates(
+    docs: DataFrame, *, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY, recall: float = RECALL
+) -> DataFrame:
+    """One row per row of ``docs``: ``key``, ``class_id`` (the smallest key it is connected to by
+    links), ``class_size`` and ``links`` (other texts, copies included, with a Jaccard
+    similarity of ``similarity`` or more).
+
+    A text of fewer than five words is one run of all its words. Texts without any,
+    empty and null ones too, have no links and are classes of their own. Rows that
+    share a key and a text are copies of each other. Null keys are no smaller than others; a
+    class in which every key is null has a null ``class_id``.
+    """
+    return _classes(docs, key, text, similarity, recall).select(F.col("id").alias(key), "class_id", "class_size", "links")
 
 
-def drop_near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """``docs`` with one text of each class, that with the smallest key. Rows that share a key
-    go only if all of them have an earlier text in their class; rows with null keys stay."""
-    found = near_duplicates(docs, key=key, text=text, **options)
-    gone = found.groupBy(key).agg(F.bool_and(F.col(key) > F.col("class_id")).alias("later")).where("later")
-    return docs.join(gone.select(key), key, "left_anti").select(*docs.columns)
+def drop_near_duplicates(
+    docs: DataFrame, *, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY, recall: float = RECALL
+) -> DataFrame:
+    """``docs`` with one row of each class, that with the smallest key; null keys come last.
+
+    A row is known by its key and text together, so near copies that share a key, or have none,
+    are told apart. Texts without words all stay.
+    """
+    first = F.struct(F.col("id").isNull().alias("last"), "id", "place")
+    found = stored(_classes(docs, key, text, similarity, recall).where("class_size > 1").select("component", "id", "place"), "near-copies")
+    stays = found.groupBy("component").agg(F.min(first).alias("first")).withColumnRenamed("component", "of")
+    rows = found.groupBy("component", "id", "place").agg(F.count(F.lit(1)).alias("rows")).join(stays, F.col("component") == F.col("of"))
+    judged = stored(rows.select(F.col("id").alias("_id"), F.col("place").alias("_place"), "rows", first.eqNullSafe(F.col("first")).alias("kept")), "judged")
+    same = F.col(key).eqNullSafe(F.col("_id")) & (_text_hash(F.col(text)) == F.col("_place"))
+    twice = judged.where("kept AND rows > 1")
+    if twice.isEmpty():
+        return docs.join(judged.where("NOT kept"), same, "left_anti")
+    once = unused_name(docs, "_place_")
+    repeated = docs.join(twice, same, "left_semi").withColumn(once, _text_hash(F.col(text))).dropDuplicates([key, once]).drop(once)
+    return docs.join(judged.where("NOT kept OR rows > 1"), same, "left_anti").unionByName(repeated)

@@ -117,11 +117,32 @@ def test_rows_that_share_a_key_are_told_apart_by_their_texts(spark):
     rows = [(1, a), (2, b), (5, a), (5, c), (7, near), (None, b), (None, c + " end"), (2, b)]
     df = spark.createDataFrame(rows, "doc_id int, text string").repartition(3)
     left = exact_dedup.drop_exact_duplicates(df).collect()
-    assert sorted(map(str, left)) == sorted(str(spark_row) for spark_row in df.collect() if tuple(spark_row) not in {(5, a), (None, b)})
+    assert Counter(map(tuple, left)) == Counter(set(rows) - {(5, a), (None, b)})  # one of the two equal rows stays
     found = {(r["doc_id"], r["class_id"], r["links"]) for r in ngram_join.near_duplicates(df).collect()}
-    assert {(1, 1, 2), (5, 1, 2), (7, 1, 2), (2, 2, 2), (5, 5, 0)} <= found
-    kept = {tuple(r) for r in ngram_join.drop_near_duplicates(df).collect()}
-    assert (5, c) in kept and (7, near) not in kept and (1, a) in kept
+    assert {(1, 1, 2), (5, 1, 2), (7, 1, 2), (2, 2, 2), (5, 5, 1), (None, 5, 1)} <= found
+    kept = Counter(tuple(r) for r in ngram_join.drop_near_duplicates(df).collect())
+    assert kept == Counter([(1, a), (2, b), (5, c)])
+
+
+def test_near_copies_without_keys_or_with_a_shared_one_are_linked(spark):
+    rng = random.Random(12)
+    a, b = prose(rng, 80), prose(rng, 80)
+    rows = [(None, a), (None, a + " one"), (None, a + " two"), (None, a), (9, b), (9, b + " end"), (9, "apart"), (None, ""), (None, None)]
+    df = spark.createDataFrame(rows, "doc_id int, text string")
+    for parts in (1, 4):
+        found = Counter(tuple(r) for r in ngram_join.near_duplicates(df.repartition(parts)).collect())
+        assert found == Counter({(None, None, 4, 3): 4, (9, 9, 2, 1): 2, (9, 9, 1, 0): 1, (None, None, 1, 0): 2})
+        kept = [tuple(r) for r in ngram_join.drop_near_duplicates(df.repartition(parts)).collect()]
+        assert len(kept) == 5 and {(9, "apart"), (None, ""), (None, None)} < set(kept)
+        assert sum(t in (a, a + " one", a + " two") for _, t in kept) == sum(t in (b, b + " end") for _, t in kept) == 1
+
+
+def test_mixes_of_rows_that_share_a_key_agree_between_runs(spark):
+    rng = random.Random(6)
+    rows = [(rng.choice([1, 2, None]), "word " * rng.randint(0, 30), rng.choice("abc")) for _ in range(200)]
+    df = spark.createDataFrame(rows, "doc_id int, text string, source string")
+    first, *others = [Counter(tuple(r) for r in mixing.mixed_sizes(df.repartition(n)).collect()) for n in (1, 3, 8)]
+    assert all(first == other for other in others) and sum(first.values()) == 200
 
 
 def test_repeated_rows_and_null_keys_pass_through_the_stages_once(spark):
