@@ -5,8 +5,8 @@ words choose, so that a passage pasted into the middle of a paragraph gives the
 units wherever it stands. Units are normalised (words without case or punctuation) and
 hashed, and the digests are grouped over the whole corpus. The document with the
 smallest key keeps a repeated unit, at its first place; all others lose it. A line that
-is repeated as a whole goes whatever its length. Inside other lines, runs of repeated
-units are cut only when they hold ``min_words`` words together, so sentences keep their stock
+is a whole line elsewhere too goes whatever its length. Otherwise runs of repeated units are
+cut only when they hold ``min_words`` words together, so sentences keep their stock
 phrases. Lines without any word stay. Positions refer to the original text.
 """
 
@@ -85,8 +85,9 @@ def _units(w: Words) -> Units:
 
 def _digests(min_words: int):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """(digest, id) once for each distinct unit of a document, and for each line of several
-        units that is too short to be cut as a run of them."""
+        """(digest, id, is_line) once for each distinct unit of a document, and for each line of
+        several units that is too short to be cut as a run of them. ``is_line`` tells whether the
+        document has it as a whole line."""
         for batch in batches:
             ids = batch.column(0)
             for at, w in words_of(batch.column(1)):
@@ -95,12 +96,14 @@ def _digests(min_words: int):
                 first = u.starts[np.searchsorted(u.line, np.flatnonzero(short))]
                 digests = np.concatenate([u.digests, u.line_digests[short]])
                 text = np.searchsorted(w.first, np.concatenate([u.starts, first]), side="right") - 1
-                order = np.lexsort((digests, text))
-                text, digests = text[order], digests[order]
+                is_line = np.concatenate([u.line_units[u.line] == 1, np.ones(len(first), bool)])
+                order = np.lexsort((~is_line, digests, text))
+                text, digests, is_line = text[order], digests[order], is_line[order]
                 new = np.ones(len(text), bool)
                 new[1:] = (text[1:] != text[:-1]) | (digests[1:] != digests[:-1])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(digests[new].view(np.int64)), ids.take(pa.array(text[new] + at))], ["digest", "id"]
+                    [pa.array(digests[new].view(np.int64)), ids.take(pa.array(text[new] + at)), pa.array(is_line[new])],
+                    ["digest", "id", "is_line"],
                 )
 
     return work
@@ -118,16 +121,15 @@ def _runs(flags: np.ndarray) -> Iterator[tuple[int, int]]:
     return zip(edges[::2], edges[1::2], strict=True)
 
 
-def _spans(w: Words, t: int, u: Units, elsewhere: np.ndarray, min_words: int) -> list[tuple[int, int]]:
-    """Byte ranges of text ``t`` to remove: repeated lines, and long runs of repeated units."""
+def _spans(w: Words, t: int, u: Units, elsewhere: np.ndarray, lines: np.ndarray, min_words: int) -> list[tuple[int, int]]:
+    """Byte ranges of text ``t`` to remove: repeated lines, and long runs of repeated units.
+    Earlier documents hold the units ``elsewhere``, and ``lines`` as whole lines."""
     a, b = np.searchsorted(u.starts, w.first[t : t + 2])
     if a == b:
         return []
     starts, sizes, line = u.starts[a:b], u.sizes[a:b], u.line[a:b]
     repeated = _repeated(u.digests[a:b], elsewhere)
-    # A line of one unit can also repeat a part of a longer line.
-    whole = _repeated(u.line_digests[line[0] : line[-1] + 1], elsewhere)[line - line[0]]
-    gone = whole | (repeated & (u.line_units[line] == 1))
+    gone = _repeated(u.line_digests[line[0] : line[-1] + 1], lines)[line - line[0]]
     for i, j in _runs(repeated):
         if sizes[i:j].sum() >= min_words:
             gone[i:j] = True
@@ -137,17 +139,17 @@ def _spans(w: Words, t: int, u: Units, elsewhere: np.ndarray, min_words: int) ->
 def _cut(min_words: int):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = [n for n in batch.schema.names if n != "_elsewhere"]
-            texts, known = batch.column("_text"), batch.column("_elsewhere")
+            keep = [n for n in batch.schema.names if n not in ("_elsewhere", "_lines")]
+            texts, known = batch.column("_text"), (batch.column("_elsewhere"), batch.column("_lines"))
             clean, removed = [], []
             for at, w in words_of(texts):
                 units = _units(w)
                 for t in range(len(w)):
-                    listed = known[at + t].values
-                    elsewhere = listed.to_numpy().view(np.uint64) if listed is not None else np.empty(0, np.uint64)
+                    listed = [k[at + t].values for k in known]
+                    elsewhere, lines = (x.to_numpy().view(np.uint64) if x is not None else np.empty(0, np.uint64) for x in listed)
                     base, raw = int(w.bounds[t]), w.data[w.bounds[t] : w.bounds[t + 1]].tobytes()
                     parts, spans, done, chars = [], [], 0, 0
-                    for a, b in _spans(w, t, units, elsewhere, min_words):
+                    for a, b in _spans(w, t, units, elsewhere, lines, min_words):
                         before, gone = raw[done : a - base].decode(), raw[a - base : b - base].decode()
                         start = chars + len(before)
                         chars, done = start + len(gone), b - base
@@ -173,11 +175,13 @@ def without_repeats(
     """
     rows = docs.select(F.col(key).alias("_id"), F.col(text).alias("_text"))
     kind = docs.schema[key].dataType.simpleString()
-    units = rows.where(F.col("_id").isNotNull()).mapInArrow(_digests(min_words), f"digest bigint, id {kind}")
+    units = rows.where(F.col("_id").isNotNull()).mapInArrow(_digests(min_words), f"digest bigint, id {kind}, is_line boolean")
     units = stored(units, "units")
-    owners = units.groupBy("digest").agg(F.min("id").alias("owner"), F.max("id").alias("last")).where("owner < last")
-    lost = units.join(owners.select("digest", "owner"), "digest").where("owner < id")
-    lists = lost.groupBy("id").agg(F.collect_set("digest").alias("_elsewhere"))
-    joined = rows.join(lists, rows["_id"] == lists["id"], "left").select("_id", "_text", "_elsewhere")
+    first_line = F.min(F.when(F.col("is_line"), F.col("id"))).alias("line_owner")
+    owners = units.groupBy("digest").agg(F.min("id").alias("owner"), first_line, F.max("id").alias("last")).where("owner < last")
+    lost = units.join(owners.select("digest", "owner", "line_owner"), "digest").where("owner < id")
+    again = F.when(F.col("is_line") & (F.col("line_owner") < F.col("id")), F.col("digest"))
+    lists = lost.groupBy("id").agg(F.collect_set("digest").alias("_elsewhere"), F.collect_set(again).alias("_lines"))
+    joined = rows.join(lists, rows["_id"] == lists["id"], "left").select("_id", "_text", "_elsewhere", "_lines")
     out = joined.mapInArrow(_cut(min_words), f"_id {kind}, _text string, _removed array<struct<start:int,end:int>>")
     return out.select(F.col("_id").alias(key), F.col("_text").alias(text), F.col("_removed").alias(removed))

@@ -121,7 +121,14 @@ def _hits(text: str, automaton: ahocorasick.Automaton) -> float:
             hits[start] = max(hits.get(start, (0.0, 0)), (weight, end))
         else:
             covered.append((start, end))
-    return sum(w for a, (w, b) in hits.items() if not any(s <= a and b <= e for s, e in covered))
+    # Both in text order: of the exceptions begun so far, the one that ends last decides.
+    covered.sort(reverse=True)
+    total, furthest = 0.0, 0
+    for start, (weight, end) in sorted(hits.items()):
+        while covered and covered[-1][0] <= start:
+            furthest = max(furthest, covered.pop()[1])
+        total += weight if end > furthest else 0.0
+    return total
 
 
 def _density(text: str, automaton: ahocorasick.Automaton) -> float:

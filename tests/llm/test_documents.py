@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -230,6 +231,38 @@ def test_short_repeated_lines_go_but_stock_phrases_inside_lines_stay(spark):
     assert got == {0: texts[0], 1: f"\n{own[1]}\n", 2: texts[2], 3: f"\n{own[0][:30]}"}
 
 
+def test_exactly_the_lines_that_stood_before_go(spark):
+    rng = random.Random(21)
+    stock = [prose(rng, n) for n in (1, 2, 3, 5, 9, 14, 20, 24)]
+    texts = []
+    for _ in range(60):
+        lines = [rng.choice(stock) if rng.random() < 0.5 else prose(rng, rng.randint(1, 20)) for _ in range(6)]
+        lines[rng.randrange(6)] += " " + " ".join(rng.choice(stock).split()[:4])  # part of a longer line, not a line
+        texts.append("\n".join(lines))
+    seen, want = set(), []
+    for text in texts:
+        left = []
+        for line in text.split("\n"):
+            left.append("" if tuple(words(line)) in seen else line)
+            seen.add(tuple(words(line)))
+        want.append(left)
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(4)
+    # With no run long enough, only whole lines go.
+    got = by_id(substrings.without_repeats(df, min_words=10_000))
+    # Neighbouring lines go together with the line break between them.
+    assert ["".join(got[i]["text"].split("\n")) for i in range(60)] == ["".join(left) for left in want]
+
+
+def test_exceptions_are_matched_in_time_linear_in_the_text():
+    def seconds(n):
+        text, began = "trash can idiot " * n, time.perf_counter()
+        assert toxicity.hit_weight(text) == 2.0 * n
+        return time.perf_counter() - began
+
+    seconds(100)
+    assert seconds(40_000) < 40 * max(seconds(4_000), 0.01)
+
+
 def test_toxicity_folds_look_alikes_and_knows_exceptions():
     weight = toxicity.hit_weight
     assert weight("You IDIOT!") == weight("you 1d10t") == weight("you іdіоt") == weight("idiots") > 0
