@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from strata.operators.lookups import decode_code, enrich_zone, zone_as_of
 from strata.functions import dates
-from strata.operators import graph, profiling, quality, scd, summaries
-from strata.plans import bronze, gold, maintenance, models, profile, reports, silver
+from strata.operators import graph, names, profiling, quality, scd, summaries
+from strata.operators.table_diff import assert_same_rows
+from strata.plans import bronze, gold, layout, maintenance, models, profile, reports, silver
 from strata.sinks.parquet import write_table
 from strata.sinks.versions import next_version, read_published
 from strata.schemas import CODE_DICTIONARY, MEASURES, TRIP_COLUMNS, TRIP_SCHEMA
@@ -467,6 +468,27 @@ def gold_rolling_charge_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return found.select(F.col("last").alias("pickup_date"), F.col("n").alias("trips"), "p50", "p90", "p99")
 
 
+def zone_name_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Zones of the lookup and its revisions whose names are at most two edits apart."""
+    named = zone_lookup(spark, root).select(F.col("LocationID").cast("bigint"), "Zone")
+    named = named.unionByName(zone_revisions(spark, root).select(F.col("LocationID").cast("bigint"), "Zone"))
+    found = names.similar_names(named, key="LocationID", name="Zone")
+    return found.withColumnsRenamed({"key_a": "location_a", "key_b": "location_b"})
+
+
+def silver_clustered_layout(spark: SparkSession, root: str) -> DataFrame:
+    """Silver rewritten so that zones and days lie together, and what a lookup of either then reads.
+
+    Fails if the rewritten table doesn't hold Silver's rows.
+    """
+    ws, silver_rows = new_workspace(spark, "clustered"), silver_trips(spark, root)
+    write_table(silver_rows, f"{ws}/trips_cleaned")
+    written = spark.read.parquet(f"{ws}/trips_cleaned")
+    layout.write_clustered(written, f"{ws}/trips_clustered")
+    assert_same_rows(written, spark.read.parquet(f"{ws}/trips_clustered"))
+    return layout.lookup_costs(spark, f"{ws}/trips_clustered")
+
+
 # ---------------------------------------------------------------- zone-flow graph
 
 
