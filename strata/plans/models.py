@@ -222,24 +222,27 @@ def demand_forecast(silver: DataFrame, as_of: dt.date, weeks: int = 52) -> DataF
 def fare_anomaly_scores(silver: DataFrame) -> DataFrame:
     """Score each trip by how far its charge lies from comparable trips.
 
-    Comparable trips share the route (pick-up, drop-off zone) and a distance band
-    (half-octaves of miles). The score is |total - median| / (p75 - p25) of the
-    group, with exact group quantiles; a group without spread scores 0 when the
-    charge equals its median and is left null otherwise.
+    Comparable trips share the route (pick-up, drop-off zone) and a distance band (half-octaves
+    of miles). Both the charge and the charge per minute are set against the group's: a value's
+    deviation is |value - median| / (p75 - p25) with exact group quantiles, and the score is the
+    larger of the two. So a usual charge for a trip of unusual length stands out as well. A spread
+    counts as a twentieth of the median at least, which gives trips of uniform groups a score
+    too. Trips that take no time are taken to last six seconds.
     """
     band = F.floor(F.log2(F.col("trip_distance") + F.lit(1.0)) * F.lit(2.0)).cast("int")
-    keyed = silver.withColumn("distance_band", band)
+    per_minute = F.col("total_amount") / F.greatest(dates.duration_minutes(), F.lit(0.1))
+    keyed = silver.withColumns({"distance_band": band, "_per_minute": per_minute})
     keys = ["PULocationID", "DOLocationID", "distance_band"]
-    stats = exact_quantiles(keyed, keys, "total_amount", {"p25": 0.25, "median": 0.5, "p75": 0.75})
-    stats = stats.select(*[F.col(k).alias("_" + k) for k in keys], "p25", "median", "p75")
-    # One row per route and band: materialise it once, then broadcast it if its
-    # size allows, so the trips are not shuffled to meet their group's figures.
     ensure_checkpoint_dir(silver.sparkSession)
-    stats = bounded_broadcast(stats.checkpoint(eager=True), 5_000_000)
-    cond = [F.col(k).eqNullSafe(F.col("_" + k)) for k in keys]
-    joined = keyed.join(stats, cond, "left").drop(*["_" + k for k in keys])
-    spread = F.col("p75") - F.col("p25")
-    dev = F.abs(F.col("total_amount") - F.col("median"))
-    score = F.when(spread > 0, dev / spread).when(dev == 0, F.lit(0.0))
-    return joined.withColumns({"expected_total": F.col("median"), "anomaly_score": score}).drop("p25", "median", "p75")
-
+    scores = []
+    for value, name in (("total_amount", "charge"), ("_per_minute", "rate")):
+        stats = exact_quantiles(keyed, keys, value, {"_low": 0.25, f"_{name}": 0.5, "_high": 0.75})
+        least = F.greatest(F.abs(f"_{name}") * 0.05, F.lit(0.01))
+        spread = F.greatest(F.col("_high") - F.col("_low"), least).alias(f"_{name}_spread")
+        # One row per route and band: materialised once, and broadcast if it is small.
+        stats = stats.select(*[F.col(k).alias("_" + k) for k in keys], f"_{name}", spread).checkpoint(eager=True)
+        cond = [F.col(k).eqNullSafe(F.col("_" + k)) for k in keys]
+        keyed = keyed.join(bounded_broadcast(stats), cond, "left").drop(*["_" + k for k in keys])
+        scores.append(F.abs(F.col(value) - F.col(f"_{name}")) / F.col(f"_{name}_spread"))
+    scored = keyed.withColumns({"expected_total": F.col("_charge"), "anomaly_score": F.greatest(*scores)})
+    return scored.drop("_per_minute", "_charge", "_rate", "_charge_spread", "_rate_spread")

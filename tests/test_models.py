@@ -60,3 +60,21 @@ def test_anomaly_scores_match_brute_force(spark, sf0001):
         n = len(vals)
         med = vals[int(np.ceil(0.5 * n)) - 1]
         assert (g["expected_total"] == med).all()
+
+
+def test_odd_charges_and_odd_durations_stand_out(spark):
+    import datetime as dt
+
+    from helpers import trips, zones
+    from strata.plans.silver import build_silver
+    from strata.sources.files import code_dictionary
+
+    start = dt.datetime(2025, 3, 4, 8)
+    usual = [{"total_amount": 18.0 + i % 5, "tpep_pickup_datetime": start, "tpep_dropoff_datetime": start + dt.timedelta(minutes=14 + i % 3)} for i in range(40)]
+    odd = [{**usual[0], "total_amount": 95.0}, {**usual[0], "tpep_dropoff_datetime": start + dt.timedelta(minutes=1)}, {**usual[0], "tpep_dropoff_datetime": start}]
+    uniform = [{"PULocationID": 2}] * 5 + [{"PULocationID": 2, "total_amount": 40.0}]
+    silver = build_silver(trips(spark, *usual, *odd, *uniform), zones(spark), code_dictionary(spark))
+    rows = sorted(models.fare_anomaly_scores(silver).collect(), key=lambda r: r["anomaly_score"])
+    assert len(rows) == 49 and all(r["anomaly_score"] >= 0 for r in rows)
+    top = {(r["total_amount"], (r["tpep_dropoff_datetime"] - r["tpep_pickup_datetime"]).seconds // 60) for r in rows[-4:]}
+    assert top == {(95.0, 14), (18.0, 1), (18.0, 0), (40.0, 15)}

@@ -31,6 +31,7 @@ PAIRS = [
     (W.trip_exact_repeats, S.TRIP_EXACT_REPEATS_SQL),
     (W.trips_outside_period, S.TRIPS_OUTSIDE_PERIOD_SQL),
     (W.trips_negative_duration, S.TRIPS_NEGATIVE_DURATION_SQL),
+    (W.gold_zone_supply_gaps, S.ZONE_SUPPLY_GAPS_SQL),
     (W.gold_daily_zone_revenue, S.DAILY_ZONE_REVENUE_SQL),
     (W.gold_borough_monthly, S.BOROUGH_MONTHLY_SQL),
     (W.gold_payment_mix, S.PAYMENT_MIX_SQL),
