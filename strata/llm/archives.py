@@ -22,11 +22,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.storage import stored
+from strata.sources.storage import filesystem_of
 
 DATA, INDEX = "archive/data.warc.gz", "indexes/index.jsonl"
 # A package is closed once it holds so many bytes or records, which bounds its index.
@@ -77,7 +77,7 @@ def _packages(folder: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Write the partition's rows and name the finished packages. Names are new for
         every attempt, so a task that is run again leaves no half-written file in use."""
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = filesystem_of(folder)
         store.create_dir(root, recursive=True)
         rows = (row for batch in batches for part in _slices(batch) for row in part.to_pylist())
         row = next(rows, None)
@@ -167,7 +167,7 @@ def members(file: pa.NativeFile) -> list[Member]:
 
 def _locate(folder: str):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = filesystem_of(folder)
         for batch in batches:
             for name in batch.column("name").to_pylist():
                 with store.open_input_file(f"{root}/{name}") as file:
@@ -183,7 +183,7 @@ def _locate(folder: str):
 
 def _fetch(folder: str):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = filesystem_of(folder)
         file, opened = None, None
         for batch in batches:
             for part in _slices(batch):
