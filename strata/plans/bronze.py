@@ -11,10 +11,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.schemas import RUN_DATE_COLUMNS
+from strata.schemas import RUN_DATE_COLUMNS, TRIP_SCHEMA
 from strata.sinks.parquet import write_table
 from strata.sinks.versions import next_version
 from strata.sources.files import code_dictionary, read_parquet, read_zone_csv
+from strata.sources.zipped_csv import SOURCE_FILE, read_zipped_csv
 
 
 def run_date_parts(run_date: dt.date | str | None) -> tuple[str, str, str]:
@@ -93,6 +94,20 @@ def ingest_trips(
     return land_trips(trips, bronze_root, run_date, overwrite=overwrite, partitions=partitions)
 
 
+def ingest_zipped_csv(spark: SparkSession, folder: str, bronze_root: str, run_date: dt.date | str | None = None) -> DataFrame:
+    """Land trip files that arrive as CSV inside ZIP archives; returns good and bad lines per file.
+
+    Good lines go to ``{bronze_root}/trips`` with the name of their file. Lines that can't be read go to
+    ``{bronze_root}/trips_unreadable`` instead. Both tables are replaced, so a rerun lands nothing twice.
+    """
+    good, bad = read_zipped_csv(spark, folder, TRIP_SCHEMA)
+    land_trips(good, bronze_root, run_date)
+    write_table(bad, f"{bronze_root}/trips_unreadable")
+    landed = spark.read.schema(good.schema).parquet(f"{bronze_root}/trips").select(SOURCE_FILE, F.lit(1).alias("good"), F.lit(0).alias("bad"))
+    rejected = spark.read.schema(bad.schema).parquet(f"{bronze_root}/trips_unreadable").select(SOURCE_FILE, F.lit(0).alias("good"), F.lit(1).alias("bad"))
+    return landed.unionByName(rejected).groupBy(SOURCE_FILE).agg(F.sum("good").alias("good_lines"), F.sum("bad").alias("bad_lines"))
+
+
 def land_zones(zones: DataFrame, bronze_root: str) -> int:
     """Write the zone dimension unpartitioned (zones carry no date stamp)."""
     return write_table(zones, f"{bronze_root}/zones")

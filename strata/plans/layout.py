@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import dates
-from strata.plans.maintenance import _filesystem, list_data_files
+from strata.plans.maintenance import list_data_files
+from strata.sources.storage import filesystem_of
 
 # Row groups of a small table; a large one gets as many as its size asks for.
 LEAST_ROW_GROUPS = 100
@@ -59,7 +60,7 @@ def _ranges(columns: list[str]):
         for batch in batches:
             rows = []
             for path in batch.column(0).to_pylist():
-                files, inside = _filesystem(path)
+                files, inside = filesystem_of(path)
                 with files.open_input_file(inside) as f:
                     meta = pq.ParquetFile(f).metadata
                 places = {meta.schema.column(i).path: i for i in range(meta.num_columns)}

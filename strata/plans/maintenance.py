@@ -19,6 +19,7 @@ from strata.operators.table_diff import assert_same_rows
 from strata.sinks.parquet import assert_disjoint, write_table
 from strata.sinks.versions import Draft, read_published
 from strata.sources.files import read_parquet
+from strata.sources.storage import filesystem_of
 
 CODEC_AUDIT_TYPE = "file string, row_group int, column string, codec string, rows bigint"
 FOOTER_TYPE = "path string, row_group int, column string, codec string, rows bigint, bytes bigint"
@@ -36,18 +37,6 @@ def list_data_files(spark: SparkSession, root: str) -> DataFrame:
     return files
 
 
-def _filesystem(path: str):
-    """A pyarrow filesystem and in-filesystem path for a Spark file URI."""
-    import pyarrow.fs as pafs
-    from urllib.parse import unquote, urlparse
-
-    u = urlparse(path)
-    if u.scheme in ("", "file"):
-        return pafs.LocalFileSystem(), unquote(u.path)
-    # Spark names S3 by its connector, pyarrow by its plain scheme.
-    return pafs.FileSystem.from_uri("s3" + path[3:] if u.scheme in ("s3a", "s3n") else path)
-
-
 def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each file path, one row per row group and leaf column with its codec."""
     import pyarrow.fs as pafs
@@ -57,7 +46,7 @@ def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         rows = {c: [] for c in out_cols}
         for path in batch.column(0).to_pylist():
-            fs, p = _filesystem(path)
+            fs, p = filesystem_of(path)
             with fs.open_input_file(p) as f:
                 meta = pq.ParquetFile(f).metadata
                 for g in range(meta.num_row_groups):
