@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 from strata.operators.lookups import decode_code, enrich_zone, zone_as_of
 from strata.functions import dates
 from strata.operators import graph, names, profiling, quality, scd, summaries
+from strata.operators.dependencies import column_dependencies
+from strata.operators.sampling import amount_sample
 from strata.operators.table_diff import assert_same_rows
 from strata.plans import bronze, gold, layout, maintenance, models, profile, reports, silver
+from strata.plans.star_schema import publish_star_schema
 from strata.sinks.parquet import write_table
 from strata.sinks.versions import next_version, read_published
 from strata.schemas import CODE_DICTIONARY, MEASURES, TRIP_COLUMNS, TRIP_SCHEMA
@@ -252,6 +255,12 @@ def gold_peak_trips_under_way(spark: SparkSession, root: str) -> DataFrame:
     return gold.peak_trips_under_way(silver_trips(spark, root))
 
 
+def gold_star_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Silver written as a table of trips with five dimensions, and what each key of the trips finds."""
+    store = f"{new_workspace(spark, 'star-schema')}/star"
+    return publish_star_schema(silver_trips(spark, root), zone_lookup(spark, root), code_dictionary(spark), store)
+
+
 def approx_distinct_destinations(spark: SparkSession, root: str) -> DataFrame:
     return gold.approx_distinct_destinations(silver_trips(spark, root))
 
@@ -383,6 +392,25 @@ def trip_exact_repeats(spark: SparkSession, root: str) -> DataFrame:
     return quality.exact_repeats(raw_trips(spark, root))
 
 
+# Codes and charges that follow from the meter's rules; measured amounts and times are left out.
+RULED_COLUMNS = [
+    "VendorID", "passenger_count", "RatecodeID", "store_and_fwd_flag", "PULocationID", "DOLocationID", "payment_type",
+    "extra", "mta_tax", "tolls_amount", "improvement_surcharge", "congestion_surcharge", "Airport_fee", "cbd_congestion_fee",
+]
+
+
+def trip_column_dependencies(spark: SparkSession, root: str) -> DataFrame:
+    """Which codes and charges of the raw trips follow from one or two others."""
+    return column_dependencies(raw_trips(spark, root), RULED_COLUMNS)
+
+
+def charge_audit_sample(spark: SparkSession, root: str) -> DataFrame:
+    """A hundred trips per pick-up borough to audit, every dollar charged being equally likely to be checked."""
+    ties = [c for c in TRIP_COLUMNS if c != dates.PICKUP]
+    trips = silver_trips(spark, root).select("Borough", *TRIP_COLUMNS)
+    return amount_sample(trips, group="Borough", amount="total_amount", at=dates.PICKUP, ties=ties)
+
+
 def trips_outside_period(spark: SparkSession, root: str) -> DataFrame:
     t = raw_trips(spark, root)
     return t.where(~dates.in_period("2025-01-01", "2026-01-01")).withColumn("pickup_month", dates.pickup_month())

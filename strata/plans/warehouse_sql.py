@@ -508,3 +508,43 @@ SELECT CAST(LocationID AS INTEGER) AS LocationID, CAST(component AS INTEGER) AS
 FROM comp
 """
 )
+
+_PICKUP_ORDER = "tpep_pickup_datetime, " + ", ".join(
+    f'"{c}" NULLS FIRST' for c in TRIP_COLUMNS if c != "tpep_pickup_datetime"
+)
+CHARGE_AUDIT_SAMPLE_SQL = f"""
+WITH weighed AS (
+  SELECT *, CAST(floor(total_amount * 100 + 0.5) AS BIGINT) AS cents FROM ({SILVER_TRIPS_SQL}) WHERE isfinite(total_amount)
+),
+lined AS (
+  SELECT *, sum(cents) OVER (PARTITION BY Borough) AS total, sum(cents) OVER (
+    PARTITION BY Borough ORDER BY {_PICKUP_ORDER}
+    ROWS UNBOUNDED PRECEDING
+  ) AS upto
+  FROM weighed
+)
+SELECT Borough, CAST(point AS INTEGER) AS point, {_PLAIN_TRIPS}
+FROM lined JOIN range(100) AS points(point) ON (2 * point + 1) * total // 200 >= upto - cents AND (2 * point + 1) * total // 200 < upto
+"""
+
+STAR_SCHEMA_SQL = f"""
+WITH silver AS ({SILVER_TRIPS_SQL}),
+dictionary AS ({DICTIONARY_SQL}),
+listed AS (
+  SELECT 'pickup_zone' AS fact_key, CAST(LocationID AS BIGINT) AS code FROM zone_lookup
+  UNION ALL SELECT 'dropoff_zone', LocationID FROM zone_lookup
+  UNION ALL SELECT CASE category WHEN 'payment_type' THEN 'payment' WHEN 'RatecodeID' THEN 'rate' ELSE 'vendor' END, code FROM dictionary
+),
+used AS (
+  SELECT 'pickup_zone' AS fact_key, CAST(PULocationID AS BIGINT) AS code FROM silver
+  UNION ALL SELECT 'dropoff_zone', DOLocationID FROM silver
+  UNION ALL SELECT 'payment', payment_type FROM silver
+  UNION ALL SELECT 'rate', RatecodeID FROM silver
+  UNION ALL SELECT 'vendor', VendorID FROM silver
+)
+SELECT fact_key, (SELECT count(*) + 1 FROM listed l WHERE l.fact_key = u.fact_key) AS members, count(*) AS trips,
+       count(*) FILTER (NOT EXISTS (SELECT 1 FROM listed l WHERE l.fact_key = u.fact_key AND l.code = u.code)) AS missing
+FROM used u GROUP BY fact_key
+UNION ALL
+SELECT 'pickup_date', date_diff('day', min(tpep_pickup_datetime), max(tpep_pickup_datetime)) + 1, count(*), 0 FROM silver
+"""

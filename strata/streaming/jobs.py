@@ -25,7 +25,7 @@ def trip_stream(spark: SparkSession, source: str, *, max_files_per_trigger: int
     return reader.parquet(source)
 
 
-def _run(writer, available_now: bool) -> StreamingQuery:
+def run_stream(writer, available_now: bool) -> StreamingQuery:
     if available_now:
         writer = writer.trigger(availableNow=True)
     q = writer.start()
@@ -54,7 +54,7 @@ def land_bronze_stream(
         .partitionBy(*RUN_DATE_COLUMNS)
         .outputMode("append")
     )
-    return _run(writer.option("path", f"{bronze_root}/trips"), available_now)
+    return run_stream(writer.option("path", f"{bronze_root}/trips"), available_now)
 
 
 def clean_silver_stream(
@@ -76,14 +76,14 @@ def clean_silver_stream(
     stamped = integer_run_date(trip_stream(spark, source), run_date)
     silver_rows = build_silver(stamped, zones, dictionary)
     rejected = quarantine(trip_stream(spark, source))
-    q1 = _run(
+    q1 = run_stream(
         silver_rows.writeStream.format("parquet")
         .option("checkpointLocation", f"{checkpoint_root}/silver")
         .option("path", f"{silver_root}/trips_cleaned")
         .outputMode("append"),
         available_now,
     )
-    q2 = _run(
+    q2 = run_stream(
         rejected.writeStream.format("parquet")
         .option("checkpointLocation", f"{checkpoint_root}/quarantine")
         .option("path", f"{silver_root}/trips_quarantine")
@@ -116,7 +116,7 @@ def running_aggregate(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_overwrite_each_batch(output))
     )
-    return _run(writer, available_now)
+    return run_stream(writer, available_now)
 
 
 def hourly_zone_counts(stream_silver: DataFrame) -> tuple[list, list]:
@@ -147,7 +147,7 @@ def drop_repeats_stream(
         .option("path", output)
         .outputMode("append")
     )
-    return _run(writer, available_now)
+    return run_stream(writer, available_now)
 
 
 def late_window_counts(
@@ -179,7 +179,7 @@ def late_window_counts(
         .option("path", output)
         .outputMode("append")
     )
-    return _run(writer, available_now)
+    return run_stream(writer, available_now)
 
 
 def quality_monitor_stream(
@@ -231,11 +231,11 @@ def quality_monitor_stream(
         distinct_path(batch.agg(F.count(F.lit(1)).alias("_new_distinct")), batch_id)
 
     stream = trip_stream(spark, source)
-    q1 = _run(
+    q1 = run_stream(
         stream.writeStream.option("checkpointLocation", f"{checkpoint_root}/rules").foreachBatch(rule_counts),
         available_now,
     )
-    q2 = _run(
+    q2 = run_stream(
         stream.dropDuplicates(TRIP_COLUMNS)
         .writeStream.option("checkpointLocation", f"{checkpoint_root}/distinct")
         .foreachBatch(distinct_counts),

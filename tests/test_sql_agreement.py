@@ -53,6 +53,8 @@ PAIRS = [
     (W.gold_weekday_weekend, S.WEEKDAY_WEEKEND_SQL),
     (W.gold_peak_hour_per_zone, S.PEAK_HOUR_PER_ZONE_SQL),
     (W.gold_zone_profitability, S.ZONE_PROFITABILITY_SQL),
+    (W.gold_star_schema, S.STAR_SCHEMA_SQL),
+    (W.charge_audit_sample, S.CHARGE_AUDIT_SAMPLE_SQL),
     (W.bronze_publish_dictionary, S.DICTIONARY_PUBLISHED_SQL),
     (W.zone_dimension_history, S.ZONE_HISTORY_SQL),
     (W.zone_dimension_upsert, S.ZONE_UPSERT_SQL),
