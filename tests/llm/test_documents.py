@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from strata.llm import exact_dedup, licenses, mixing, ngram_join, substrings, toxicity
+from strata.llm import exact_dedup, license_texts, licenses, mixing, ngram_join, substrings, toxicity
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 SCHEMA = "doc_id bigint, text string, source string, _key string, `_times` int"
@@ -181,6 +181,44 @@ def test_licence_phrases_match_brute_force(spark):
     assert next(r["labels"] for r in rows if r["doc_id"] == 6) == "mit"
 
 
+GNU_NOTICE = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}
+Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."""
+
+
+def test_licence_versions_are_told_apart(spark):
+    bsd_3 = license_texts.BSD_CONDITIONS + license_texts.BSD_NAMES.replace("the copyright holder", "Some Made Up Company") + license_texts.BSD_DISCLAIMER
+    cases = {
+        GNU_NOTICE.format("General", "2"): "gpl,gpl-2.0",
+        GNU_NOTICE.format("General", "3"): "gpl,gpl-3.0",
+        GNU_NOTICE.format("Lesser General", "2.1"): "gpl,lgpl,lgpl-2.1",
+        GNU_NOTICE.format("Lesser General", "3"): "gpl,lgpl,lgpl-3.0",
+        GNU_NOTICE.format("Affero General", "3"): "agpl,agpl-3.0,gpl",
+        "This work is licensed under the GNU General Public License version 3.": "gpl,gpl-3.0",
+        "GNU General Public License, version 2": "gpl,gpl-2.0",
+        "GNU General Public License v3": "gpl,gpl-3.0",
+        "version 3 of the GNU Lesser General Public License": "gpl,lgpl,lgpl-3.0",
+        "GNU General Public License version 4": "gpl",
+        "Licensed under the Apache License, Version 2.0": "apache,apache-2.0",
+        "Licensed under the Apache License, Version 1.1": "apache",
+        "Copyright 2020 A. Person " + license_texts.MIT: "mit",
+        license_texts.MIT.replace("Software", "Program").replace("SOFTWARE", "PROGRAM"): "mit",
+        license_texts.ISC: "isc",
+        license_texts.BSD_CONDITIONS + license_texts.BSD_DISCLAIMER: "bsd,bsd-2-clause",
+        bsd_3: "bsd,bsd-3-clause",
+        "The warranties of merchantability and the terms of the license are for any person.": "",
+    }
+    df = spark.createDataFrame(list(enumerate(cases)), "doc_id int, text string")
+    got = {r["doc_id"]: r["labels"] for r in licenses.license_scan(df).collect()}
+    assert [got[i] for i in range(len(cases))] == list(cases.values())
+
+
+def test_licence_span_covers_the_whole_text(spark):
+    before, after = "some words before ", " and after"
+    df = spark.createDataFrame([(1, before + license_texts.MIT + after)], "doc_id int, text string")
+    spans = [(r["first_word"], r["last_word"], r["coverage"]) for r in licenses.license_spans(df).where("label = 'mit'").collect()]
+    assert (3, 2 + len(words(license_texts.MIT)), 1.0) in spans
+
+
 def test_mix_meets_its_targets(docs, texts):
     got = by_id(mixing.mixed_sizes(docs))
     sizes = [len((t or "").split()) for t in texts]
