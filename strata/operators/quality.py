@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from strata.functions import dates
 from strata.functions.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from strata.operators.table_diff import row_hash
 from strata.schemas import TRIP_COLUMNS
+from strata.session import ensure_checkpoint_dir
 
 SILVER_RULE_ORDER = ["distance_null", "distance_not_positive", "total_null", "total_not_positive"]
 
@@ -85,19 +87,29 @@ def rule_flags(zone_ids_pu: str, zone_ids_do: str) -> dict[str, Column]:
     }
 
 
-def collapse_copies(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per distinct row with ``copies``, its multiplicity.
+def _maybe_repeated(df: DataFrame) -> DataFrame:
+    """Row hashes that occur more than once: the only rows that can have copies."""
+    ensure_checkpoint_dir(df.sparkSession)
+    hashes = df.select(row_hash(df, 1).alias("_hash")).groupBy("_hash").agg(F.count(F.lit(1)).alias("_n"))
+    # Written once, since both the size check and the joins read them.
+    return bounded_broadcast(hashes.where("_n > 1").select("_hash").checkpoint())
 
-    Null equals null and NaN equals NaN. Copies are merged map-side first, so a
-    row repeated a million times costs one shuffled row per map task.
+
+def exact_repeats(df: DataFrame) -> DataFrame:
+    """Distinct rows that occur at least twice, with their number of ``copies``.
+
+    Null equals null and NaN equals NaN. Only hashes of all rows are shuffled; whole rows are
+    compared where a hash occurs more than once.
     """
-    cols = list(columns or df.columns)
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    some = df.withColumn("_hash", row_hash(df, 1)).join(_maybe_repeated(df), "_hash", "left_semi")
+    return some.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 
-def exact_repeats(df: DataFrame) -> DataFrame:
-    """Distinct rows that occur at least twice, with their number of copies."""
-    return collapse_copies(df).where(F.col("copies") >= 2)
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Every distinct row once. Rows whose hash is their own are never shuffled."""
+    hashed, repeated = df.withColumn("_hash", row_hash(df, 1)), _maybe_repeated(df)
+    single = hashed.join(repeated, "_hash", "left_anti").select(*df.columns)
+    return single.unionByName(hashed.join(repeated, "_hash", "left_semi").select(*df.columns).distinct())
 
 
 def quality_counts(
@@ -105,15 +117,14 @@ def quality_counts(
 ) -> DataFrame:
     """Rows meeting each data-quality rule, with their share of all rows.
 
-    One shuffle: rows are collapsed to distinct rows with multiplicities, the zone
-    keys are checked against the (broadcast) zone ids, and every rule is counted
-    in a single weighted aggregate. ``repeated_copy`` counts rows beyond the first
-    copy. A null comparison never meets a rule unless the rule names null.
+    The zone keys are checked against the (broadcast) zone ids and every rule is counted in
+    the scan. ``repeated_copy`` counts rows beyond the first copy. A null comparison never
+    meets a rule unless the rule names null.
     """
-    distinct_rows = collapse_copies(trips.select(*TRIP_COLUMNS))
+    trips = trips.select(*TRIP_COLUMNS)
     ids = zones.select(F.col("LocationID").cast("bigint").alias("_id")).distinct()
     ids = bounded_broadcast(ids, max_broadcast_rows)
-    with_zones = distinct_rows.join(
+    with_zones = trips.join(
         ids.withColumnRenamed("_id", "_pu_id"),
         F.col("PULocationID").cast("bigint") == F.col("_pu_id"),
         "left",
@@ -123,12 +134,10 @@ def quality_counts(
         "left",
     )
     flags = rule_flags("_pu_id", "_do_id")
-    w = F.col("copies")
-    aggs = [F.sum(w).alias("_rows")]
-    aggs += [F.sum(F.when(cond, w).otherwise(F.lit(0))).alias(rule) for rule, cond in flags.items()]
-    aggs.append(F.sum(w - F.lit(1)).alias("repeated_copy"))
-    totals = with_zones.agg(*aggs)
-    return rule_rows(totals, QUALITY_RULES)
+    per_rule = with_zones.agg(F.count(F.lit(1)).alias("_rows"), *(F.count_if(cond).alias(rule) for rule, cond in flags.items()))
+    repeats = exact_repeats(trips).agg(F.sum(F.col("copies") - 1).alias("repeated_copy"))
+    # Both sides are single rows.
+    return rule_rows(per_rule.join(repeats, how="left"), QUALITY_RULES)
 
 
 def rule_rows(totals: DataFrame, rules: list[str]) -> DataFrame:

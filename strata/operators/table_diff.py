@@ -20,7 +20,7 @@ class RowsDiffer(ValueError):
     """Raised when a copy of a table doesn't hold the rows of its source."""
 
 
-def _row_hash(df: DataFrame, salt: int) -> Column:
+def row_hash(df: DataFrame, salt: int) -> Column:
     """A hash of all columns. A null leaves Spark's hash as it was, so nulls count on their own."""
     plain = [F.col(f"`{f.name}`") + F.lit(0.0).cast(f.dataType) if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else F.col(f"`{f.name}`") for f in df.schema]
     nulls = F.concat(*[F.when(c.isNull(), F.lit("1")).otherwise(F.lit("0")) for c in plain])
@@ -28,14 +28,14 @@ def _row_hash(df: DataFrame, salt: int) -> Column:
 
 
 def _bucket(df: DataFrame, buckets: int) -> Column:
-    return F.pmod(_row_hash(df, 1), F.lit(buckets)).cast("int").alias("bucket")
+    return F.pmod(row_hash(df, 1), F.lit(buckets)).cast("int").alias("bucket")
 
 
 def _digests(df: DataFrame, buckets: int) -> DataFrame:
     halves = [
         half.cast("bigint")
         for salt in (2, 3)
-        for half in (F.shiftrightunsigned(_row_hash(df, salt), 32), _row_hash(df, salt).bitwiseAND(F.lit(LOW_BITS)))
+        for half in (F.shiftrightunsigned(row_hash(df, salt), 32), row_hash(df, salt).bitwiseAND(F.lit(LOW_BITS)))
     ]
     return df.groupBy(_bucket(df, buckets)).agg(F.struct(F.count(F.lit(1)), *[F.sum(h) for h in halves]).alias("digest"))
 

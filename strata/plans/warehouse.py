@@ -309,7 +309,7 @@ def silver_all_codes_decoded(spark: SparkSession, root: str) -> DataFrame:
 def silver_deduplicated(spark: SparkSession, root: str) -> DataFrame:
     """Silver with exact repeated rows collapsed to one copy, written and read back."""
     ws = new_workspace(spark, "silver-dedup")
-    write_table(silver_trips(spark, root).distinct(), f"{ws}/trips_deduplicated")
+    write_table(quality.distinct_rows(silver_trips(spark, root)), f"{ws}/trips_deduplicated")
     return spark.read.parquet(f"{ws}/trips_deduplicated")
 
 

@@ -12,6 +12,7 @@ from helpers import trips
 from strata.operators import summaries, table_diff
 from strata.operators.as_of import as_of_join
 from strata.operators.lookups import zone_as_of
+from strata.operators.quality import distinct_rows, exact_repeats
 
 
 def key_of(row):
@@ -95,3 +96,17 @@ def test_span_quantiles_stay_within_their_rank_error(spark):
             places = [i + 1 for i, x in enumerate(values) if x == r[name] or math.isnan(x) and math.isnan(r[name])]
             exact = max(1, math.ceil(q * len(values)))
             assert places and places[0] - 0.01 * len(values) <= exact <= places[-1] + 0.01 * len(values)
+
+
+def test_repeats_are_found_by_shuffling_hashes(spark):
+    df = spark.createDataFrame(
+        [(1, 0.0), (1, -0.0), (2, float("nan")), (2, float("nan")), (2, None), (None, None), (None, None), (None, None), (3, 1.0)],
+        "a int, b double",
+    )
+    repeats = exact_repeats(df)
+    assert sorted((r["a"] or 0, r["copies"]) for r in repeats.collect()) == [(0, 3), (1, 2), (2, 2)]
+    assert sorted((r["a"] or 0, str(r["b"] and abs(r["b"]))) for r in distinct_rows(df).collect()) == sorted(
+        (r["a"] or 0, str(r["b"] and abs(r["b"]))) for r in df.distinct().collect()
+    )
+    # Rows that can't have copies pass a broadcast join, and only the others are grouped.
+    assert "SortMergeJoin" not in repeats._jdf.queryExecution().toString() and "BroadcastHashJoin" in repeats._jdf.queryExecution().toString()
