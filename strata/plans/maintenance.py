@@ -9,9 +9,11 @@ task runs. Nothing is read on the driver.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.profiling import compare_schemas
@@ -24,6 +26,9 @@ from strata.sources.storage import filesystem_of
 CODEC_AUDIT_TYPE = "file string, row_group int, column string, codec string, rows bigint"
 FOOTER_TYPE = "path string, row_group int, column string, codec string, rows bigint, bytes bigint"
 
+# Partitions that compaction rewrites side by side; small ones keep a single task busy each.
+PARTITIONS_AT_ONCE = 16
+
 
 def list_data_files(spark: SparkSession, root: str) -> DataFrame:
     """(path, length) of every Parquet data file below ``root``; contents are not read."""
@@ -148,13 +153,17 @@ def compact_partitions(
     data = version.read(as_text=keys)
     fewest = F.greatest(F.lit(1), F.ceil(F.col("bytes") / target_bytes)).cast("int")
     loose = inventory(data).withColumn("_files", fewest).where(F.col("files") > F.col("_files")).collect()
+
+    def rewrite(partition: Row) -> None:
+        # The partition's own files are read side by side, as many to a task as a new file takes,
+        # so that no row is shuffled; constant keys save the writer from sorting by them.
+        values = {k: F.lit(partition[k]).cast("string") for k in keys}
+        rows = data.where(reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(v) for k, v in values.items()]))
+        packed = rows.coalesce(partition["_files"]).withColumns(values)
+        version.write(packed, partition_by=keys, replaces=[tuple(partition[: len(keys)])])
+
     if loose:
-        # A row's file within its partition comes from all its columns, so a large partition is
-        # written by as many tasks as it gets files.
-        sizes = spark.createDataFrame([(*r[: len(keys)], r["_files"]) for r in loose], ", ".join(f"_{k} string" for k in keys) + ", _files int")
-        slot = F.pmod(F.xxhash64(*data.columns), F.col("_files")).alias("_slot")
-        rows = data.join(F.broadcast(sizes), [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]).select(*data.columns, slot)
-        packed = rows.repartition(sum(r["_files"] for r in loose), *[F.col(k) for k in keys], "_slot").drop("_slot")
-        version.write(packed, partition_by=keys, replaces=[tuple(r[: len(keys)]) for r in loose])
+        with ThreadPoolExecutor(PARTITIONS_AT_ONCE) as pool:
+            list(pool.map(rewrite, loose))
         version.publish()
     return inventory(read_published(spark, table))

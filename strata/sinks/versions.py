@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import re
+import threading
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -85,6 +86,7 @@ class Draft:
         self.spark, self.root = spark, root
         self.version = latest_version(spark, root) + 1
         self._entries = _entries(spark, root, self.version - 1)
+        self._changing = threading.Lock()
 
     def has(self, name: str) -> bool:
         return any(n == name for n, _, _ in self._entries)
@@ -107,7 +109,8 @@ class Draft:
 
         ``replaces`` has the values of each partition in ``partition_by`` order. Such a partition
         is left out where ``df`` has no rows for it, and the others stay as they are. Rows
-        outside ``replaces`` are refused. ``options`` are those of :func:`write_table`.
+        outside ``replaces`` are refused. ``options`` are those of :func:`write_table`. Several
+        threads may write different partitions at once.
         """
         folder = f"data/{name}/{WRITE}={uuid.uuid4().hex}"
         rows = write_table(df, f"{self.root}/{folder}", partition_by=partition_by, **options)
@@ -116,17 +119,18 @@ class Draft:
             files = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true")
             within = F.regexp_extract("path", f"{re.escape(folder)}(.*)/[^/]+$", 1)
             found = [folder + r[0] for r in files.load(f"{self.root}/{folder}").select(within).distinct().collect()]
-        kept = []
-        if replaces is not None:
-            gone = {tuple(None if v is None else str(v) for v in values) for values in replaces}
-            stray = sorted({str(p) for p in map(_partition_of, found) if p not in gone})
-            if stray:
-                raise ValueError(f"rows outside the partitions to replace: {', '.join(stray[:5])}")
-            kept = [e for e in self._entries if e[0] == name and (e[1] or _partition_of(e[2]) not in gone)]
-        if not any(e[2] for e in kept):  # partition columns get the types they are read with
-            schema = self.spark.read.parquet(f"{self.root}/{folder}").schema if rows else df.schema
-            kept = [(name, schema.json(), None)]
-        self._entries = [e for e in self._entries if e[0] != name] + kept + [(name, None, f) for f in sorted(found)]
+        with self._changing:
+            kept = []
+            if replaces is not None:
+                gone = {tuple(None if v is None else str(v) for v in values) for values in replaces}
+                stray = sorted({str(p) for p in map(_partition_of, found) if p not in gone})
+                if stray:
+                    raise ValueError(f"rows outside the partitions to replace: {', '.join(stray[:5])}")
+                kept = [e for e in self._entries if e[0] == name and (e[1] or _partition_of(e[2]) not in gone)]
+            if not any(e[2] for e in kept):  # partition columns get the types they are read with
+                schema = self.spark.read.parquet(f"{self.root}/{folder}").schema if rows else df.schema
+                kept = [(name, schema.json(), None)]
+            self._entries = [e for e in self._entries if e[0] != name] + kept + [(name, None, f) for f in sorted(found)]
         return rows
 
     def publish(self) -> int:

@@ -136,3 +136,19 @@ def test_compaction_keeps_rows_and_bounds_files(spark, tmp_path):
     after = sorted(tuple(r) for r in read_published(spark, f"{root}/trips").collect())
     assert before == after
     assert {(r["day"], r["files"], r["rows"]) for r in inv.collect()} == {(9, 1, 400), (10, 1, 400)}
+
+
+def test_compaction_puts_whole_files_together(spark, tmp_path):
+    """Rows go from the old files straight to the new ones, without being dealt out anew."""
+    root = str(tmp_path / "b")
+    bronze.land_trips(trips(spark, *[{"fare_amount": float(i)} for i in range(400)]), root, "2026-05-09", overwrite="version", partitions=6)
+
+    def rows_of_files():
+        found = read_published(spark, f"{root}/trips").groupBy(F.input_file_name()).agg(F.collect_set("fare_amount").alias("rows"))
+        return [set(r["rows"]) for r in found.collect()]
+
+    old = rows_of_files()
+    size = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").load(f"{root}/trips/data").agg(F.sum("length")).first()[0]
+    maintenance.compact_partitions(spark, f"{root}/trips", target_bytes=size // 2 + 1)
+    new = rows_of_files()
+    assert (len(old), len(new)) == (6, 2) and all(any(o <= n for n in new) for o in old)
