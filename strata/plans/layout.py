@@ -24,6 +24,8 @@ from strata.sources.storage import filesystem_of
 # Row groups of a small table; a large one gets as many as its size asks for.
 LEAST_ROW_GROUPS = 100
 ROWS_PER_GROUP = 1_000_000
+# Rows that one task sorts and writes, about; a slice with more of them is written by several tasks.
+ROWS_PER_TASK = 2_000_000
 
 
 def write_clustered(rows: DataFrame, path: str, *, zone: str = "PULocationID", at: str = dates.PICKUP, row_groups: int | None = None) -> int:
@@ -39,7 +41,7 @@ def write_clustered(rows: DataFrame, path: str, *, zone: str = "PULocationID", a
     passed = sum(((F.col(at) > F.lit(e)).cast("int") for e in edges or []), F.lit(0))
     order = [F.coalesce(passed, F.lit(0)), F.col(zone), F.col(at)]
     (
-        rows.repartitionByRange(slices, *order)
+        rows.repartitionByRange(max(slices, math.ceil(n / ROWS_PER_TASK)), *order)
         .sortWithinPartitions(*order)
         .write.option("parquet.block.row.count.limit", max(1, n // groups))
         .option(f"parquet.bloom.filter.enabled#{zone}", "true")

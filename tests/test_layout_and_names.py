@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 from helpers import trips
 from strata.operators.names import similar_names
 from strata.operators.table_diff import assert_same_rows
+from strata.plans import layout
 from strata.plans.layout import lookup_costs, write_clustered
 
 
@@ -38,6 +39,16 @@ def test_a_lookup_reads_few_row_groups(spark, tmp_path):
     assert {r["row_groups"] for r in lookup_costs(spark, f"{path}-small").collect()} == {5}
 
 
+def test_a_large_slice_is_written_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 200)
+    start, path = dt.datetime(2025, 1, 1), str(tmp_path / "clustered")
+    data = trips(spark, *[{"PULocationID": i % 97, "tpep_pickup_datetime": start + dt.timedelta(hours=i)} for i in range(4000)])
+    write_clustered(data, path, row_groups=16)
+    sizes = [pq.ParquetFile(f).metadata.num_rows for f in glob.glob(f"{path}/*.parquet")]
+    assert sum(sizes) == 4000 and max(sizes) < 500
+    assert all(r["mean_share"] < 0.35 for r in lookup_costs(spark, path).collect())
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
