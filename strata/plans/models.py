@@ -8,6 +8,7 @@ median, computed exactly with a distributed running count.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
@@ -28,6 +29,9 @@ from strata.session import ensure_checkpoint_dir
 TRAIN = ("2025-01-01", "2025-10-01")
 TEST = ("2025-10-01", "2026-01-01")
 
+# Rows that one task of a fit holds in memory, about.
+ROWS_PER_FIT_TASK = 1_000_000
+
 ROUTE_TIME_FEATURES = ["trip_distance", "hour", "weekday", "PULocationID", "DOLocationID", "RatecodeID", "VendorID"]
 
 
@@ -54,13 +58,23 @@ def _median(df: DataFrame, col: str) -> DataFrame:
     return exact_quantiles(df.withColumn("_all", F.lit(1)), ["_all"], col, {"median": 0.5}).select("median")
 
 
+def spread_for_fit(train: DataFrame) -> DataFrame:
+    """``train`` in parts of about ``ROWS_PER_FIT_TASK`` rows, unless its files already give smaller ones.
+
+    A forest keeps its rows in memory, many times wider than on disk, and reads them again for
+    every level of the trees. Files that pack well would give single tasks too many of them.
+    """
+    parts = math.ceil(train.count() / ROWS_PER_FIT_TASK)
+    return train.repartition(parts) if parts > train.rdd.getNumPartitions() else train
+
+
 def fit_regressor(train: DataFrame, features: list[str], label: str, *, trees: int = 30, depth: int = 10, seed: int = 7):
     """A random-forest regression pipeline fitted on ``train``."""
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
     forest = RandomForestRegressor(
         featuresCol="features", labelCol=label, numTrees=trees, maxDepth=depth, maxBins=64, seed=seed, subsamplingRate=0.8
     )
-    return Pipeline(stages=[assembler, forest]).fit(train)
+    return Pipeline(stages=[assembler, forest]).fit(spread_for_fit(train))
 
 
 def regression_report(
@@ -127,7 +141,7 @@ def card_tip_report(silver: DataFrame, model_path: str | None = None) -> DataFra
     forest = RandomForestClassifier(
         featuresCol="features", labelCol="tipped", numTrees=30, maxDepth=10, maxBins=64, seed=7, subsamplingRate=0.8
     )
-    model = Pipeline(stages=[assembler, forest]).fit(train.select(*features, "tipped"))
+    model = Pipeline(stages=[assembler, forest]).fit(spread_for_fit(train.select(*features, "tipped")))
     if model_path:
         model.write().overwrite().save(model_path)
     scored = model.transform(test.select(*features, "tipped")).withColumn(

@@ -25,6 +25,14 @@ def test_card_tip_model(spark, sf001):
     assert r["auc"] >= 0.65 and 0 < r["positive_share"] < 1
 
 
+def test_a_fit_reads_its_rows_in_small_parts(spark, monkeypatch):
+    rows = spark.range(0, 1000, 1, 1).toDF("x")
+    assert models.spread_for_fit(rows).rdd.getNumPartitions() == 1
+    monkeypatch.setattr(models, "ROWS_PER_FIT_TASK", 100)
+    parts = models.spread_for_fit(rows).rdd.glom().map(len).collect()
+    assert sum(parts) == 1000 and max(parts) <= 150
+
+
 def test_forecast_beats_persistence_on_held_out_day(spark, sf001):
     """Trained on days up to as_of only, scored on the next day against same-hour-yesterday."""
     s = silver_trips(spark, sf001)
