@@ -24,7 +24,7 @@ from strata.plans import gold
 from strata.plans.bronze import stamp_run_date
 from strata.plans.silver import SERVICE_MONTH, build_silver, read_bronze
 from strata.schemas import RUN_DATE_COLUMNS, TRIP_COLUMNS
-from strata.session import ensure_checkpoint_dir
+from strata.session import ensure_checkpoint_dir, session_for_partitions
 from strata.sinks.versions import Draft, next_version, read_published
 
 SILVER_COLUMNS = TRIP_COLUMNS + RUN_DATE_COLUMNS + ["Borough", "Zone", "service_zone", "payment_method"]
@@ -76,7 +76,7 @@ def refresh_silver(spark: SparkSession, bronze_root: str, silver_table: str) ->
     nothing new writes nothing.
     """
     ensure_checkpoint_dir(spark)
-    trips, zones, dictionary = read_bronze(spark, bronze_root)
+    trips, zones, dictionary = read_bronze(session_for_partitions(spark), bronze_root)
     lookups = [F.lit(content_fingerprint(t)) for t in (zones, dictionary)]
     found = partition_fingerprints(spark, f"{bronze_root}/trips")
     current = found.withColumn("fingerprint", F.xxhash64("fingerprint", *lookups)).checkpoint(eager=True)

@@ -14,6 +14,7 @@ from strata.functions.joins import row_bounds
 from strata.operators.lookups import decode_code, enrich_zone, latest_partition
 from strata.operators.quality import quarantine, valid_trips
 from strata.schemas import RUN_DATE_COLUMNS
+from strata.session import session_for_partitions
 from strata.sinks.parquet import write_table
 from strata.sinks.versions import is_published, next_version, read_published
 from strata.sources.files import read_layer, read_parquet
@@ -65,7 +66,7 @@ def silver_run(spark: SparkSession, bronze_root: str, silver_root: str, *, by_se
     ``pickup_month=`` folders (the first day of the pick-up's month), so a month can later be
     replaced on its own; :func:`read_silver` reads either layout and hides that column again.
     """
-    trips, zones, dictionary = read_bronze(spark, bronze_root)
+    trips, zones, dictionary = read_bronze(session_for_partitions(spark) if by_service_month else spark, bronze_root)
     # Both lookups are proven small in one job before they are broadcast.
     bounds = row_bounds(zones=zones, dictionary=dictionary)
     rows = build_silver(trips, zones, dictionary, zone_rows=bounds["zones"], dictionary_rows=bounds["dictionary"])

@@ -11,6 +11,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Partitions for which a task keeps a file open; rows of any further ones are sorted first.
+OPEN_PARTITIONS = 32
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by the session's ``spark.checkpoint.dir``."""
@@ -29,3 +32,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def new_workspace(spark: SparkSession, name: str) -> str:
     """A fresh, never-used folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/strata/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def session_for_partitions(spark: SparkSession) -> SparkSession:
+    """A session with ``spark``'s settings whose tasks write the partitions of a table side by side.
+
+    A task otherwise sorts all its rows by partition before it writes them, in memory that grows
+    with its rows. Tables to be written so have to be read with this session.
+    """
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if own.conf.get(key, None) != value:
+            own.conf.set(key, value)
+    own.conf.set("spark.sql.maxConcurrentOutputFileWriters", OPEN_PARTITIONS)
+    return own
