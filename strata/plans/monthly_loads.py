@@ -35,7 +35,8 @@ def load_month(spark: SparkSession, lake: str, trips: DataFrame, zones: DataFram
     with next_version(spark, lake) as version:
         before = [of_run_date(version.read("silver_trips"))] if version.has("silver_trips") else []
         version.write(stamp_run_date(trips, run_date), "bronze_trips", partition_by=RUN_DATE_COLUMNS, replaces=[parts])
-        landed = of_run_date(version.read("bronze_trips", as_text=RUN_DATE_COLUMNS))
+        # Stamped anew, the run date is known to be the same in all rows, so they aren't sorted by it.
+        landed = stamp_run_date(of_run_date(version.read("bronze_trips")).drop(*RUN_DATE_COLUMNS), run_date)
         version.write(build_silver(landed, zones, dictionary), "silver_trips", partition_by=RUN_DATE_COLUMNS, replaces=[parts])
         silver = version.read("silver_trips")
         changed = reduce(DataFrame.unionByName, [of_run_date(silver), *before]).select(dates.pickup_month().alias("m")).distinct()

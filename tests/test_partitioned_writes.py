@@ -5,9 +5,10 @@ import datetime as dt
 import pytest
 
 from helpers import trips, zones
-from strata.plans import bronze, incremental, silver
+from strata.plans import bronze, incremental, monthly_loads, silver
 from strata.session import session_for_partitions
 from strata.sinks.versions import Draft
+from strata.sources.files import code_dictionary
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -47,3 +48,11 @@ def test_the_session_for_partitions_keeps_other_settings(spark):
         assert own.conf.get("spark.sql.shuffle.partitions") == spark.conf.get("spark.sql.shuffle.partitions")
     finally:
         spark.conf.unset("strata.test.setting")
+
+
+def test_a_monthly_load_needs_no_sort_by_run_date(spark, tmp_path, written, capsys):
+    monthly_loads.load_month(spark, str(tmp_path / "lake"), trips(spark, {}), zones(spark), code_dictionary(spark), dt.date(2025, 4, 1))
+    for table in ("bronze_trips", "silver_trips"):
+        capsys.readouterr()
+        written[table].sortWithinPartitions("year", "month", "day").explain()
+        assert "Sort [" not in capsys.readouterr().out
