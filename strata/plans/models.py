@@ -1,4 +1,4 @@
-"""Learned models and forecasts over Silver trips, trained with Spark MLlib.
+"""Learned models and forecasts over Silver trips, trained on all their rows by Spark tasks.
 
 Train and test sets are split by pick-up time (train before the last quarter,
 test on it), so no test row is seen in training. Baselines predict the train
@@ -10,12 +10,8 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,13 +20,14 @@ from strata.functions.quantiles import exact_quantiles
 from strata.functions.joins import bounded_broadcast
 from strata.functions.prefix import running_total
 from strata.functions.reuse import persisted
+from strata.operators.forest import Forest, fit_forest
 from strata.session import ensure_checkpoint_dir
 
 TRAIN = ("2025-01-01", "2025-10-01")
 TEST = ("2025-10-01", "2026-01-01")
 
-# Rows that one task of a fit holds in memory, about.
-ROWS_PER_FIT_TASK = 1_000_000
+# Rows that one task of a fit holds in memory, about; they take less than 20 bytes each.
+ROWS_PER_FIT_TASK = 4_000_000
 
 ROUTE_TIME_FEATURES = ["trip_distance", "hour", "weekday", "PULocationID", "DOLocationID", "RatecodeID", "VendorID"]
 
@@ -61,20 +58,16 @@ def _median(df: DataFrame, col: str) -> DataFrame:
 def spread_for_fit(train: DataFrame) -> DataFrame:
     """``train`` in parts of about ``ROWS_PER_FIT_TASK`` rows, unless its files already give smaller ones.
 
-    A forest keeps its rows in memory, many times wider than on disk, and reads them again for
-    every level of the trees. Files that pack well would give single tasks too many of them.
+    A forest keeps its rows in memory and reads them again for every level of the trees.
+    Files that pack well would give single tasks too many of them.
     """
     parts = math.ceil(train.count() / ROWS_PER_FIT_TASK)
     return train.repartition(parts) if parts > train.rdd.getNumPartitions() else train
 
 
-def fit_regressor(train: DataFrame, features: list[str], label: str, *, trees: int = 30, depth: int = 10, seed: int = 7):
-    """A random-forest regression pipeline fitted on ``train``."""
-    assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
-    forest = RandomForestRegressor(
-        featuresCol="features", labelCol=label, numTrees=trees, maxDepth=depth, maxBins=64, seed=seed, subsamplingRate=0.8
-    )
-    return Pipeline(stages=[assembler, forest]).fit(spread_for_fit(train))
+def fit_trees(train: DataFrame, features: list[str], label: str, *, trees: int = 30, depth: int = 10, seed: int = 7) -> Forest:
+    """A random forest fitted on ``train``."""
+    return fit_forest(spread_for_fit(train), features, label, trees=trees, depth=depth, seed=seed)
 
 
 def regression_report(
@@ -100,12 +93,12 @@ def regression_report(
     if log_target:
         target = "_target"
         fit_rows = fit_rows.withColumn(target, F.signum(label) * F.log1p(F.abs(label)))
-    model = fit_regressor(fit_rows, features, target)
+    model = fit_trees(fit_rows, features, target)
     if model_path:
-        model.write().overwrite().save(model_path)
+        model.save(silver.sparkSession, model_path)
     median = _median(train, label)
     with persisted(test.select(*features, label)) as held_out:
-        scored = model.transform(held_out)
+        scored = model.predict(held_out)
         if log_target:
             scored = scored.withColumn("prediction", F.signum("prediction") * F.expm1(F.abs("prediction")))
         mae = scored.agg(
@@ -137,16 +130,10 @@ def card_tip_report(silver: DataFrame, model_path: str | None = None) -> DataFra
         "tipped", F.coalesce(F.col("tip_amount") > 0, F.lit(False)).cast("double")
     )
     train, test = split_by_time(frame)
-    assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
-    forest = RandomForestClassifier(
-        featuresCol="features", labelCol="tipped", numTrees=30, maxDepth=10, maxBins=64, seed=7, subsamplingRate=0.8
-    )
-    model = Pipeline(stages=[assembler, forest]).fit(spread_for_fit(train.select(*features, "tipped")))
+    model = fit_trees(train.select(*features, "tipped"), features, "tipped")
     if model_path:
-        model.write().overwrite().save(model_path)
-    scored = model.transform(test.select(*features, "tipped")).withColumn(
-        "score", vector_to_array("probability")[1]
-    )
+        model.save(silver.sparkSession, model_path)
+    scored = model.predict(test.select(*features, "tipped"), "score")
     counts = test.agg(F.count(F.lit(1)).alias("test_rows"), F.avg("tipped").alias("positive_share"))
     rows = train.agg(F.count(F.lit(1)).alias("train_rows"))
     return rows.join(counts, how="left").join(area_under_roc(scored, "score", "tipped"), how="left").select(
