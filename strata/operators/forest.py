@@ -90,8 +90,11 @@ def _limits(values: np.ndarray) -> np.ndarray:
     between = (found[:-1] + found[1:]) / 2
     if len(found) <= BINS:
         return between
-    at = np.searchsorted(counts.cumsum(), np.arange(1, BINS) * len(values) / BINS)
-    return between[np.unique(np.minimum(at, len(between) - 1))]
+    # The nearest place for each limit, so that a value as common as several bins gets one of its own.
+    upto, wanted = counts.cumsum(), np.arange(1, BINS) * (counts.sum() / BINS)
+    at = np.searchsorted(upto, wanted)
+    at -= wanted - (upto - counts)[at] < upto[at] - wanted
+    return between[np.unique(np.clip(at, 0, len(between) - 1))]
 
 
 def _binned(limits: list[np.ndarray]):

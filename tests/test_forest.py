@@ -1,5 +1,6 @@
 """Forests fitted by many tasks. The rows are made up for the tests."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,3 +41,8 @@ def test_one_label_gives_one_answer_and_no_rows_give_an_error(spark):
     assert {r["prediction"] for r in fitted.predict(rows).collect()} == {1.0}
     with pytest.raises(ValueError, match="no rows"):
         forest.fit_forest(rows.limit(0), ["a", "b"], "label", trees=2, depth=3, seed=1)
+
+
+def test_a_common_value_has_its_own_bin():
+    limits = forest._limits(np.concatenate([np.arange(200.0), np.full(100, 131.0)]))
+    assert {130.5, 131.5} <= set(limits) and len(limits) < forest.BINS
